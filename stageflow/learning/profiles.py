@@ -1,6 +1,6 @@
 """Sorting participants into skill profiles by k-means, to help form balanced teams."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +24,20 @@ def cluster_participants_by_skill(tables: Tables, profiles: int = 6, seed: int =
     optimum, so it runs from a few starts and the tightest result is kept.
     """
     skilled = materialize(skill_sets(tables, "participant")).where("size(skills) > 0")
-    points, distinct_sets = materialize_counted(skilled.groupBy("skills").agg(F.expr("count(*) AS holders")))
-    if distinct_sets <= 1 or profiles == 1:
-        return skilled.withColumn("profile_no", F.lit(1))
     encoder = HashingTF(inputCol="skills", outputCol="features", numFeatures=_SKILL_BUCKETS, binary=True)
-    points = encoder.transform(points)
-    fits = for_each(
-        points.sparkSession,
-        range(seed, seed + _STARTS),
-        lambda start: KMeans(k=profiles, seed=start, weightCol="holders", tol=0.01).fit(points),
-    )
+    vectors = encoder.transform(skilled)
+    points, distinct = materialize_counted(vectors.groupBy("features").agg(F.expr("count(*) AS holders")))
+    if min(distinct, profiles) <= 1:
+        return skilled.withColumn("profile_no", F.lit(1))
+    # Among a handful of points, k-means|| may pick fewer than k centres, which Spark's solver cannot handle.
+    seeding = "k-means||" if distinct > 20 * profiles else "random"
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=min(distinct, profiles), initMode=seeding, seed=start, weightCol="holders", tol=0.01).fit(points)
+
+    fits = for_each(points.sparkSession, range(seed, seed + _STARTS), fit)
     tightest = min(fits.values(), key=lambda model: model.summary.trainingCost)
-    return tightest.transform(encoder.transform(skilled)).selectExpr(*skilled.columns, "prediction + 1 AS profile_no")
+    return tightest.transform(vectors).selectExpr(*skilled.columns, "prediction + 1 AS profile_no")
 
 
 def describe_profiles(members: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ from stageflow.sources.scratch import materialize, materialize_counted
 
 def star_edges(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Edges ``(a, b)`` that connect all nodes with equal ``shared`` columns, each to the lowest of them."""
-    hubs = rows.groupBy(*shared).agg(F.min(node).alias("b"), F.max(node).alias("highest")).where("b < highest")
-    return lookup(rows, hubs, shared, "inner").selectExpr(f"{node} AS a", "b").where("a != b")
+    groups = rows.groupBy(*shared).agg(F.min(node).alias("_lowest"), F.max(node).alias("_highest"))
+    linked = lookup(rows, groups.where("_lowest < _highest"), shared, "inner")
+    return linked.selectExpr(f"{node} AS a", "_lowest AS b").where("a != b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
