@@ -21,7 +21,7 @@ def decode_list(text: Column) -> Column:
     def unquote(item: Column) -> Column:
         inside = F.substring(item, 2, F.length(item) - 2)
         unescaped = F.regexp_replace(inside, r"(?s)\\(.)", "$1")
-        return F.when(item.startswith('"'), unescaped).when(item != "NULL", item)
+        return F.when(item.contains("\\"), unescaped).when(item.startswith('"'), inside).when(item != "NULL", item)
 
     items = F.regexp_extract_all(text, F.lit(f"(?s){_ITEM}"), 0)
     return F.when(is_list_text(text), F.transform(items, unquote))
@@ -31,7 +31,9 @@ def encode_list(items: Column) -> Column:
     """An array as list text with every item quoted; ``decode_list`` reverses it."""
 
     def quote(item: Column) -> Column:
-        return F.concat(F.lit('"'), F.regexp_replace(item, r'(["\\])', r"\\$1"), F.lit('"'))
+        for special in ("\\", '"'):
+            item = F.replace(item, F.lit(special), F.lit("\\" + special))
+        return F.concat(F.lit('"'), item, F.lit('"'))
 
     return F.concat(F.lit("{"), F.array_join(F.transform(items, quote), ",", "NULL"), F.lit("}"))
 

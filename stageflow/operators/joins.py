@@ -3,26 +3,28 @@
 Spark splits a skewed join partition only if both sides come straight out of a shuffle and nothing after
 the join relies on its partitioning. A plain join to an aggregate on the same key fails the first
 condition, and a following aggregate on that key fails the second; either leaves the hot key in one task.
-Null-safe equality partitions both sides afresh, on expressions that no neighbouring step shares.
-Small tables are still broadcast, by Spark's own size check.
+So each lookup also compares a hash of the key under a tag of its own. That changes no result, but gives the
+join a partitioning that no neighbouring step shares. Small tables are still broadcast, by Spark's own size check.
 """
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_tags = count()
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has at most one row per ``on`` key. A key holding a null matches nothing."""
     keys = [on] if isinstance(on, str) else list(on)
-    filled = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     renamed = {key: f"_looked_up_{key}" for key in keys}
-    if how in ("inner", "semi"):
-        rows = rows.where(filled)
-    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(table.where(filled).withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    tag = next(_tags)
+    matches = [f"{key} = {other}" for key, other in renamed.items()]
+    matches.append(f"hash('{tag}', {keys[0]}) = hash('{tag}', {renamed[keys[0]]})")
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
 def mark(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from stageflow.functions.times import EXACT_JSON_TIMES
 from stageflow.session import rows_per_task
@@ -71,28 +71,26 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns:
     """Add window ``columns`` over the groups ``by``, or over all rows if that is empty.
 
     ``order`` lists SQL expressions, ascending with nulls first, that tell the rows of a group apart.
-    The input is materialized first, so pass only the columns that are needed.
+    The input is materialized and counted first, so pass only the columns that are needed. Rows that
+    together fit one task form a single slice.
     """
-    rows, count = materialize_counted(rows)
-    slices = _slice_count(rows, count)
-    position = f"named_struct('key', {_struct(by)}, 'order', {_struct(order)})"
-    cuts = _cut_points(rows.selectExpr(f"{position} AS position"), count, slices)
-    sliced = rows.withColumn("_slice", _cuts_passed(F.expr(position), cuts, slices))
-
+    sliced, count = materialize_counted(rows.selectExpr("*", "0 AS _slice"))
+    cuts = _choose_cuts(sliced, by, order, count)
+    if cuts:
+        sliced = _assign_slices(sliced, [*by, *order], cuts)
     window = f"PARTITION BY {', '.join([*by, '_slice'])} ORDER BY {', '.join(order)}"
-    within = sliced.selectExpr(
-        "*",
-        *(f"{spec.over.format(value=spec.value, window=window)} AS _near_{name}" for name, spec in columns.items()),
-    )
-    if slices > 1:
+    near = (f"{spec.over.format(value=spec.value, window=window)} AS _near_{name}" for name, spec in columns.items())
+    result = sliced.selectExpr("*", *near)
+    if cuts:
         # At most two keys per slice touch a cut, so this side has at most 2 * _MAX_SLICES rows.
         carried = F.broadcast(_carried(sliced, by, order, cuts, columns))
-        within = within.join(carried, F.expr(f"_slice = _carried_slice AND {_struct(by)} = _carried_key"), "left")
+        same_slice = " AND ".join(f"{column} <=> _carried_{column}" for column in [*by, "_slice"])
+        result = result.join(carried, F.expr(same_slice), "left")
     merged = (
-        f"{spec.merge.format(near=f'_near_{name}', far=f'_far_{name}' if slices > 1 else 'NULL')} AS {name}"
+        f"{spec.merge.format(near=f'_near_{name}', far=f'_far_{name}' if cuts else 'NULL')} AS {name}"
         for name, spec in columns.items()
     )
-    return within.selectExpr(*rows.columns, *merged)
+    return result.selectExpr(*rows.columns, *merged)
 
 
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -101,56 +99,71 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str
     return counted.withColumn(name, F.expr(f"{name} + {after}L + 1"))
 
 
-def _struct(expressions: Sequence[str]) -> str:
-    fields = ", ".join(f"'f{place}', {expression}" for place, expression in enumerate(expressions or ["0"]))
-    return f"named_struct({fields})"
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted ``positions`` at which slices begin, as an array literal, and a hash of the key at each."""
 
+    positions: Column
+    position_type: DataType
+    key_hashes: list[int]
 
-def _slice_count(rows: DataFrame, count: int) -> int:
-    spark = rows.sparkSession
-    useful = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(ceil(count / rows_per_task(spark)), useful, _MAX_SLICES))
 
+def _struct(expressions: Sequence[str]) -> str:
+    fields = ", ".join(f"'f{place}', {expression}" for place, expression in enumerate(expressions))
+    return f"named_struct({fields})"
 
-def _cut_points(positions: DataFrame, count: int, slices: int) -> Column:
-    """A sorted array literal of roughly evenly spaced positions. They affect balance, never results."""
-    cuts = "[]"
-    if slices > 1:
-        probes = positions.sample(min(1.0, slices * _PROBES_PER_SLICE / count), seed=0)
-        spaced = F.expr(f"transform(sequence(1L, {slices - 1}), n -> get(probes, int(n * size(probes) / {slices})))")
-        ordered = probes.selectExpr("sort_array(collect_list(position)) AS probes")
-        cuts = ordered.select(F.to_json(F.array_compact(spaced), EXACT_JSON_TIMES)).first()[0]
-    return F.sort_array(F.from_json(F.lit(cuts), ArrayType(positions.schema[0].dataType), EXACT_JSON_TIMES))
 
+def _key_hash(by: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(by or ['0'])})"
 
-def _cuts_passed(position: Column, cuts: Column, slices: int) -> Column:
-    """How many cuts lie at or before a position, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(slices.bit_length()))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + stride) <= position, passed + stride).otherwise(passed)
+def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> _Cuts | None:
+    """Evenly spaced positions in a sample of bounded size. They affect the balance, never the result."""
+    spark = rows.sparkSession
+    useful = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(ceil(count / rows_per_task(spark)), useful, _MAX_SLICES)
+    if slices <= 1:
+        return None
+    probes = rows.sample(min(1.0, slices * _PROBES_PER_SLICE / count), seed=0).selectExpr(
+        f"{_struct([*by, *order])} AS position", f"{_key_hash(by)} AS key_hash"
+    )
+    spaced = f"transform(sequence(1L, {slices - 1}), n -> get(probes, int(n * size(probes) / {slices})))"
+    text, key_hashes = (
+        probes.selectExpr("sort_array(collect_list(struct(*))) AS probes")
+        .selectExpr(f"array_compact({spaced}) AS cuts")
+        .select(F.to_json("cuts.position", EXACT_JSON_TIMES), "cuts.key_hash")
+        .first()
+    )
+    position_type = probes.schema["position"].dataType.toNullable()
+    positions = F.sort_array(F.from_json(F.lit(text), ArrayType(position_type), EXACT_JSON_TIMES))
+    return _Cuts(positions, position_type, key_hashes) if key_hashes else None
+
 
-    return F.aggregate(strides, F.lit(0), advance)
+def _assign_slices(rows: DataFrame, position: Sequence[str], cuts: _Cuts) -> DataFrame:
+    """Set ``_slice`` to the number of cuts at or before each row, by a binary search that compiles to code."""
+    rows = rows.withColumn("_position", F.expr(_struct(position)).cast(cuts.position_type))
+    for bit in reversed(range(len(cuts.key_hashes).bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        is_passed = F.get(cuts.positions, further - 1) <= F.col("_position")
+        rows = rows.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
+    return rows.drop("_position")
 
 
 def _carried(
-    sliced: DataFrame, by: Sequence[str], order: Sequence[str], cuts: Column, columns: Mapping[str, Running]
+    sliced: DataFrame, by: Sequence[str], order: Sequence[str], cuts: _Cuts, columns: Mapping[str, Running]
 ) -> DataFrame:
     """For each slice of a key that touches a cut, the window results over that key's other slices."""
-    key, own_slice = F.expr(_struct(by)), F.col("_slice")
-    touches_cut = (F.get(cuts, own_slice - 1)["key"] == key) | (F.get(cuts, own_slice)["key"] == key)
     summaries = (
         F.expr(spec.summary.format(value=f"({spec.value})", position=_struct(order))).alias(name)
         for name, spec in columns.items()
     )
-    window = "PARTITION BY _carried_key ORDER BY _carried_slice"
+    window = f"PARTITION BY {', '.join(by)} ORDER BY _slice" if by else "ORDER BY _slice"
     return (
-        sliced.where(touches_cut)
-        .groupBy(key.alias("_carried_key"), own_slice.alias("_carried_slice"))
+        sliced.where(f"{_key_hash(by)} IN ({', '.join(f'{value}L' for value in set(cuts.key_hashes))})")
+        .groupBy(*by, "_slice")
         .agg(*summaries)
         .selectExpr(
-            "_carried_key",
-            "_carried_slice",
+            *(f"{column} AS _carried_{column}" for column in [*by, "_slice"]),
             *(f"{spec.over.format(value=name, window=window)} AS _far_{name}" for name, spec in columns.items()),
         )
     )

@@ -5,7 +5,7 @@ contain S: any lower offer containing S shares at least as much and wins the tie
 are stored for every subset of an offer's items, and each seeker grows subsets of its own items for as
 long as the index knows them. The work per seeker depends on its own items, not on the number of offers.
 
-Sets too large to enumerate are matched exactly by counting shared items instead.
+Sets too large to enumerate, and scopes with few offers, are matched exactly by counting shared items instead.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +18,7 @@ from stageflow.sources.scratch import materialize, materialize_measured
 
 MAX_OFFER_ITEMS = 6
 MAX_SEEKER_ITEMS = 40
+FEW_OFFERS = 128
 
 
 def best_overlaps(wants: DataFrame, offers: DataFrame, choices: int) -> DataFrame:
@@ -27,25 +28,24 @@ def best_overlaps(wants: DataFrame, offers: DataFrame, choices: int) -> DataFram
     has one row per ``scope`` and ``offer`` with its sorted, distinct ``items``. The result has
     ``seeker``, ``choice_no``, ``offer`` and ``shared``.
     """
-    wants = wants.distinct()
-    breadths = wants.groupBy("seeker").agg(F.expr("count(*) AS breadth"))
-    contenders = first_rows(offers.where("size(items) > 0"), ["scope", "items"], ["offer"], choices)
-    (wants, wanted), (offers, offered) = together(
+    wants, contenders = together(
         wants.sparkSession,
-        lambda: materialize_measured(lookup(wants, breadths, "seeker"), widest=F.expr("nvl(max(breadth), 0)")),
-        lambda: materialize_measured(
-            contenders,
-            widest=F.expr("nvl(max(size(items)), 0)"),
-            depth=F.expr(f"nvl(max(if(size(items) <= {MAX_OFFER_ITEMS}, size(items), 1)), 1)"),
-        ),
+        lambda: materialize(wants.distinct()),
+        lambda: materialize(first_rows(offers.where("size(items) > 0"), ["scope", "items"], ["offer"], choices)),
+    )
+    crowds = contenders.groupBy("scope").agg(F.expr(f"count(*) > {FEW_OFFERS} AS is_crowded"))
+    is_indexed = F.expr(f"is_crowded AND size(items) <= {MAX_OFFER_ITEMS}")
+    offers, measures = materialize_measured(
+        lookup(contenders, crowds, "scope"), depth=F.max(F.when(is_indexed, F.size("items")))
     )
 
-    few_wanted, few_offered = F.col("breadth") <= MAX_SEEKER_ITEMS, F.size("items") <= MAX_OFFER_ITEMS
-    found = [_by_subsets(wants.where(few_wanted), offers.where(few_offered), offered["depth"], choices)]
-    if offered["widest"] > MAX_OFFER_ITEMS:
-        found.append(_by_counting(wants, offers.where(~few_offered)))
-    if wanted["widest"] > MAX_SEEKER_ITEMS:
-        found.append(_by_counting(wants.where(~few_wanted), offers.where(few_offered)))
+    found = [_by_counting(wants, offers.where(~is_indexed))]
+    if measures["depth"]:
+        indexed = offers.where(is_indexed)
+        wants = lookup(wants, indexed.select("scope").distinct(), "scope", "semi")
+        broad = wants.groupBy("seeker").count().where(F.col("count") > MAX_SEEKER_ITEMS).select("seeker")
+        found.append(_by_subsets(lookup(wants, broad, "seeker", "anti"), indexed, measures["depth"], choices))
+        found.append(_by_counting(lookup(wants, broad, "seeker", "semi"), indexed))
 
     best_first = Window.partitionBy("seeker").orderBy(F.desc("shared"), "offer")
     return (

@@ -1,93 +1,131 @@
-"""Judging a whole data set by every declared rule, to decide whether it may be loaded."""
+"""Judging a whole data set by every declared rule, to decide whether it may be loaded.
 
+All keys, unique values and foreign keys are checked in one shuffle of narrow claims. A row holds its key
+and its unique value, and needs the keys of its parents. Counting the holders of each claimed value shows
+those held more than once and those needed but not held; only these offenders are joined back to the rows.
+"""
+
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.operators.joins import mark, stack
-from stageflow.quality.values import Rule, any_broken, broken_rules, judge_values
+from stageflow.operators.joins import lookup, stack
+from stageflow.quality.values import Rule, judge_values
 from stageflow.quality.violations import overfull_owners
 from stageflow.schema import SPECS, Tables, TableSpec
-from stageflow.session import for_each
+from stageflow.session import for_each, together
 from stageflow.sources.dataset import open_tables, summary_frame
-from stageflow.sources.scratch import materialize_measured, scratch_scope
+from stageflow.sources.scratch import materialize, scratch_scope
 from stageflow.sources.store import Store
-from stageflow.views import keyed
 
 KINDS = ("not_null", "primary_key", "unique", "foreign_key", "check", "type", "capacity")
 
-
-@dataclass(frozen=True)
-class Findings:
-    """What validation found in one table. ``bad_rows`` counts, per kind, rows that break such a rule."""
-
-    row_count: int
-    faulty_rows: int
-    bad_rows: dict[str, int]
-    violations: DataFrame
+# A claimed value: the number of the set of values that it belongs to, up to two ids and a text.
+_VALUE = ["domain", "first", "second", "text"]
+_DOMAINS = [(name, kind) for name in SPECS for kind in ("primary_key", "unique", "capacity")]
 
 
 @dataclass(frozen=True)
 class Validation:
-    """The findings for every table."""
+    """Row counts and faulty rows per table, ``bad_rows`` per (table, kind of rule), and the ``violations``:
+    ``table_name``, ``rule``, ``kind`` and ``row_key`` for each rule that each row breaks.
+    """
 
-    tables: dict[str, Findings]
+    row_counts: Counter
+    faulty_rows: Counter
+    bad_rows: Counter
+    violations: DataFrame
 
     @property
     def passed(self) -> bool:
-        return not any(findings.faulty_rows for findings in self.tables.values())
-
-    @property
-    def violations(self) -> DataFrame:
-        """``table_name``, ``rule``, ``kind`` and ``row_key`` for each rule that each row breaks."""
-        return stack(
-            findings.violations.selectExpr(f"'{name}' AS table_name", "rule", "kind", "row_key")
-            for name, findings in self.tables.items()
-        )
+        return not self.faulty_rows
 
 
 def validate_dataset(spark: SparkSession, tables: Tables) -> Validation:
-    """Judge the tables as they are: a faulty parent still exists, and all rows of a clash are at fault."""
-    judged = for_each(spark, SPECS, lambda name: judge_values(tables[name], SPECS[name]))
-    parsed = {name: rows for name, (rows, _) in judged.items()}
-
-    def examine(name: str) -> Findings:
-        spec = SPECS[name]
-        flagged, across_rows = _judge_relations(parsed, spec)
-        rules = judged[name][1] + across_rows
-        faulty, counts = materialize_measured(
-            flagged.where(any_broken(rules)).select(*spec.key, *(rule.flag for rule in rules)),
-            **{kind: F.count_if(any_broken(rule for rule in rules if rule.kind == kind)) for kind in KINDS},
-        )
-        bad_rows = {kind: counts[kind] for kind in KINDS}
-        return Findings(tables[name].count(), counts["count"], bad_rows, broken_rules(faulty, spec, rules))
-
-    return Validation(for_each(spark, SPECS, examine))
-
-
-def _judge_relations(tables: Tables, spec: TableSpec) -> tuple[DataFrame, list[Rule]]:
-    """Flag the rules that involve other rows. Only key columns are aggregated and joined."""
-    rows = flagged = tables[spec.name]
-
-    def repeated(columns: tuple[str, ...]) -> DataFrame:
-        return rows.groupBy(*columns).count().where("count > 1").drop("count")
-
-    key_rule = Rule("primary_key", "_".join(spec.key))
-    offenders = {key_rule: repeated(spec.key)}
-    if spec.unique:
-        offenders[Rule("unique", "_".join(spec.unique))] = repeated(spec.unique)
-    if spec.capacity:
-        owner = spec.capacity.owner_id
-        offenders[Rule("capacity", owner)] = overfull_owners(tables, spec).select(owner).distinct()
-    flags = {key_rule: " OR ".join([key_rule.flag, *(f"{column} IS NULL" for column in spec.key)])}
-    for field in spec.foreign_keys:
-        flagged = mark(flagged, keyed(tables, field.parent).distinct(), f"_has_{field.parent}")
-        flags[Rule("foreign_key", field.name)] = f"{field.name} IS NOT NULL AND NOT _has_{field.parent}"
-    for rule, keys in offenders.items():
-        flagged = mark(flagged, keys, rule.flag)
-    flagged = flagged.withColumns({rule.flag: F.expr(broken) for rule, broken in flags.items()})
-    return flagged, list({**offenders, **flags})
+    """Judge stored tables as they are: a faulty parent still exists, and all rows of a clash are at fault."""
+    judged = for_each(spark, SPECS, lambda name: _Table(SPECS[name], tables[name]))
+    names = stack(tables[name].selectExpr(f"'{name}' AS table_name") for name in SPECS)
+    offenders, suspects, row_counts = together(
+        spark,
+        lambda: materialize(_offenders(judged)),
+        lambda: stack(table.suspects(number) for number, table in enumerate(judged.values())),
+        lambda: Counter(dict(names.groupBy("table_name").count().collect())),
+    )
+    legend = summary_frame(
+        spark,
+        (
+            (table_no, rule_no, name, rule.name, rule.kind, len(table.spec.key))
+            for table_no, (name, table) in enumerate(judged.items())
+            for rule_no, rule in enumerate(table.rules)
+        ),
+        "table_no int, rule_no int, table_name string, rule string, kind string, key_size int",
+    )
+    row_key = "array_join(slice(array(string(key_1), string(key_2)), 1, key_size), '/', '') AS row_key"
+    broken = lookup(suspects, offenders, _VALUE).where("domain IS NULL OR holds = (holders > 0)")
+    violations = materialize(
+        broken.join(legend, ["table_no", "rule_no"]).selectExpr("table_name", "rule", "kind", row_key, "row")
+    )
+    counts = violations.rollup("table_name", "kind").agg(F.expr("count(DISTINCT row)")).collect()
+    faulty_rows = Counter({name: rows for name, kind, rows in counts if name and not kind})
+    bad_rows = Counter({(name, kind): rows for name, kind, rows in counts if kind})
+    return Validation(row_counts, faulty_rows, bad_rows, violations.drop("row"))
+
+
+class _Table:
+    """One table's rules as SQL: ``faults`` that a row has on its own, and ``claims`` that involve other rows."""
+
+    def __init__(self, spec: TableSpec, rows: DataFrame):
+        self.spec = spec
+        self.rows, own_rules = judge_values(rows, spec)
+        key_rule = Rule("primary_key", ", ".join(spec.key))
+        self.faults = {rule: rule.flag for rule in own_rules}
+        self.faults[key_rule] = " OR ".join(f"{column} IS NULL" for column in spec.key)
+        self.claims = {key_rule: self._claim(spec.name, "primary_key", spec.key)}
+        for field in spec.foreign_keys:
+            self.claims[Rule("foreign_key", field.name)] = self._claim(field.parent, "primary_key", [field.name])
+        if spec.unique:
+            self.claims[Rule("unique", ", ".join(spec.unique))] = self._claim(spec.name, "unique", spec.unique)
+        if spec.capacity:
+            owner = spec.capacity.owner_id
+            self.claims[Rule("capacity", owner)] = self._claim(spec.name, "capacity", [owner])
+        self.rules = list(self.claims | self.faults)
+
+    def _claim(self, table: str, kind: str, columns: Sequence[str]) -> str:
+        first, second, *_ = [*(column for column in columns if self.spec[column].type == "bigint"), "0L", "0L"]
+        text, *_ = [*(column for column in columns if self.spec[column].type == "string"), "''"]
+        return f"""{table == self.spec.name} AS holds, {_DOMAINS.index((table, kind))} AS domain,
+                   {first} AS first, {second} AS second, {text} AS text"""
+
+    def suspects(self, table_no: int) -> DataFrame:
+        """Each ``row``'s claims and, without a ``domain``, its faults. Rules go by number to keep them narrow."""
+
+        def entry(rule: Rule, claim: str) -> str:
+            return f"struct({self.rules.index(rule)} AS rule_no, {claim})"
+
+        no_claim = ", ".join(f"NULL AS {column}" for column in ["holds", *_VALUE])
+        claims = ", ".join(entry(rule, claim) for rule, claim in self.claims.items())
+        faults = ", ".join(f"if({broken}, {entry(rule, no_claim)}, NULL)" for rule, broken in self.faults.items())
+        entries = f"inline(if({' OR '.join(self.faults.values())}, array({claims}, {faults}), array({claims})))"
+        key = (f"{self.spec.key[0]} AS key_1", f"{self.spec.key[-1]} AS key_2")
+        numbered = self.rows.withColumn("row", F.monotonically_increasing_id())
+        return numbered.selectExpr(f"{table_no} AS table_no", "row", *key, entries).where("rule_no IS NOT NULL")
+
+
+def _offenders(tables: Mapping[str, _Table]) -> DataFrame:
+    """The claimed values whose number of ``holders`` is not one, and the owners that are overfull."""
+    parsed = {name: table.rows for name, table in tables.items()}
+    counted, overfull = [], []
+    for table in tables.values():
+        claims = ", ".join(f"struct({claim})" for rule, claim in table.claims.items() if rule.kind != "capacity")
+        counted.append(table.rows.selectExpr(f"inline(array({claims}))"))
+        for claim in (claim for rule, claim in table.claims.items() if rule.kind == "capacity"):
+            owners = overfull_owners(parsed, table.spec).selectExpr(f"inline(array(struct({claim})))")
+            overfull.append(owners.selectExpr(*_VALUE, "1L AS holders").distinct())
+    held = stack(counted).dropna().groupBy(*_VALUE).agg(F.expr("count_if(holds) AS holders"))
+    return stack([held.where("holders != 1"), *overfull])
 
 
 def run_validate_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,9 +138,6 @@ def run_validate_dataset(spark: SparkSession, data_dir: str, out_dir: str | None
         validation = validate_dataset(spark, open_tables(spark, data_dir))
         verdict = summary_frame(spark, [(validation.passed,)], "passed boolean")
         store.publish({"violation": validation.violations, "verdict": verdict})
-    lines = (
-        (name, kind, findings.row_count, bad_rows)
-        for name, findings in validation.tables.items()
-        for kind, bad_rows in findings.bad_rows.items()
-    )
+    sizes, bad_rows = validation.row_counts, validation.bad_rows
+    lines = ((name, kind, sizes[name], bad_rows[name, kind]) for name in SPECS for kind in KINDS)
     return summary_frame(spark, lines, "table_name string, kind string, row_count bigint, bad_rows bigint")
