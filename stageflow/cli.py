@@ -57,7 +57,7 @@ _OPTIONS = {
     "--properties": {"type": Path, "metavar": "FILE", "help": "connection properties, such as the user, as JSON"},
     "--readers": {"type": int, "default": Database.max_readers, "help": "the most connections per table"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, such as every '1 minute'; else stop when caught up"},
-    "--files-per-batch": {"type": int, "default": ingest.STEADY.files_per_batch, "metavar": "N"},
+    "--files-per-batch": {"type": int, "metavar": "N", "help": "the most new files that one batch takes"},
     "--save": {"metavar": "DIR", "help": "also publish the whole result there, under the job's name"},
 }
 

@@ -6,6 +6,7 @@ and adding rows changes no other row's draws.
 
 import json
 from collections.abc import Mapping, Sequence
+from hashlib import sha256
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -21,17 +22,17 @@ class Draws:
 
     def below(self, purpose: str, bound: Column | int, *turn: Column) -> Column:
         """Uniform over 0 to ``bound - 1``. ``turn`` separates several draws for one purpose."""
-        return F.pmod(F.xxhash64(F.lit(f"{self._seed}/{purpose}"), *self._key, *turn), F.lit(bound))
+        stream = int.from_bytes(sha256(f"{self._seed}/{purpose}".encode()).digest()[:8], signed=True)
+        return F.pmod(F.xxhash64(F.lit(stream), *self._key, *turn), F.lit(bound))
 
     def between(self, purpose: str, low: int, high: Column | int) -> Column:
         """A uniform ``int`` from ``low`` to ``high``, both included."""
         return (self.below(purpose, high - low + 1) + low).cast("int")
 
-    def choices(self, purpose: str, size: int, options: Sequence[str]) -> Column:
-        """An array of ``size`` independent choices."""
-        return F.transform(
-            F.expr(f"sequence(1, {size})"), lambda turn: _option(options, self.below(purpose, len(options), turn))
-        )
+    def choices(self, purpose: str, size: int, options: Sequence[str]) -> list[Column]:
+        """``size`` independent choices."""
+        pool = _array_of(options)
+        return [F.get(pool, self.below(f"{purpose} {turn}", len(options)).cast("int")) for turn in range(size)]
 
     def weighted(self, purpose: str, weights: Mapping[str, int]) -> Column:
         """One of the keys of ``weights``, as likely as its share of their sum."""
@@ -48,15 +49,17 @@ class Draws:
 
         def take_one(taken: Column, _: Column) -> Column:
             nth_free = self.below(purpose, bound - F.size(taken), F.size(taken))
-            number = F.aggregate(F.sort_array(taken), nth_free, lambda n, used: n + (used <= n).cast("int"))
+            number = F.aggregate(F.sort_array(taken), nth_free, lambda n, used: F.when(used <= n, n + 1).otherwise(n))
             return F.concat(taken, F.array(number))
 
         turns = F.array_repeat(F.lit(0), F.least(size, F.lit(bound)).cast("int"))
         return F.aggregate(turns, F.expr("CAST(array() AS array<bigint>)"), take_one)
 
     def distinct_choices(self, purpose: str, size: Column, options: Sequence[str]) -> Column:
-        return F.transform(self.distinct_below(purpose, size, len(options)), lambda place: _option(options, place))
+        places = self.distinct_below(purpose, size, len(options))
+        return F.transform(places, lambda place: F.get(_array_of(options), place.cast("int")))
 
 
-def _option(options: Sequence[str], place: Column) -> Column:
-    return F.get(F.from_json(F.lit(json.dumps(options)), "array<string>"), place.cast("int"))
+def _array_of(options: Sequence[str]) -> Column:
+    """An array literal made in one call to the JVM, where ``lit`` would make one per item."""
+    return F.from_json(F.lit(json.dumps(options)), "array<string>")

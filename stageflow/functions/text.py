@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep the JVM's regex engine from recursing once per character of a long list.
 _ITEM = r'(?:"(?:[^"\\]++|\\.)*+"|[^{},"\\]++)'
 _LIST_TEXT = rf"(?s)\A\{{(?:{_ITEM}(?:,{_ITEM})*+)?\}}\z"
+# The usual form, every item quoted and nothing escaped, needs no work per item.
+_PLAIN_LIST_TEXT = r'\A\{"[^"\\]*+"(?:,"[^"\\]*+")*+\}\z'
 
 
 def is_list_text(text: Column) -> Column:
@@ -24,7 +26,8 @@ def decode_list(text: Column) -> Column:
         return F.when(item.contains("\\"), unescaped).when(item.startswith('"'), inside).when(item != "NULL", item)
 
     items = F.regexp_extract_all(text, F.lit(f"(?s){_ITEM}"), 0)
-    return F.when(is_list_text(text), F.transform(items, unquote))
+    plain_items = F.regexp_extract_all(text, F.lit('"([^"]*+)"'))
+    return F.when(text.rlike(_PLAIN_LIST_TEXT), plain_items).when(is_list_text(text), F.transform(items, unquote))
 
 
 def encode_list(items: Column) -> Column:

@@ -5,7 +5,6 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.operators.joins import lookup
 from stageflow.schema import Tables
 from stageflow.session import for_each
 from stageflow.sources.dataset import open_tables
@@ -33,7 +32,8 @@ def cluster_participants_by_skill(tables: Tables, profiles: int = 6, seed: int =
     seeding = "k-means||" if distinct > 20 * profiles else "random"
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=min(distinct, profiles), initMode=seeding, seed=start, weightCol="holders", tol=0.01).fit(points)
+        means = KMeans(k=min(distinct, profiles), initMode=seeding, seed=start, weightCol="holders", tol=0.01)
+        return means.fit(points)
 
     fits = for_each(points.sparkSession, range(seed, seed + _STARTS), fit)
     tightest = min(fits.values(), key=lambda model: model.summary.trainingCost)
@@ -41,12 +41,15 @@ def cluster_participants_by_skill(tables: Tables, profiles: int = 6, seed: int =
 
 
 def describe_profiles(members: DataFrame) -> DataFrame:
-    """Each profile's size, and the share of its members who hold each skill that occurs in it."""
-    sizes = members.groupBy("profile_no").agg(F.expr("count(*) AS profile_size"))
-    holders = members.selectExpr("profile_no", "explode(skills) AS skill").groupBy("profile_no", "skill").count()
-    return lookup(holders, sizes, "profile_no").selectExpr(
-        "profile_no", "profile_size", "skill", "count / profile_size AS share"
+    """Each profile's size, and for every skill the share of the profile's members who hold it."""
+    # Without members there are no skills either; the stand-in size only gives the empty result its columns.
+    sizes = members.groupBy("profile_no").count().collect() or [(1, 1)]
+    shares = (
+        F.expr(f"struct({no} AS profile_no, {size}L AS profile_size, count_if(profile_no = {no}) / {size} AS share)")
+        for no, size in sizes
     )
+    holdings = members.selectExpr("profile_no", "explode(skills) AS skill")
+    return holdings.groupBy("skill").agg(F.array(*shares).alias("shares")).selectExpr("skill", "inline(shares)")
 
 
 def run_cluster_participants_by_skill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,8 @@ WITH texts (table_name, id, list) AS (
            END AS skill_list
     FROM texts
 ), quoted AS (
-    SELECT *, [coalesce('"' || replace(replace(item, '\', '\\'), '"', '\"') || '"', 'NULL') FOR item IN skill_list] AS items
+    SELECT *, [coalesce('"' || replace(replace(item, '\', '\\'), '"', '\"') || '"', 'NULL')
+               FOR item IN skill_list] AS items
     FROM decoded
 )
 SELECT table_name, id, skill_list,

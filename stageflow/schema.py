@@ -240,6 +240,18 @@ SPECS = {spec.name: spec for spec in _PARENTS_FIRST}
 
 ANALYSIS_TABLES = tuple(name for name in SPECS if name not in ("hackathon", "judge"))
 
+REQUEST_KINDS = (
+    "add_member",
+    "assign_mentor",
+    "register",
+    "create_project",
+    "update_project",
+    "submit_evaluation",
+    "delete_team",
+    "delete_project",
+    "delete_hackathon",
+)
+
 # One requested write. ``kind`` says which of the argument columns after ``actor`` apply.
 REQUEST_TYPES = {
     "seq": "bigint",

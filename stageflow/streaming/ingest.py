@@ -1,4 +1,8 @@
-"""Loading audit log CSV files as they arrive, keeping each id once and setting bad rows aside."""
+"""Loading audit log CSV files as they arrive, keeping each id once and setting bad rows aside.
+
+The written tables are the memory of which ids have come, so there is no second copy of them in a state
+store. Ids grow over time, so a batch's id range rules out most of the written files.
+"""
 
 from collections.abc import Mapping
 from functools import partial
@@ -6,37 +10,50 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.operators.joins import mark
+from stageflow.operators.joins import lookup, mark
+from stageflow.operators.ranking import first_rows
 from stageflow.quality.values import any_broken, judge_values, to_declared_types
 from stageflow.schema import HISTORY, SPECS
 from stageflow.sources.csv import CRLF, MALFORMED, reader_options, text_schema
+from stageflow.sources.scratch import materialize
 from stageflow.sources.store import Append, Store, Write
-from stageflow.streaming.batches import Pace, named_in, publish_batches
+from stageflow.streaming.batches import CATCH_UP, Pace, named_in, publish_batches
 
 QUARANTINE = f"{HISTORY}_quarantine"
 
-# Copies of one row meet in one task to be dropped, so a backlog is taken in batches of bounded size.
-STEADY = Pace(files_per_batch=1_000)
-
 _SPEC = SPECS[HISTORY]
+_RECEIVED = [*_SPEC.file_columns, MALFORMED]
+
+
+def _unseen(batch: DataFrame, store: Store) -> DataFrame:
+    """One row for each ``entry_id`` that no earlier batch had, and every row without a usable id."""
+    batch = batch.withColumn("entry_id", F.expr("try_cast(id AS bigint)"))
+    identified = first_rows(batch.where("entry_id IS NOT NULL"), ["entry_id"], [MALFORMED, *_SPEC.file_columns])
+    if HISTORY in store:
+        lowest, highest = batch.selectExpr("min(entry_id)", "max(entry_id)").first()
+        seen = store[HISTORY].selectExpr("id AS entry_id").union(store[QUARANTINE].select("entry_id"))
+        resent = named_in(batch, "entry_id", seen.where(F.col("entry_id").between(F.lit(lowest), F.lit(highest))))
+        identified = lookup(identified, resent, "entry_id", "anti")
+    return identified.union(batch.where("entry_id IS NULL"))
 
 
 def sort_entries(project: DataFrame, batch: DataFrame, store: Store) -> Mapping[str, Write]:
-    """Append sound rows to the history, and the others, as received, to the quarantine.
+    """Append a batch's new sound rows to the history, and its other new rows, as received, to the quarantine.
 
     The outcome is the first of ``missing`` (a required value), the problem of a value that does not fit
     its column (such as ``bad_label`` or ``too_long``) and ``no_parent``.
     """
-    judged, rules = judge_values(batch.withColumn("received", F.struct(*batch.columns)), _SPEC)
-    known = named_in(judged, "project_id", project.selectExpr("id AS project_id"))
+    judged, rules = judge_values(_unseen(batch, store).withColumn("received", F.struct(*_RECEIVED)), _SPEC)
     outcome = F.when(any_broken(rule for rule in rules if rule.kind == "not_null"), "missing")
     for rule in rules:
         if rule.kind == "type":
             outcome = outcome.when(F.col(rule.flag), rule.problem)
-    judged = mark(judged, known, "has_project").withColumn("outcome", outcome.when(~F.col("has_project"), "no_parent"))
+    outcome = outcome.when(~F.col("has_project"), "no_parent").alias("outcome")
+    known = named_in(batch, "try_cast(project_id AS bigint)", project, "id").selectExpr("id AS project_id")
+    entries = materialize(mark(judged, known, "has_project").select("entry_id", "received.*", outcome))
     return {
-        HISTORY: Append(to_declared_types(judged.where("outcome IS NULL"), _SPEC)),
-        QUARANTINE: Append(judged.where("outcome IS NOT NULL").select("received.*", "outcome")),
+        HISTORY: Append(to_declared_types(entries.where("outcome IS NULL"), _SPEC)),
+        QUARANTINE: Append(entries.where("outcome IS NOT NULL")),
     }
 
 
@@ -45,16 +62,13 @@ def stream_history_ingest(
     csv_dir: str,
     project: DataFrame,
     out_dir: str | None = None,
-    pace: Pace = STEADY,
+    pace: Pace = CATCH_UP,
     record_end: str = CRLF,
 ) -> Store:
     """Load the headed CSV files that arrive in ``csv_dir``, resuming in ``out_dir``."""
-    schema = text_schema([*_SPEC.file_columns, MALFORMED])
+    schema = text_schema(_RECEIVED)
     rows = pace.reader(spark).options(**reader_options(schema, record_end)).csv(csv_dir, schema)
-    # Rows without a usable id are told apart by their whole text, so that none of them is lost.
-    identity = F.coalesce(F.expr("string(try_cast(id AS bigint))"), F.sha2(F.to_json(F.struct(*rows.columns)), 256))
-    once = rows.withColumn("_identity", identity).dropDuplicates(["_identity"]).drop("_identity")
-    return publish_batches(once, Store(spark, out_dir), partial(sort_entries, project), pace)
+    return publish_batches(rows, Store(spark, out_dir), partial(sort_entries, project), pace)
 
 
 def ingested_entries(store: Store) -> DataFrame:

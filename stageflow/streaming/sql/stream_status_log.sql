@@ -13,5 +13,6 @@ QUALIFY status IS DISTINCT FROM previous_status
 UNION ALL
 SELECT seq, NULL, team_id, NULL, coalesce(status, 'Idea'), actor
 FROM sound
-WHERE kind = 'create_project' AND title IS NOT NULL AND team_id IN (SELECT id FROM team EXCEPT SELECT team_id FROM project)
+WHERE kind = 'create_project' AND title IS NOT NULL
+  AND team_id IN (SELECT id FROM team EXCEPT SELECT team_id FROM project)
 QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY seq) = 1

@@ -12,7 +12,6 @@ from stageflow.schema import TIME
 from stageflow.session import rows_per_task
 from stageflow.sources.dataset import open_tables
 from stageflow.synthesis import words
-from stageflow.views import keyed
 
 DEFAULT_SEED = 42
 TRACKS_PER_HACKATHON = 4
@@ -91,7 +90,7 @@ def synthesize_participants(hackathon: DataFrame, count: int, seed: int = DEFAUL
     Each falls in the 30 days before its competition starts. Without such a competition there are none.
     """
     draws = Draws(f"{seed}/participant", "id")
-    dated = keyed({"hackathon": hackathon}, "hackathon", "start_date").dropna()
+    dated = hackathon.selectExpr("id AS hackathon_id", "start_date").dropna()
     placed = draw_from_pool(_ids(hackathon.sparkSession, count), dated, [], "hackathon_id", F.lit(1), draws)
     early = draws.below("registration", _REGISTRATION_DAYS * MICROS_PER_DAY + 1)
     return (

@@ -45,7 +45,8 @@ _WORDS = (
 
 
 def proper_name(draws: Draws, purpose: str) -> Column:
-    return F.initcap(F.array_join(draws.choices(purpose, 3, _SYLLABLES), ""))
+    initial = draws.choices(f"{purpose} start", 1, [syllable.title() for syllable in _SYLLABLES])
+    return F.concat(*initial, *draws.choices(purpose, 2, _SYLLABLES))
 
 
 def full_name(draws: Draws) -> Column:
@@ -58,7 +59,7 @@ def email(role: str) -> Column:
 
 
 def phrase(draws: Draws, purpose: str, words: int) -> Column:
-    return F.array_join(draws.choices(purpose, words, _WORDS), " ")
+    return F.concat_ws(" ", *draws.choices(purpose, words, _WORDS))
 
 
 def skills(draws: Draws, fewest: int, most: int) -> Column:

@@ -8,12 +8,13 @@ from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions.times import moment
-from stageflow.schema import REQUESTS, SPECS, Tables
+from stageflow.schema import REQUEST_KINDS, REQUESTS, SPECS, Tables
 from stageflow.sources.dataset import open_tables
 from stageflow.sources.scratch import scratch_scope
 from stageflow.sources.store import Append, Store
@@ -38,6 +39,20 @@ class Changes:
 Job = Callable[[Tables, DataFrame, datetime], Changes]
 
 
+def handles(*kinds: str) -> Callable[[Job], Job]:
+    """Declare the kinds of request that a job applies. It is handed no others."""
+
+    def declare(job: Job) -> Job:
+        @wraps(job)
+        def on_own_requests(tables: Tables, requests: DataFrame, *arguments, **options) -> Changes:
+            return job(tables, requests.where(F.col("kind").isin(*kinds)), *arguments, **options)
+
+        on_own_requests.kinds = kinds
+        return on_own_requests
+
+    return declare
+
+
 def of_kind(requests: DataFrame, kind: str, *columns: str) -> DataFrame:
     """The ``seq`` and further SQL expressions of the requests of exactly one kind."""
     return requests.where(f"kind = '{kind}'").selectExpr("seq", *columns)
@@ -101,16 +116,19 @@ def apply_requests(
     """Apply a job's new requests, by default the folder's ``write_request``, and return its report.
 
     The changes are published in ``out_dir``, which may be ``data_dir`` itself if that was loaded by this
-    library. The highest ``seq`` seen is committed with them, so a rerun applies only requests that have
-    arrived since, and without any it returns the last report.
+    library. The last ``seq`` of each kind is committed with them, so no job applies a request to that
+    folder a second time. A rerun without new requests returns the last report.
     """
-    store, name = Store(spark, out_dir), job.__name__
+    store, report = Store(spark, out_dir), f"{job.__name__}_report"
     tables = current_tables(store, data_dir)
     requests = tables[REQUESTS] if requests is None else requests
-    if store.marks.get(name) is not None:
-        requests = requests.where(F.col("seq") > store.marks[name])
-    last_seq = requests.selectExpr("max(seq)").first()[0]
-    if last_seq is not None or name not in store.marks:
+    kind = F.when(F.col("kind").isin(*REQUEST_KINDS), F.col("kind")).otherwise("unknown")
+    applied = store.marks.get("last_seq", {})
+    for name, last_seq in applied.items():
+        requests = requests.where((kind != name) | (F.col("seq") > last_seq))
+    own = requests.where(F.col("kind").isin(*job.kinds)) if hasattr(job, "kinds") else requests
+    arrived = dict(own.groupBy(kind).agg(F.max("seq")).collect())
+    if arrived or report not in store:
         with scratch_scope(spark):
-            publish_changes(store, tables, name, job(tables, requests, now), {name: last_seq})
-    return store[f"{name}_report"]
+            publish_changes(store, tables, job.__name__, job(tables, requests, now), {"last_seq": applied | arrived})
+    return store[report]

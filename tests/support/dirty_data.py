@@ -30,7 +30,7 @@ AWKWARD_TEXTS = [
     *("one\ntwo", "one\r\ntwo", "one\rtwo", "\r\n", "ends\r", "\n\n", 'a\r\n\r\n""\r\nb', "🚀 é 試作"),
 ]
 _BAD_LISTS = ["", "{", "{a,}", "{,}", '{"a}', "a,b", '{"a"b}', "{a}\n", "{{a}}", "{a\\b}", " {a}"]
-_LIST_ITEMS = ["Radio", '"Radio"', " Radio", '"Web, Forms"', '"7\\" Disks"', '"a\\\\b"', '"{x}"', "NULL", '"NULL"', '""']
+_LIST_ITEMS = ["Radio", '"Radio"', " Radio", '"Web, App"', '"7\\" Disk"', '"a\\\\b"', '"{x}"', "NULL", '"NULL"', '""']
 _BAD_TIMES = ["", "n/a", "2023-02-29 10:00:00", "2023-05-01 24:00:00", "2023-05-01T10:00:00", "2023-05-01 10:00:00."]
 _KINDS = {
     "add_member": 16,
@@ -104,6 +104,9 @@ class _Dice(random.Random):
         start = datetime(2024, 12, 1) + timedelta(days=self.randrange(40))
         return self.mostly(start + timedelta(microseconds=self.choice([0, 0, 1, self.randrange(86_400_000_000)])))
 
+    def time_text(self):
+        return self.mostly(f"2023-02-10 08:15:00{self.choice(['', '.5', '.000001'])}", *_BAD_TIMES)
+
     def score(self, *odd: str):
         usual = self.choice(["70", "80", "80", f"{self.uniform(0, 99):.2f}", *odd[:1]])
         score = self.mostly(usual, "0", "-1", "100", "105", *odd)
@@ -149,7 +152,7 @@ def dirty_rows(seed: int) -> Rows:
                     "skills": dice.skills(),
                     "university": dice.limited("College", 200),
                     "country": dice.limited("Land", 100),
-                    "registered_at": dice.mostly(f"2023-02-10 08:15:00{dice.choice(['', '.5', '.000001'])}", *_BAD_TIMES),
+                    "registered_at": dice.time_text(),
                 }
                 for id in ids["participant"]
             ]
@@ -183,7 +186,9 @@ def dirty_rows(seed: int) -> Rows:
             }
             for id in ids["mentor"]
         ],
-        "team_mentor": dice.resent([{"team_id": dice.id_of("team"), "mentor_id": dice.id_of("mentor")} for _ in range(80)]),
+        "team_mentor": dice.resent(
+            [{"team_id": dice.id_of("team"), "mentor_id": dice.id_of("mentor")} for _ in range(80)]
+        ),
         "project": [
             {
                 "id": id,

@@ -5,12 +5,7 @@ from collections.abc import Iterator
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
-from stageflow.schema import HISTORY, REQUESTS, SPECS, STATUSES
-
-KINDS = (
-    *("add_member", "assign_mentor", "register", "create_project", "update_project", "submit_evaluation"),
-    *("delete_team", "delete_project", "delete_hackathon"),
-)
+from stageflow.schema import HISTORY, REQUEST_KINDS, REQUESTS, SPECS, STATUSES
 
 
 def longer(text: str | None, limit: int) -> bool:
@@ -44,7 +39,8 @@ class Database:
         for request in self.requests:
             if not kinds or request["kind"] in kinds:
                 request = {**request, "at": request["requested_at"] or datetime(2025, 4, 1)}
-                outcome = getattr(self, request["kind"])(request) if request["kind"] in KINDS else "unknown_kind"
+                is_known = request["kind"] in REQUEST_KINDS
+                outcome = getattr(self, request["kind"])(request) if is_known else "unknown_kind"
                 yield {**request, "outcome": outcome}
 
     def table(self, name: str) -> list[dict]:

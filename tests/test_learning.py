@@ -12,7 +12,7 @@ from stageflow.learning import outcomes, tracks
 from stageflow.learning.calibration import run_calibrate_judge_scores
 from stageflow.learning.models import load_model
 from stageflow.learning.profiles import run_cluster_participants_by_skill
-from tests.support.compare import library_sql, records
+from tests.support.compare import assert_same_rows, library_sql, records
 
 
 def column(rows: list[dict], name: str) -> numpy.ndarray:
@@ -30,7 +30,9 @@ def test_delivery_model_ranks_held_out_projects_without_seeing_them(spark, sampl
     assert (numpy.sign(chances[delivered, None] - chances[~delivered]).mean() + 1) / 2 >= 0.7
 
     flipped = {row["project_id"]: "Idea" if row["delivered"] else "Delivered" for row in held_out}
-    projects = [{**row, "current_status": flipped.get(row["id"], row["current_status"])} for row in sample.rows["project"]]
+    projects = [
+        {**row, "current_status": flipped.get(row["id"], row["current_status"])} for row in sample.rows["project"]
+    ]
     again = records(outcomes.run_predict_delivery(spark, made(**{**sample.rows, "project": projects}).folder))
     assert by_project(again, "probability") == pytest.approx(by_project(rows, "probability"))
 
@@ -78,15 +80,16 @@ def test_models_with_a_single_training_row_or_none(spark, made, start, expected)
 
 def skills_by_participant(data) -> dict[int, frozenset]:
     decoded = data.query(library_sql("quality", "decode_skill_lists")).to_pylist()
-    sets = {row["id"]: frozenset(filter(None, row["skill_list"] or [])) for row in decoded if row["table_name"] == "participant"}
-    return {id: skills for id, skills in sets.items() if skills}
+    lists = {row["id"]: row["skill_list"] or [] for row in decoded if row["table_name"] == "participant"}
+    return {id: frozenset(filter(None, items)) for id, items in lists.items() if any(items)}
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])
 def test_skill_profiles_are_tight_and_described(spark, open_data, tmp_path, tables):
     skills = skills_by_participant(open_data(tables))
     rows = records(run_cluster_participants_by_skill(spark, open_data(tables).folder, str(tmp_path)))
-    assert sorted((row["participant_id"], row["skill_count"]) for row in rows) == sorted((k, len(v)) for k, v in skills.items())
+    counts = sorted((row["participant_id"], row["skill_count"]) for row in rows)
+    assert counts == sorted((id, len(held)) for id, held in skills.items())
     profiles = defaultdict(list)
     for row in rows:
         profiles[row["profile_no"]].append(skills[row["participant_id"]])
@@ -100,9 +103,13 @@ def test_skill_profiles_are_tight_and_described(spark, open_data, tmp_path, tabl
         return sum(count * (1 - count / len(sets)) for count in holders(sets).values())
 
     assert sum(map(spread, profiles.values())) <= 0.8 * spread(skills.values())
-    for line in records(Store(spark, str(tmp_path))["skill_profile"]):
-        members = profiles[line["profile_no"]]
-        assert (line["profile_size"], line["share"]) == (len(members), holders(members)[line["skill"]] / len(members))
+    held = {number: holders(members) for number, members in profiles.items()}
+    described = [
+        {"skill": skill, "profile_no": no, "profile_size": len(members), "share": held[no][skill] / len(members)}
+        for skill in holders(skills.values())
+        for no, members in profiles.items()
+    ]
+    assert_same_rows(Store(spark, str(tmp_path))["skill_profile"], described)
 
 
 @pytest.mark.parametrize("lists", [[None, "{", '{"",NULL}'], ["{a}", '{"a",a}'], ["{a}", "{b}", "{b}"]])

@@ -42,7 +42,8 @@ def test_insights_are_saved_in_full(spark, data, tmp_path):
     store = Store(spark, str(tmp_path))
     assert_insights_saved(store, data)
     assert len(figures) == sum(store.row_counts().values())
-    [saved], [figure] = records(store["insight_bottleneck"]), [r for r in figures if r["insight"] == "insight_bottleneck"]
+    [saved] = records(store["insight_bottleneck"])
+    [figure] = [row for row in figures if row["insight"] == "insight_bottleneck"]
     assert (figure["amount"], figure["measure"]) == (saved["projects_analyzed"], saved["avg_days"])
 
 
@@ -69,7 +70,8 @@ def test_a_run_stops_at_a_failed_stage_and_restarts_there(spark, tmp_path, monke
     assert "stage 'export' failed: no space left" in capsys.readouterr().err
     assert not (tmp_path / "analyse").exists()
 
-    counts = {(row["stage"], row["item"]): row["row_count"] for row in records(runs.generate_and_analyse(spark, str(tmp_path), 1))}
+    lines = records(runs.generate_and_analyse(spark, str(tmp_path), 1))
+    counts = {(line["stage"], line["item"]): line["row_count"] for line in lines}
     assert len(counts) == 36 and Store(spark, str(tmp_path / "load")).version == 1
     assert all(0 < counts["generate", name] == counts["load", name] == counts["export", name] for name in SPECS)
     assert counts["analyse", "insight_bottleneck"] == 1 and counts["analyse", "insight_top_mentors"] >= 3

@@ -23,7 +23,8 @@ def roughly(exact: int):
 def test_collaboration_groups_equal_a_graph_search(spark, data):
     neighbours = {row["id"]: set() for row in data.rows["participant"]}
     lower = str.maketrans(ascii_uppercase, ascii_lowercase)
-    ties = [(row["id"], ("email", (row["email"] or "").strip(" ").translate(lower) or None)) for row in data.rows["participant"]]
+    emails = {row["id"]: (row["email"] or "").strip(" ").translate(lower) for row in data.rows["participant"]}
+    ties = [(id, ("email", email or None)) for id, email in emails.items()]
     ties += [(row["participant_id"], ("team", row["team_id"])) for row in data.rows["team_participant"]]
     people = set(neighbours)
     for person, shared in ties:
@@ -57,15 +58,16 @@ def test_reach_is_close_for_names_and_for_any_set_of_tracks(spark, data, tmp_pat
         return [{**row, "participants": roughly(row["participants"])} for row in rows.to_pylist()]
 
     rows = records(reach.run_approx_participant_reach(spark, data.folder, str(tmp_path)))
-    expected = exact(", if(name IS NULL, 'all', 'track') AS grain, name AS track_name FROM members GROUP BY ROLLUP (name)")
+    grain = "if(name IS NULL, 'all', 'track') AS grain"
+    expected = exact(f", {grain}, name AS track_name FROM members GROUP BY ROLLUP (name)")
     assert len(rows) == len(expected) and all(row in expected for row in rows)
     some_tracks = Store(spark, str(tmp_path))["track_summary"].where("track_id > 9")
     assert records(reach.reach(some_tracks)) == exact("FROM members WHERE track_id > 9")
 
 
 def test_stay_quantiles_lie_close_to_their_exact_ranks(spark, data):
-    usable = (row for row in data.rows[HISTORY] if row["project_id"] and row["changed_at"] and row["status"] in STATUSES)
-    entries = sorted({(row["project_id"], row["changed_at"], row["id"], row["status"]) for row in usable})
+    logged = {(row["project_id"], row["changed_at"], row["id"], row["status"]) for row in data.rows[HISTORY]}
+    entries = sorted(entry for entry in logged if None not in entry and entry[-1] in STATUSES)
     stays = defaultdict(list)
     for (project, began, _, status), (next_project, ended, _, _) in pairwise(entries):
         if project == next_project:
@@ -132,7 +134,8 @@ def mentors_scoring(made, *scores: list[str]) -> str:
 
 def test_top_mentors_rank_on_the_unrounded_mean_and_keep_ties(spark, made):
     folder = mentors_scoring(made, ["-70"], ["80"], ["80", "80", "80.01"], ["-0.01", "0"], ["0.01", "-0.02"])
-    ranked = [(row.mentor_id, str(row.avg_team_score), row.ranking) for row in mentors.run_top_mentors(spark, folder).collect()]
+    best = mentors.run_top_mentors(spark, folder).collect()
+    ranked = [(row.mentor_id, str(row.avg_team_score), row.ranking) for row in best]
     assert ranked == [(3, "80.00", 1), (2, "80.00", 2), (4, "-0.01", 3), (5, "-0.01", 3)]
 
 

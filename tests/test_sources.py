@@ -137,7 +137,8 @@ def test_clustered_files_are_sorted_disjoint_and_complete(spark, dirty, configur
         assert all(a[1] <= b[0] for files in spans.values() for a, b in pairwise(sorted(files)))
 
     for status in ("In Development", "delivered"):
-        assert_same_rows(find_rows(store, HISTORY, status=status), [r for r in dirty.rows[HISTORY] if r["status"] == status])
+        expected = [row for row in dirty.rows[HISTORY] if row["status"] == status]
+        assert_same_rows(find_rows(store, HISTORY, status=status), expected)
     configure("spark.sql.maxMetadataStringLength", 1_000)
     plan = find_rows(store, HISTORY, key=7, status="Idea")._jdf.queryExecution().executedPlan().toString()
     assert "= Idea" in plan.split("PartitionFilters")[1] and "EqualTo(project_id,7)" in plan

@@ -86,7 +86,8 @@ def test_evaluations(dirty, in_three_batches):
     expected = pick(database.apply("submit_evaluation"), "seq", "project_id", "outcome", "stored_score")
     result, store = in_three_batches(requests.run_stream_evaluations, dirty, REQUESTS, database.requests)
     assert_same_rows(result, expected)
-    for name, appended in (("evaluation", store["evaluation"].drop("submitted_at")), (HISTORY, store[HISTORY].drop("seq"))):
+    for name in ("evaluation", HISTORY):
+        appended = store[name].drop("submitted_at", "seq")
         assert_same_rows(appended, pick(database.rows[name][len(dirty.rows[name]) :], *appended.columns))
 
 

@@ -44,10 +44,12 @@ def test_every_ordered_selection_is_equally_likely(spark):
 
 def test_participants(spark, sample):
     rows = records(entities.run_synthesize_participants(spark, sample.folder))
-    starts = {row["id"]: datetime.combine(row["start_date"], time()) for row in sample.rows["hackathon"] if row["start_date"]}
+    dated = [row for row in sample.rows["hackathon"] if row["start_date"]]
+    starts = {row["id"]: datetime.combine(row["start_date"], time()) for row in dated}
     assert sorted(row["id"] for row in rows) == list(range(1, len(sample.rows["participant"]) + 1))
     assert_near(Counter(row["hackathon_id"] for row in rows), evenly(len(rows), starts))
-    assert all(timedelta(0) <= starts[row["hackathon_id"]] - row["registered_at"] <= timedelta(30) for row in rows)
+    days_ahead = Counter((starts[row["hackathon_id"]] - row["registered_at"]).days for row in rows)
+    assert_near(days_ahead, evenly(len(rows), range(30)))
     assert_near(Counter(len(set(row["skills"]) & set(words.SKILLS)) for row in rows), evenly(len(rows), range(2, 6)))
     assert len({row["email"] for row in rows if row["email"].endswith("@example.org")}) == len(rows)
     assert all(all(row.values()) for row in rows)
@@ -71,11 +73,13 @@ def test_tracks_belong_to_the_teams_competition(spark, data):
 
 def test_rosters_come_from_the_teams_competition(spark, data):
     limits = {row["id"]: row["max_team_size"] or 0 for row in data.rows["hackathon"]}
-    pools = {key: {row["id"] for row in rows} for key, rows in grouped(data.rows["participant"], "hackathon_id", "id").items()}
+    pools = defaultdict(set)
+    for row in data.rows["participant"]:
+        pools[row["hackathon_id"]].add(row["id"])
     rosters = grouped(records(relations.run_draw_team_members(spark, data.folder)), "team_id", "seat_no")
     expected_sizes = Counter()
     for team in data.rows["team"]:
-        seats, limit, pool = rosters[team["id"]], limits.get(team["hackathon_id"], 0), pools.get(team["hackathon_id"], ())
+        seats, limit, pool = rosters[team["id"]], limits.get(team["hackathon_id"], 0), pools[team["hackathon_id"]]
         sizes = [min(size, len(pool)) for size in range(2, max(limit, 3))] if 2 <= limit <= 10 else [0]
         assert len(seats) in sizes and all(seat["participant_id"] in pool for seat in seats)
         assert all(seat["role"] == ("Lead" if seat["seat_no"] == 1 else "Member") for seat in seats)
@@ -114,7 +118,8 @@ def test_history_runs_from_idea_to_the_current_status(spark, data):
     trails = grouped(rows, "project_id", "stage_no")
     for project in data.rows["project"]:
         trail, status = trails[project["id"]], project["current_status"]
-        assert tuple(row["status"] for row in trail) == STATUSES[: STATUSES.index(status) + 1 if status in STATUSES else 0]
+        stages = STATUSES.index(status) + 1 if status in STATUSES else 0
+        assert tuple(row["status"] for row in trail) == STATUSES[:stages]
         assert all(row["changed_at"].year == 2023 for row in trail[:1])
         assert all(timedelta(0) <= b["changed_at"] - a["changed_at"] <= timedelta(21) for a, b in pairwise(trail))
 
@@ -127,7 +132,8 @@ def test_panels_score_every_delivered_project(spark, data):
         assert_distinct_seats(seats, "seat_no", "judge_id")
     assert_near(Counter(map(len, panels.values())), evenly(len(panels), [1, 2, 3]))
     assert_near(Counter(int(row["score"] // 10) for row in rows), evenly(len(rows), range(5, 10)))
-    assert_near(Counter(row["judge_id"] for row in rows), evenly(len(rows), [row["id"] for row in data.rows["judge"]] or [None]))
+    judges = [row["id"] for row in data.rows["judge"]]
+    assert_near(Counter(row["judge_id"] for row in rows), evenly(len(rows), judges or [None]))
 
 
 def test_a_data_set_fits_together_however_the_work_is_split(spark, configure):
@@ -135,10 +141,12 @@ def test_a_data_set_fits_together_however_the_work_is_split(spark, configure):
     for name, spec in SPECS.items():
         assert not spec.has_id or sorted(row["id"] for row in tables[name]) == list(range(1, len(tables[name]) + 1))
     assert {name: len(tables[name]) for name in UNIT_ROWS} == {name: 2 * rows for name, rows in UNIT_ROWS.items()}
-    homes = {name: {row["id"]: row["hackathon_id"] for row in tables[name]} for name in ("track", "team", "participant")}
-    assert set(Counter(homes["track"].values()).values()) == {4}
-    assert all(homes["track"][team["track_id"]] == team["hackathon_id"] for team in tables["team"])
-    assert all(homes["team"][row["team_id"]] == homes["participant"][row["participant_id"]] for row in tables["team_participant"])
+    tracks, teams, people = (
+        {row["id"]: row["hackathon_id"] for row in tables[name]} for name in ("track", "team", "participant")
+    )
+    assert set(Counter(tracks.values()).values()) == {4}
+    assert all(tracks[team["track_id"]] == team["hackathon_id"] for team in tables["team"])
+    assert all(teams[row["team_id"]] == people[row["participant_id"]] for row in tables["team_participant"])
     assert len(tables[HISTORY]) == sum(STATUSES.index(row["current_status"]) + 1 for row in tables["project"])
 
     configure(ROWS_PER_TASK, 70)
