@@ -11,8 +11,12 @@ from stageflow.plans.load import LoadRefused, bulk_load_dataset, load_with_quara
 from stageflow.quality.conform import apply_column_defaults, run_conform_participants
 from stageflow.quality.quarantine import OUTCOMES
 from stageflow.quality.validation import KINDS, run_validate_dataset, validate_dataset
-from stageflow.schema import HISTORY, SPECS
+from stageflow.schema import HISTORY, REQUESTS, SPECS
 from stageflow.sources.csv import write_csv_tables
+from stageflow.writes.changes import apply_requests
+from stageflow.writes.memberships import admit_team_members
+from stageflow.writes.projects import insert_projects
+from stageflow.writes.registrations import upsert_registrations
 from tests.support.compare import assert_same_rows, pick, records
 from tests.support.row_by_row import faults_per_row, sift
 
@@ -111,6 +115,19 @@ def test_sound_files_load_whole_and_only_once(spark, open_data, made, tmp_path):
         bulk_load_dataset(spark, csv_dir, out)
 
 
+def test_loaded_tables_still_break_no_rule_after_a_request_log(spark, dirty, tmp_path):
+    out = str(tmp_path / "out")
+    load_with_quarantine(spark, as_csv(spark, dirty, tmp_path / "csv"), out)
+    loaded = Store(spark, out)
+    requests = open_tables(spark, dirty.folder)[REQUESTS]
+    for job in (insert_projects, admit_team_members, upsert_registrations):
+        apply_requests(job, spark, out, out, requests)
+    changed = Store(spark, out)
+    for name in ("project", HISTORY, "team_participant", "participant"):
+        assert changed[name].dtypes == loaded[name].dtypes and changed[name].count() > loaded[name].count()
+    assert validate_dataset(spark, changed).passed
+
+
 def test_unreadable_values_and_records_are_quarantined_as_received(spark, tmp_path):
     # The broken records are made up for the test.
     mentors = (

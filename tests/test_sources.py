@@ -1,6 +1,7 @@
 """CSV, inferred types, the versioned store, clustered layouts, JDBC and scratch space."""
 
 import csv
+import random
 from datetime import datetime
 from decimal import Decimal
 from itertools import pairwise, product
@@ -50,6 +51,16 @@ def test_csv_round_trip_loses_nothing(spark, configure, tmp_path, split_files):
     assert_same_rows(read_csv(spark, path, rows.schema), [*TEXT_PAIRS, {"a": "from", "b": "a small file"}])
 
 
+def test_random_text_survives_every_buffer_boundary(spark, configure, tmp_path):
+    configure("spark.sql.csv.parser.inputBufferSize", 7)
+    dice = random.Random(1)
+    pieces = ['"', ",", "\r", "\n", "\r\n", " ", "\t", "\\", "\0", "#", "a", "🚀"]
+    texts = [{name: "".join(dice.choices(pieces, k=dice.randrange(6))) for name in "ab"} for _ in range(5_000)]
+    rows = spark.createDataFrame(texts, "a string, b string")
+    write_csv(rows, str(tmp_path / "out"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "out"), rows.schema), texts)
+
+
 @pytest.mark.parametrize("record", ["1", "1,2,3"])
 @pytest.mark.parametrize("whole_file_bytes", [1, 1_000])
 def test_a_record_with_the_wrong_number_of_fields_fails(spark, configure, tmp_path, record, whole_file_bytes):

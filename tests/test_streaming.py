@@ -143,6 +143,8 @@ def test_history_ingest_keeps_each_id_once(spark, dirty, tmp_path, stop_after_pu
     assert {row["id"]: row["outcome"] for row in late} == {"x": "bad_number", "-1": "bad_time"}
 
 
-def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
+def test_a_stream_needs_its_folder_but_no_files_yet(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=HISTORY):
+        history.run_stream_delivery_times(spark, str(tmp_path))
     (tmp_path / f"{HISTORY}.parquet").mkdir()
     assert history.run_stream_delivery_times(spark, str(tmp_path)).isEmpty()
