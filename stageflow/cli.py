@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stageflow.functions.times import utc_now
 from stageflow.learning import calibration, outcomes, profiles, tracks
 from stageflow.plans import analysis, export, load, runs
 from stageflow.quality import audit, conform, validation, violations
@@ -27,6 +28,7 @@ from stageflow.streaming.batches import Pace
 from stageflow.synthesis import entities, relations
 from stageflow.writes import deletes, evaluations, memberships, registrations, replay
 from stageflow.writes import projects as project_writes
+from stageflow.writes.changes import BatchRefused, Job, apply_requests
 
 _JOB_MODULES = (
     *(durations, funnel, history, judging, mentors, participants, projects, reach),
@@ -43,6 +45,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if name.startswith("run_")
 }
 
+WRITE_JOBS: dict[str, Job] = {
+    name: job for module in _JOB_MODULES for name, job in vars(module).items() if hasattr(job, "kinds")
+} | {"replay_request_log": replay.replay_request_log}
+
 _OPTIONS = {
     "data_dir": {"help": "a folder of <table>.parquet entries, or one that a load or export published"},
     "csv_dir": {"help": "a folder of CSV files"},
@@ -50,6 +56,10 @@ _OPTIONS = {
     "work_dir": {"help": "the run's folder; give it again to restart"},
     "url": {"help": "a JDBC URL"},
     "query": {"help": "Spark SQL over the table names"},
+    "write_job": {"choices": WRITE_JOBS, "metavar": "write_job", "help": "one of %(choices)s"},
+    "requests": {"help": "a Parquet table of write requests"},
+    "--now": {"type": datetime.fromisoformat, "help": "the UTC time of requests that carry none; by default the clock"},
+    "--strict": {"action": "store_true", "help": "fail and change nothing if any request is refused"},
     "--size": {"type": int, "default": 1, "help": "in units of 120 teams and 800 participants"},
     "--seed": {"type": int, "default": entities.DEFAULT_SEED},
     "--anchor": {"type": datetime.fromisoformat, "default": relations.DEFAULT_ANCHOR, "help": "the data's today"},
@@ -130,6 +140,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     _show(ingest.ingested_entries(store).groupBy("outcome").count(), args)
 
 
+def _apply(spark: SparkSession, args: Namespace) -> None:
+    """Apply new write requests to loaded tables, publishing the result as their next version."""
+    job, log = WRITE_JOBS[args.write_job], spark.read.parquet(args.requests)
+    _show(apply_requests(job, spark, args.data_dir, args.data_dir, log, args.now or utc_now(), args.strict), args)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Query the tables of a folder, including whatever a job has published there."""
     register_views(open_tables(spark, args.data_dir))
@@ -157,6 +173,7 @@ _COMMANDS = {
     "run-all": (_run_all, "work_dir", "--size", "--seed", "--anchor"),
     "refresh": (_refresh, "csv_dir", "work_dir"),
     "ingest": (_ingest, "csv_dir", "data_dir", "out_dir", "--every", "--files-per-batch"),
+    "apply": (_apply, "write_job", "requests", "data_dir", "--now", "--strict"),
     "sql": (_sql, "data_dir", "query"),
 }
 
@@ -192,7 +209,7 @@ def run(spark: SparkSession, args: Namespace) -> int:
     try:
         with scratch_scope(spark):
             args.action(spark, args)
-    except (load.LoadRefused, runs.StageFailed, FileNotFoundError, FileExistsError) as error:
+    except (load.LoadRefused, BatchRefused, runs.StageFailed, FileNotFoundError, FileExistsError) as error:
         print(f"stageflow: {error}", file=sys.stderr)
         return 1
     return 0

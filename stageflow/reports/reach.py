@@ -24,9 +24,11 @@ def track_summaries(tables: Tables) -> DataFrame:
     A team has one track, so team counts add up; sketches merge without counting anyone twice.
     """
     memberships = tables["team_participant"].select("team_id", "participant_id").dropna()
-    members = lookup(memberships, keyed(tables, "team", "track_id"), "team_id", "inner").groupBy("track_id")
-    # Kept apart because a distinct count in the same aggregate would shuffle one sketch per team.
-    teams = members.agg(F.expr("count(DISTINCT team_id) AS teams"))
+    on_track = keyed(tables, "team", "track_id")
+    # Counted apart because a distinct count in the sketches' aggregate would shuffle one sketch per team.
+    staffed = on_track.join(memberships.select("team_id").distinct(), "team_id")
+    teams = staffed.groupBy("track_id").agg(F.expr("count(*) AS teams"))
+    members = lookup(memberships, on_track, "team_id", "inner").groupBy("track_id")
     sketches = members.agg(F.hll_sketch_agg("participant_id", SKETCH_BITS).alias("participants"))
     tracks = keyed(tables, "track", "hackathon_id", "name AS track_name").where("track_name IS NOT NULL")
     return tracks.join(teams, "track_id").join(sketches, "track_id")

@@ -71,7 +71,7 @@ class Store(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._tables[name]
-        rows = self._read(table, table["parts"])
+        rows = self._read(name, table["parts"])
         if not table["key"]:
             return rows
         return (_newest_rows(rows, table["key"]) if len(table["parts"]) > 1 else rows).drop(_VERSION)
@@ -108,20 +108,23 @@ class Store(Mapping[str, DataFrame]):
         if key:
             rows = rows.withColumn(_VERSION, F.lit(self.version + 1))
         parts = [] if replaces or name not in self else self._tables[name]["parts"]
-        if parts and StructType.fromJson(self._tables[name]["schema"]).simpleString() != rows.schema.simpleString():
+        if parts and self._schema(name).simpleString() != rows.schema.simpleString():
             raise ValueError(f"the rows added to {name} do not have the table's columns and types")
         if len(parts) >= MAX_PARTS:
             # Folding in the smaller half bounds the number of folders and rarely rewrites a row.
             parts = sorted(parts, key=lambda part: part["rows"], reverse=True)
             parts, folded = parts[: MAX_PARTS // 2], parts[MAX_PARTS // 2 :]
-            rows = rows.unionByName(self._read(self._tables[name], folded))
+            rows = rows.unionByName(self._read(name, folded))
             rows = _newest_rows(rows, key) if key else rows
         part = {"path": path, "rows": writer(rows, f"{self.folder}/{path}")}
         return {"schema": rows.schema.jsonValue(), "key": key, "parts": [*parts, part]}
 
-    def _read(self, table: dict, parts: list[dict]) -> DataFrame:
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
+    def _read(self, name: str, parts: list[dict]) -> DataFrame:
         paths = [f"{self.folder}/{part['path']}" for part in parts]
-        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
+        return self.spark.read.schema(self._schema(name)).parquet(*paths)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.folder}/_commits/{version:06d}.json"
@@ -139,4 +142,6 @@ class Store(Mapping[str, DataFrame]):
 
 
 def _newest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.max_by(F.struct(*rows.columns), _VERSION).alias("row")).select("row.*")
+    """The key stays a grouping column, so that a filter or semi-join on it is applied before the aggregate."""
+    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*rows.drop(*key).columns), _VERSION).alias("_row"))
+    return newest.select(*(name if name in key else f"_row.{name}" for name in rows.columns))

@@ -28,11 +28,12 @@ def add_to_totals(snapshot: Tables, scores: DataFrame, store: Store) -> Mapping[
         .groupBy("team_id")
         .agg(F.expr("count(*) AS evaluations"), F.expr("sum(score) AS total"), F.expr("max(score) AS best_score"))
     )
-    counted = store["scored_team"] if "scored_team" in store else teams.select("team_id").limit(0)
-    teams = materialize(mark(teams, counted, "counted"))
+    counted = store.get("scored_team", teams.select("team_id").limit(0))
+    teams = materialize(mark(teams, named_in(projects, "team_id", counted), "counted"))
 
     assignments = named_in(teams, "team_id", snapshot["team_mentor"].select("team_id", "mentor_id")).distinct()
-    gains = lookup(lookup(assignments, keyed(snapshot, "mentor"), "mentor_id", "semi"), teams, "team_id", "inner")
+    mentors = named_in(assignments, "mentor_id", keyed(snapshot, "mentor"))
+    gains = lookup(lookup(assignments, mentors, "mentor_id", "semi"), teams, "team_id", "inner")
     gains = gains.selectExpr("mentor_id", "bigint(NOT counted) AS scored_teams", "evaluations", "total", "best_score")
     if "mentor_total" in store:
         gains = gains.unionByName(named_in(assignments, "mentor_id", store["mentor_total"]))

@@ -39,7 +39,7 @@ def _link_tables(snapshot: Tables, batch: DataFrame, store: Store, link: str) ->
 
 def _with_statuses(project: DataFrame, statuses: DataFrame) -> DataFrame:
     """Projects with the ``status`` that earlier batches gave them, if any, as their current one."""
-    changed = project.join(statuses.selectExpr("project_id AS id", "status"), "id", "left")
+    changed = project.join(named_in(project, "id", statuses.selectExpr("project_id AS id", "status")), "id", "left")
     return changed.selectExpr("id", "team_id", "nvl(status, current_status) AS current_status")
 
 
@@ -59,17 +59,16 @@ def admit_mentors(snapshot: Tables, batch: DataFrame, store: Store) -> Mapping[s
 def accept_scores(snapshot: Tables, batch: DataFrame, store: Store) -> Mapping[str, Write]:
     """Append a ``decision`` per submission, and an evaluation and an Evaluated log row per acceptance."""
     project = named_in(batch, "team_id", snapshot["project"])
-    used_ids = snapshot["evaluation"].select("id")
     if DECISION in store:
         project = _with_statuses(project, store[HISTORY])
-        used_ids = used_ids.union(store["evaluation"].select("id"))
     tables = {
         "project": project,
         "evaluation": named_in(project, "id", snapshot["evaluation"], "project_id"),
         "judge": named_in(batch, "judge_id", snapshot["judge"], "id"),
     }
     decisions = decide_submissions(tables, batch)
-    accepted = numbered_acceptances(decisions, highest_id(used_ids))
+    latest = store if store.row_counts().get("evaluation") else snapshot
+    accepted = numbered_acceptances(decisions, highest_id(latest["evaluation"]))
     return {
         DECISION: Append(decisions.select("seq", "project_id", "outcome", "stored_score")),
         "evaluation": Append(evaluation_rows(accepted, batch, DEFAULT_WRITE_TIME)),

@@ -26,6 +26,10 @@ DEFAULT_WRITE_TIME = datetime(2025, 4, 1)
 ACCEPTED = "outcome = 'accepted'"
 
 
+class BatchRefused(ValueError):
+    """A request of an all-or-nothing batch was refused."""
+
+
 @dataclass(frozen=True)
 class Changes:
     """A job's ``report``, the tables that it ``replaced``, the rows that it ``added`` and what it ``refused``."""
@@ -112,12 +116,14 @@ def apply_requests(
     out_dir: str | None = None,
     requests: DataFrame | None = None,
     now: datetime = DEFAULT_WRITE_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Apply a job's new requests, by default the folder's ``write_request``, and return its report.
 
     The changes are published in ``out_dir``, which may be ``data_dir`` itself if that was loaded by this
     library. The last ``seq`` of each kind is committed with them, so no job applies a request to that
-    folder a second time. A rerun without new requests returns the last report.
+    folder a second time. A rerun without new requests returns the last report. With ``strict``, one
+    refusal fails the whole batch and nothing is published.
     """
     store, report = Store(spark, out_dir), f"{job.__name__}_report"
     tables = current_tables(store, data_dir)
@@ -130,5 +136,8 @@ def apply_requests(
     arrived = dict(own.groupBy(kind).agg(F.max("seq")).collect())
     if arrived or report not in store:
         with scratch_scope(spark):
-            publish_changes(store, tables, job.__name__, job(tables, requests, now), {"last_seq": applied | arrived})
+            changes = job(tables, requests, now)
+            if strict and changes.refused is not None and (refusal := changes.refused.first()):
+                raise BatchRefused(f"nothing was applied because of a refusal: {refusal.asDict()}")
+            publish_changes(store, tables, job.__name__, changes, {"last_seq": applied | arrived})
     return store[report]

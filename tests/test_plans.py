@@ -96,6 +96,16 @@ def test_a_job_result_can_be_saved_and_queried(spark, dirty, tmp_path, capsys):
     assert f"|{len(dirty.rows['project'])} " in capsys.readouterr().out
 
 
+def test_a_strict_batch_is_applied_whole_or_not_at_all(spark, made, capsys):
+    wishes = [{"seq": seq, "kind": "assign_mentor", "team_id": 1, "mentor_id": 1} for seq in (1, 2)]
+    folder = made(team=[{"id": 1}], mentor=[{"id": 1}], write_request=wishes).folder
+    arguments = ("apply", "assign_mentors", f"{folder}/write_request.parquet", folder)
+    assert command(spark, *arguments, "--strict") == 1
+    assert "unique_violation" in capsys.readouterr().err and open_tables(spark, folder)["team_mentor"].isEmpty()
+    assert command(spark, *arguments) == 0
+    assert open_tables(spark, folder)["team_mentor"].collect() == [(1, 1)]
+
+
 def test_the_load_command_fails_on_a_refused_load(spark, dirty, tmp_path, capsys):
     write_csv_tables(spark, open_tables(spark, dirty.folder), str(tmp_path / "csv"))
     assert command(spark, "load", tmp_path / "csv", tmp_path / "out") == 1

@@ -8,8 +8,9 @@ import pytest
 from stageflow import Store, open_tables
 from stageflow.schema import HISTORY, REQUESTS, SPECS, STATUSES
 from stageflow.sources.csv import write_csv
+from stageflow.sources.store import Upsert
 from stageflow.streaming import history, leaderboard, requests
-from stageflow.streaming.batches import Pace
+from stageflow.streaming.batches import Pace, named_in
 from stageflow.streaming.ingest import QUARANTINE, ingested_entries, stream_history_ingest
 from tests.support.compare import Data, assert_matches_sql, assert_same_rows, library_sql, pick, records
 from tests.support.dirty_data import arrow_table
@@ -143,6 +144,16 @@ def test_history_ingest_keeps_each_id_once(spark, dirty, tmp_path, stop_after_pu
     assert {row["id"]: row["outcome"] for row in late} == {"x": "bad_number", "-1": "bad_time"}
 
 
+def test_a_batch_narrows_an_upserted_table_before_its_versions_are_resolved(spark):
+    store = Store(spark)
+    for value in (1, 2):
+        store.publish({"state": Upsert(spark.range(1_000).selectExpr("id", f"{value} AS value"), ["id"])})
+    touched = named_in(spark.range(1), "id", store["state"])
+    assert touched.collect() == [(0, 2)]
+    plan = touched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("max_by") < plan.index("LeftSemi")
+
+
 def test_a_stream_needs_its_folder_but_no_files_yet(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=HISTORY):
         history.run_stream_delivery_times(spark, str(tmp_path))
