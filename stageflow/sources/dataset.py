@@ -24,6 +24,8 @@ class ParquetFolder(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
+            if name not in self:
+                raise FileNotFoundError(f"there is no table {name} in {self.folder}")
             self._opened[name] = self.spark.read.parquet(table_path(self.folder, name))
         return self._opened[name]
 

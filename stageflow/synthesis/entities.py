@@ -21,10 +21,14 @@ _FIRST_START, _LAST_START = date(2022, 1, 1), date(2024, 6, 1)
 _REGISTRATION_DAYS = 30
 
 _MAX_PARTITIONS = 100_000
+_MIN_PARTITION_ROWS = 10_000
 
 
 def _ids(spark: SparkSession, count: int) -> DataFrame:
-    return spark.range(1, count + 1, numPartitions=min(count // rows_per_task(spark) + 1, _MAX_PARTITIONS))
+    """Ids from 1 in task-sized partitions, or in smaller ones if that keeps all cores busy."""
+    for_cores = min(spark.sparkContext.defaultParallelism, count // _MIN_PARTITION_ROWS)
+    partitions = max(count // rows_per_task(spark) + 1, for_cores)
+    return spark.range(1, count + 1, numPartitions=min(partitions, _MAX_PARTITIONS))
 
 
 def synthesize_hackathons(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:

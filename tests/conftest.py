@@ -8,13 +8,12 @@ from stageflow.session import ROWS_PER_TASK
 from tests.support.compare import Data
 from tests.support.dirty_data import dirty_rows, write_tables
 
-DEFAULT_TABLES = "sf0.001,dirty1"
-
 
 def pytest_generate_tests(metafunc):
     """TEST_TABLES lists the data sets to run on: folders of TEST_DATA_DIR, ``empty`` or ``dirty<seed>``."""
     if "data" in metafunc.fixturenames:
-        metafunc.parametrize("data", os.environ.get("TEST_TABLES", DEFAULT_TABLES).split(","), indirect=True)
+        names = os.environ.get("TEST_TABLES", getattr(metafunc.module, "DEFAULT_TABLES", "dirty1"))
+        metafunc.parametrize("data", names.split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +27,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A failed task is tried a second time, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

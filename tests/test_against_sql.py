@@ -8,6 +8,7 @@ import pytest
 
 from tests.support.compare import assert_matches_sql, library_sql
 
+DEFAULT_TABLES = "dirty1,sf0.001"
 STATEMENTS = sorted((path.parent.parent.name, path.stem) for path in files("stageflow").glob("*/sql/*.sql"))
 
 

@@ -12,7 +12,8 @@ from stageflow.learning import outcomes, tracks
 from stageflow.learning.calibration import run_calibrate_judge_scores
 from stageflow.learning.models import load_model
 from stageflow.learning.profiles import run_cluster_participants_by_skill
-from tests.support.compare import assert_same_rows, library_sql, records
+from stageflow.schema import STATUSES
+from tests.support.compare import assert_matches_sql, assert_same_rows, library_sql, records
 
 
 def column(rows: list[dict], name: str) -> numpy.ndarray:
@@ -63,6 +64,40 @@ def test_saved_track_model_beats_the_commonest_name_in_any_letter_case(spark, sa
     assert by_project(rows, "suggested_track").items() <= by_project(again, "suggested_track").items()
 
 
+@pytest.mark.parametrize(
+    ("job", "truth", "eligible"),
+    [
+        (
+            outcomes.run_predict_delivery,
+            "current_status IN ('Delivered', 'Evaluated') AS delivered",
+            f"current_status IN {STATUSES}",
+        ),
+        (
+            outcomes.run_predict_project_score,
+            """(SELECT avg(score)::DOUBLE FROM (SELECT DISTINCT * FROM evaluation)
+                WHERE project_id = project.id AND score BETWEEN 0 AND 100) AS mean_score""",
+            "true",
+        ),
+        (
+            tracks.run_suggest_project_track,
+            "track.name AS track_name",
+            "project.description != '' AND track.name IS NOT NULL",
+        ),
+    ],
+    ids=["delivery", "score", "track"],
+)
+def test_every_eligible_project_of_dirty_tables_gets_an_estimate(spark, dirty, job, truth, eligible):
+    result = job(spark, dirty.folder)
+    estimate = result.columns[-1]
+    assert result.where(f"{estimate} IS NULL").isEmpty()
+    expected = f"""SELECT project.id AS project_id, coalesce(start_date >= '2024-01-01', false) AS held_out, {truth}
+                   FROM project JOIN team ON team.id = team_id
+                   LEFT JOIN track ON track.id = track_id
+                   LEFT JOIN hackathon ON hackathon.id = team.hackathon_id
+                   WHERE {eligible}"""
+    assert_matches_sql(result.drop(estimate), dirty, expected)
+
+
 @pytest.mark.parametrize(
     ("start", "expected"), [(date(2023, 12, 31), (1.0, 70.0, "Air")), (date(2024, 1, 1), (0.5, None, None))]
 )

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stageflow import Store, open_tables
@@ -102,6 +103,28 @@ def test_a_failed_publication_changes_nothing_and_a_rerun_completes(spark, tmp_p
     assert {name: rows.count() for name, rows in open_tables(spark, folder).items()} == {"a": 5, "b": 5}
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, configure, tmp_path):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 3 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost on purpose")
+            yield batch
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", 400)
+    rows = spark.range(1_000, numPartitions=2).mapInArrow(die_once, "id bigint")
+    expected = [{"id": id} for id in range(1_000)]
+    store = Store(spark, str(tmp_path / "store")).publish({"rows": rows})
+    assert store.row_counts() == {"rows": 1_000}
+    assert_same_rows(store["rows"], expected)
+    assert write_csv(rows, str(tmp_path / "csv")) == 1_000
+    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), rows.schema), expected)
+    tracker = spark.sparkContext.statusTracker()
+    latest_jobs = sorted(tracker.getJobIdsForGroup())[-4:]
+    stages = [tracker.getStageInfo(stage) for job in latest_jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert any(stage.numFailedTasks for stage in stages)
+
+
 def test_the_second_of_two_concurrent_publications_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.publish({}, marks={"by": "first"})
