@@ -1,7 +1,7 @@
 """Session settings, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -45,12 +45,26 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
 
 
-def for_each(spark: SparkSession, items: Iterable[Item], work: Callable[[Item], Result]) -> dict[Item, Result]:
-    """``{item: work(item)}``, with the Spark jobs of different items submitted concurrently."""
+def for_each(
+    spark: SparkSession,
+    items: Iterable[Item],
+    work: Callable[[Item], Result],
+    after: Mapping[Item, Iterable[Item]] | None = None,
+) -> dict[Item, Result]:
+    """``{item: work(item)}``, with the Spark jobs of different items submitted concurrently.
+
+    ``after`` names, per item, the earlier items that must be done before it starts.
+    """
+    pending: dict[Item, Future] = {}
+
+    def when_ready(item: Item) -> Result:
+        for earlier in after[item] if after else ():
+            pending[earlier].result()
+        return work(item)
+
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        pending = {
-            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
-        }
+        for item in items:
+            pending[item] = pool.submit(copy_context().run, inheritable_thread_target(spark)(when_ready), item)
         return {item: future.result() for item, future in pending.items()}
 
 

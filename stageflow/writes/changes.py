@@ -120,10 +120,10 @@ def apply_requests(
 ) -> DataFrame:
     """Apply a job's new requests, by default the folder's ``write_request``, and return its report.
 
-    The changes are published in ``out_dir``, which may be ``data_dir`` itself if that was loaded by this
-    library. The last ``seq`` of each kind is committed with them, so no job applies a request to that
-    folder a second time. A rerun without new requests returns the last report. With ``strict``, one
-    refusal fails the whole batch and nothing is published.
+    The changes are published in ``out_dir``, which may be ``data_dir`` itself. The last ``seq`` of each
+    kind is committed with them, so no job applies a request to that folder a second time. A rerun without
+    new requests returns the last report. With ``strict``, one refusal fails the whole batch and nothing
+    is published.
     """
     store, report = Store(spark, out_dir), f"{job.__name__}_report"
     tables = current_tables(store, data_dir)

@@ -159,3 +159,10 @@ def test_a_stream_needs_its_folder_but_no_files_yet(spark, tmp_path):
         history.run_stream_delivery_times(spark, str(tmp_path))
     (tmp_path / f"{HISTORY}.parquet").mkdir()
     assert history.run_stream_delivery_times(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stream_refuses_the_folder_of_another(spark, made, tmp_path):
+    folder = made().folder
+    history.run_stream_delivery_times(spark, folder, str(tmp_path))
+    with pytest.raises(FileExistsError, match="cannot resume"):
+        history.run_stream_current_status(spark, folder, str(tmp_path))

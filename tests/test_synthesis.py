@@ -136,6 +136,14 @@ def test_panels_score_every_delivered_project(spark, data):
     assert_near(Counter(row["judge_id"] for row in rows), evenly(len(rows), judges or [None]))
 
 
+@pytest.mark.parametrize("judges", [0, 1])
+def test_a_panel_is_cut_to_the_judges_there_are(spark, made, judges):
+    projects = [{"id": id, "current_status": "Delivered"} for id in range(30)]
+    data = made(project=projects, judge=[{"id": 7}] * judges)
+    rows = records(relations.run_draw_judge_panels(spark, data.folder))
+    assert [(row["seat_no"], row["judge_id"]) for row in rows] == [(1, 7)] * 30 * judges
+
+
 def test_a_data_set_fits_together_however_the_work_is_split(spark, configure):
     tables = {name: records(rows) for name, rows in synthesize_tables(spark, 2, seed=7).items()}
     for name, spec in SPECS.items():
