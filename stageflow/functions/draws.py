@@ -56,6 +56,7 @@ class Draws:
         return F.aggregate(turns, F.expr("CAST(array() AS array<bigint>)"), take_one)
 
     def distinct_choices(self, purpose: str, size: Column, options: Sequence[str]) -> Column:
+        """An array of ``size`` different options."""
         places = self.distinct_below(purpose, size, len(options))
         return F.transform(places, lambda place: F.get(_array_of(options), place.cast("int")))
 

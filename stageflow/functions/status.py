@@ -14,6 +14,7 @@ _LABELS = ", ".join(f"'{status}'" for status in STATUSES)
 
 
 def is_status(column: str) -> Column:
+    """Whether text is exactly one of the five statuses; null for null."""
     return F.expr(f"{column} IN ({_LABELS})")
 
 

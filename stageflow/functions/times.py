@@ -40,6 +40,7 @@ def parse_date(text: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """The exact gap in microseconds, negative if ``end`` comes first."""
     return F.call_function("div", end - start, F.expr(_MICROSECOND))
 
 

@@ -70,5 +70,6 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows."""
     rows, measures = materialize_measured(rows)
     return rows, measures["count"]

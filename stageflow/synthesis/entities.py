@@ -32,6 +32,7 @@ def _ids(spark: SparkSession, count: int) -> DataFrame:
 
 
 def synthesize_hackathons(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Competitions of two to five days with unique names and team sizes from 4 to 6."""
     draws = Draws(f"{seed}/hackathon", "id")
     start = F.date_add(F.lit(_FIRST_START), draws.between("start", 0, (_LAST_START - _FIRST_START).days))
     return _ids(spark, count).select(
@@ -73,6 +74,7 @@ def _people(spark: SparkSession, count: int, role: str, seed: int) -> tuple[Data
 
 
 def synthesize_mentors(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Mentors with one to four skills who take two to five teams."""
     mentors, draws = _people(spark, count, "mentor", seed)
     return mentors.withColumns(
         {
@@ -84,6 +86,7 @@ def synthesize_mentors(spark: SparkSession, count: int, seed: int = DEFAULT_SEED
 
 
 def synthesize_judges(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Judges with one to three skills."""
     judges, draws = _people(spark, count, "judge", seed)
     return judges.withColumn("expertise", words.skills(draws, 1, 3))
 

@@ -63,4 +63,5 @@ def phrase(draws: Draws, purpose: str, words: int) -> Column:
 
 
 def skills(draws: Draws, fewest: int, most: int) -> Column:
+    """From ``fewest`` to ``most`` distinct skills."""
     return draws.distinct_choices("skills", draws.between("skill count", fewest, most), SKILLS)

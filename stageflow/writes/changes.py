@@ -68,6 +68,7 @@ def too_long(table: str, column: str) -> str:
 
 
 def written_at(now: datetime) -> Column:
+    """The time that a request's rows are stamped with: its own, or else ``now``."""
     return F.coalesce("requested_at", moment(now)).alias("written_at")
 
 
@@ -88,6 +89,7 @@ def shaped_like(table: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def with_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """A table with new rows added in its own shape."""
     return table.union(shaped_like(table, rows))
 
 
