@@ -21,6 +21,7 @@ from stageflow.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+_PORTION_BYTES = 3 << 20
 _FEATURE_BITS = 17
 _NGRAM_SIZES, _AFFIX_SIZES = (1, 2, 3), (4, 5)
 _STEPS, _PASSAGES_PER_LANGUAGE_AND_STEP, _LEARNING_RATE = 120, 16, 0.1
@@ -104,7 +105,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         }
 
     # A portion's arrays have a column per language, so more languages get smaller portions.
-    return map_texts(id_and_text(documents), identify, _SCHEMA, (12 << 20) // max(len(model.languages), 4))
+    return map_texts(id_and_text(documents), identify, _SCHEMA, 4 * _PORTION_BYTES // max(len(model.languages), 4))
 
 
 def keep_identified(
@@ -143,7 +144,7 @@ def _count_words(portion: pa.RecordBatch) -> dict:
 
 def _lexicon(labelled: DataFrame, languages: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted word hashes, after a leading 0, and each word's log-frequency per language, scaled to at most 1."""
-    counts = map_texts(labelled, _count_words, "label bigint, word bigint, count bigint", 4 * PORTION_BYTES)
+    counts = map_texts(labelled, _count_words, "label bigint, word bigint, count bigint", _PORTION_BYTES)
     counts = materialize(counts.groupBy("word", "label").agg(F.sum("count").alias("count")))
     totals = dict(counts.groupBy("label").sum("count").collect())
     share = F.col("count") / F.lit([totals.get(label, 1) for label in range(languages)])[F.col("label").cast("int")]
