@@ -86,10 +86,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     0, as is all text if the model has learned no language. Each input row is judged by its text alone, whether
     its id is null or repeated, and other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     def identify(portion: pa.RecordBatch) -> dict:
-        field = shared.value
+        field = LanguageModel(**shared.value)
         words = letter_words(portion["text"])
         scores = field.scores(*field.features(words.vocabulary))[words.codes]
         marginals, _ = forward_backward(scores, words.offsets, field.transitions)
