@@ -21,7 +21,7 @@ from stageflow.llm.arrays import from_binary, offsets_of, owners, run_starts, to
 from stageflow.llm.corpus import id_and_text, read_table, without
 from stageflow.llm.counting import join_counts
 from stageflow.llm.signatures import Signatures, enumerate_signatures, shingle_sets
-from stageflow.operators.components import connected_components
+from stageflow.operators.components import connected_components, star_edges
 from stageflow.operators.joins import lookup
 from stageflow.sources.scratch import materialize
 
@@ -60,11 +60,11 @@ def near_duplicate_groups(
     texts = id_and_text(documents).where("doc_id IS NOT NULL").withColumn("digest", F.unhex(F.sha2("text", 256)))
     members = materialize(texts.drop("text"))
     sets = materialize(_representative_sets(texts, members, percent, shingle_words))
-    components = _components(sets.where("size(signatures) > 0"), percent, chunk_sets)
-    classes = lookup(sets.select("node", "digest", "n_shingles"), components, "node")
-    return lookup(members, classes, "digest").selectExpr(
-        "doc_id", "n_shingles", "if(n_shingles = 0, doc_id, nvl(component, node)) AS component_id"
-    )
+    members = lookup(members, sets.select("node", "digest", "n_shingles"), "digest")
+    members = materialize(members.selectExpr("doc_id", "n_shingles", "if(n_shingles = 0, doc_id, node) AS node"))
+    same_id = star_edges(members, "node", ["doc_id"])
+    components = _components(sets.where("size(signatures) > 0"), same_id, percent, chunk_sets)
+    return lookup(members, components, "node").selectExpr("doc_id", "n_shingles", "nvl(component, node) AS component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -124,8 +124,8 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     return materialize(lookup(followers, hubs, "leader").select("hub", "node", "n_shingles").distinct())
 
 
-def _components(sets: DataFrame, percent: int, chunk_sets: int) -> DataFrame:
-    """The ``component`` of every ``node`` that has a link."""
+def _components(sets: DataFrame, given_edges: DataFrame, percent: int, chunk_sets: int) -> DataFrame:
+    """The ``component`` of every ``node`` that has a link or one of the given edges."""
     members = _neighbourhoods(sets)
     sizes = materialize(members.groupBy("hub").agg(_chunks_needed(chunk_sets).alias("chunks")))
     members = lookup(members, sizes, "hub")
@@ -134,7 +134,7 @@ def _components(sets: DataFrame, percent: int, chunk_sets: int) -> DataFrame:
     chunked = members.where("node != hub").selectExpr("hub", "node", "pmod(xxhash64(node), chunks) AS tile")
     chunked = chunked.union(sizes.selectExpr("hub", "hub AS node", "explode(sequence(0, chunks - 1)) AS tile"))
     edges = _verify(chunked.selectExpr("*", "true AS probes", "true AS is_probed"), sets, percent)
-    components = connected_components(edges).drop("size")
+    components = connected_components(edges.union(given_edges)).drop("size")
     if sizes.where("chunks > 1").isEmpty():
         return components
 
