@@ -1,20 +1,22 @@
 """Toxicity scores from a linear classifier over character n-grams scaled by naive Bayes log-count ratios.
 
-After Wang and Manning, "Baselines and bigrams" (ACL 2012). A feature is the presence of an n-gram anywhere in
-a text. The weights are sparse and the features are not normalised by length, so one insult in a long text
-is not diluted, and a long clean text gathers no score from noise.
+After Wang and Manning, "Baselines and bigrams" (ACL 2012). A feature is the logarithm of how many different
+words of a text hold an n-gram. The weights are sparse, so a long clean text gathers little score from noise, and
+how much evidence a longer text needs is learned and not imposed by normalising.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.llm.arrays import distinct, from_binary, offsets_of, owners, row_sums, take_rows, to_binary
+from stageflow.llm.arrays import distinct, from_binary, offsets_of, owners, row_sums, run_starts, take_rows, to_binary
 from stageflow.llm.corpus import id_and_text, in_fold, map_texts, portions, read_table, text_draw, valid_text, without
 from stageflow.llm.words import alphanumeric_words, character_ngrams
 from stageflow.sources.scratch import materialize
@@ -22,20 +24,34 @@ from stageflow.sources.scratch import materialize
 _FEATURE_BITS = 22
 _NGRAM_SIZES = (3, 4, 5, 6, 7)
 # Millions of n-grams are tested, so only a strong association is more than chance.
-_MIN_Z_SCORE = 5.0
+_MIN_Z_SCORE = 4.0
+_SHORT_TEXT_WORDS = 100
 _SWEEPS, _LASSO, _RIDGE = 30, 1.0, 0.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted ``ngrams`` by hash, their log-count ``ratios``, the ``weights`` of the scaled features and the ``bias``."""
+    """Sorted ``ngrams`` by hash, their log-count ``ratios`` and the ``weights`` of the scaled features.
+
+    The ``discount`` weighs a text's length against its evidence.
+    """
 
     ngrams: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
+    discount: float
     bias: float
 
 
+class _Features(NamedTuple):
+    """Each text's distinct ``ngrams`` and their ``values``, delimited by ``offsets``, and its logarithmic ``length``."""
+
+    ngrams: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+    length: np.ndarray
+
+
 def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``text`` and ``toxic`` of the documents that have a label; an id with several is toxic if any says so."""
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -46,23 +62,23 @@ def fit_toxicity_model(labelled: DataFrame, rows_per_class: int = 20_000, max_fe
     """Learn from ``text`` and ``toxic`` (0 or 1). Rows with any other label teach nothing, and copies count once.
 
     N-grams are counted over all rows, and the ``max_features`` that point to toxicity most clearly are kept.
-    Their weights are fitted on a sample of at most ``rows_per_class`` texts of each class. Without rows of both
-    classes the model gives every text the same score, which is below 0.5 unless toxic rows were seen.
+    Their weights are fitted on a sample of up to ``rows_per_class`` texts of each class on average, and never more
+    than twice that in all. Without rows of both classes the model gives every text the same score, which is
+    below 0.5 unless toxic rows were seen.
     """
     labelled = labelled.select(valid_text(), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     labelled = materialize(labelled.distinct())
     counted = dict(labelled.groupBy("toxic").count().collect())
     sizes = [counted.get(0, 0), counted.get(1, 0)]
     if 0 in sizes:
-        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), np.zeros(0), log((sizes[1] + 0.5) / (sizes[0] + 1)))
+        prior = log((sizes[1] + 0.5) / (sizes[0] + 1))
+        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), np.zeros(0), 0.0, prior)
 
     ngrams, ratios = _log_count_ratios(labelled, *sizes, max_features)
-    sample = _sample_features(labelled, ngrams, sizes, rows_per_class)
-    labels = sample["toxic"].to_numpy()
-    weights, bias = _fit_logistic(*from_binary(sample["features"], np.int32), ratios, labels)
+    weights, discount, bias = _fit_logistic(*_sample_features(labelled, ngrams, sizes, rows_per_class), ratios)
     # The classes are sampled at different rates, which shifts the bias by a known amount.
     clean_rate, toxic_rate = (min(1.0, rows_per_class / size) for size in sizes)
-    return ToxicityModel(ngrams, ratios, weights, bias + log(clean_rate / toxic_rate))
+    return ToxicityModel(ngrams, ratios, weights, discount, bias + log(clean_rate / toxic_rate))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -72,11 +88,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     alone, whether its id is null or repeated, and other columns are ignored.
     """
     used = model.weights > 0
-    ngrams, effects, bias = model.ngrams[used], (model.weights * model.ratios)[used], model.bias
+    ngrams, effects = model.ngrams[used], (model.weights * model.ratios)[used]
 
     def score(portion: pa.RecordBatch) -> dict:
-        features, offsets = _ngrams_per_text(portion["text"], ngrams)
-        return {"doc_id": portion["doc_id"], "score": _sigmoid(bias + row_sums(effects[features], offsets))}
+        features = _features(portion["text"], ngrams)
+        evidence = row_sums(effects[features.ngrams] * features.values, features.offsets)
+        margins = model.bias + evidence - model.discount * features.length
+        return {"doc_id": portion["doc_id"], "score": _sigmoid(margins)}
 
     scores = map_texts(id_and_text(documents), score, "doc_id bigint, score double")
     return scores.withColumn("predicted", F.expr("int(score >= 0.5)"))
@@ -98,8 +116,8 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _ngrams_per_text(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct n-grams as values and offsets; with sorted ``chosen``, only those, by their place there."""
+def _features(texts: pa.Array, chosen: np.ndarray | None = None) -> _Features:
+    """The features of all n-grams; with sorted ``chosen``, only of those, which are then named by their place there."""
     words = alphanumeric_words(texts)
     ngrams, offsets = character_ngrams(words.vocabulary, _FEATURE_BITS, _NGRAM_SIZES)
     if chosen is not None:
@@ -107,15 +125,18 @@ def _ngrams_per_text(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple
         ngrams, offsets = np.searchsorted(chosen, ngrams[kept]), np.searchsorted(kept, offsets)
     used = distinct(owners(words.offsets) << 32 | words.codes)
     ngrams, offsets = take_rows(ngrams, offsets, used & 0xFFFFFFFF)
-    present = distinct(np.repeat(used >> 32 << 32, np.diff(offsets)) | ngrams)
-    return present.astype(np.int32), np.searchsorted(present, np.arange(len(texts) + 1) << 32)
+    held = np.sort(np.repeat(used >> 32 << 32, np.diff(offsets)) | ngrams)
+    firsts, text_starts = np.flatnonzero(run_starts(held)), np.arange(len(texts) + 1) << 32
+    values = np.log2(np.diff(firsts, append=len(held)) + 1, dtype=np.float32)
+    length = np.log1p(np.diff(np.searchsorted(used, text_starts)) / _SHORT_TEXT_WORDS)
+    return _Features(held[firsts].astype(np.int32), values, np.searchsorted(held[firsts], text_starts), length)
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For a whole task, the number of its clean and of its toxic texts that hold each n-gram."""
     counts = np.zeros(2 << _FEATURE_BITS, np.int32)
     for portion in portions(batches):
-        ngrams, offsets = _ngrams_per_text(portion["text"])
+        ngrams, _, offsets, _ = _features(portion["text"])
         np.add.at(counts, 2 * ngrams + np.repeat(portion["toxic"].to_numpy(), np.diff(offsets)), np.int32(1))
     clean, toxic = counts[::2], counts[1::2]
     seen = np.flatnonzero(clean | toxic).astype(np.int32)
@@ -135,40 +156,50 @@ def _log_count_ratios(labelled: DataFrame, clean: int, toxic: int, limit: int) -
     return best["ngram"].to_numpy(), best["ratio"].to_numpy()
 
 
-def _sample_features(labelled: DataFrame, ngrams: np.ndarray, sizes: list[int], limit: int) -> pa.Table:
-    """The label and features of at most ``limit`` texts per class, drawn by hash."""
+def _sample_features(
+    labelled: DataFrame, ngrams: np.ndarray, sizes: list[int], limit: int
+) -> tuple[_Features, np.ndarray]:
+    """The features and labels of about ``limit`` texts per class, drawn by hash, and at most twice that in all."""
 
     def describe(portion: pa.RecordBatch) -> dict:
-        features = to_binary(*_ngrams_per_text(portion["text"], ngrams))
-        return {"toxic": portion["toxic"], "draw": portion["draw"], "features": features}
+        found, values, offsets, length = _features(portion["text"], ngrams)
+        columns = {"ngrams": to_binary(found, offsets), "values": to_binary(values, offsets), "length": length}
+        return {"toxic": portion["toxic"], "draw": portion["draw"], **columns}
 
     rate = F.lit([limit / size for size in sizes])[F.col("toxic")]
-    drawn = labelled.withColumn("draw", text_draw()).where(F.col("draw") < rate)
-    described = map_texts(drawn, describe, "toxic int, draw double, features binary")
-    placed = described.withColumn("place", F.row_number().over(Window.partitionBy("toxic").orderBy("draw")))
-    return placed.where(F.col("place") <= limit).toArrow().sort_by([("toxic", "ascending"), ("place", "ascending")])
-
-
-def _fit_logistic(
-    features: np.ndarray, offsets: np.ndarray, ratios: np.ndarray, labels: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias for elastic-net logistic regression, by damped coordinate Newton steps."""
-    column_offsets = offsets_of(np.bincount(features, minlength=len(ratios)))
-    rows_of = np.split(owners(offsets)[np.argsort(features, kind="stable")], column_offsets[1:-1])
-    weights, bias = np.zeros(len(ratios)), log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
-    margins = np.full(len(labels), bias)
-    strongest_first = np.argsort(-ratios, kind="stable")
+    drawn = labelled.withColumn("draw", text_draw() / rate).where("draw < 1")
+    described = map_texts(drawn, describe, "toxic int, draw double, ngrams binary, values binary, length double")
+    sample = described.toArrow().sort_by("draw").slice(0, 2 * limit)
+    (found, offsets), (values, _) = from_binary(sample["ngrams"], np.int32), from_binary(sample["values"], np.float32)
+    return _Features(found, values, offsets, sample["length"].to_numpy()), sample["toxic"].to_numpy()
+
+
+def _fit_logistic(features: _Features, labels: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Weights, discount and bias of elastic-net logistic regression, by damped coordinate Newton steps.
+
+    Only the bias may be negative.
+    """
+    order = np.argsort(features.ngrams, kind="stable")
+    edges = offsets_of(np.bincount(features.ngrams, minlength=len(ratios)))
+    rows, scaled = owners(features.offsets)[order], (features.values * ratios[features.ngrams])[order]
+    columns = [(rows[start:end], scaled[start:end]) for start, end in pairwise(edges)]
+    # The length is one more column, centred so that it does not compete with the bias.
+    usual_length = features.length.sum() / max(1, len(labels))
+    columns, scales = [*columns, (np.arange(len(labels)), usual_length - features.length)], np.append(ratios, 1)
+
+    weights, bias = np.zeros(len(columns)), log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
+    margins, strongest_first = np.full(len(labels), bias), np.argsort(-scales, kind="stable")
     for sweep in range(_SWEEPS):
         # Weights at zero mostly stay there, so they are revisited only now and then.
-        for feature in strongest_first if sweep % 5 == 0 else strongest_first[weights[strongest_first] > 0]:
-            rows, ratio = rows_of[feature], ratios[feature]
+        for column in strongest_first if sweep % 5 == 0 else strongest_first[weights[strongest_first] > 0]:
+            rows, values = columns[column]
             predicted = _sigmoid(margins[rows])
-            slope = ratio * (labels[rows] - predicted).sum() - _RIDGE * weights[feature] - _LASSO
-            curvature = ratio**2 * (predicted * (1 - predicted)).sum() + _RIDGE
-            step = max(-weights[feature], -1 / ratio, min(slope / curvature, 1 / ratio))
-            weights[feature] += step
-            margins[rows] += step * ratio
+            slope = values @ (labels[rows] - predicted) - _RIDGE * weights[column] - _LASSO
+            curvature = values**2 @ (predicted * (1 - predicted)) + _RIDGE
+            step = max(-weights[column], -1 / scales[column], min(slope / curvature, 1 / scales[column]))
+            weights[column] += step
+            margins[rows] += step * values
         predicted = _sigmoid(margins)
         step = np.clip((labels - predicted).sum() / ((predicted * (1 - predicted)).sum() + _RIDGE), -1, 1)
         bias, margins = bias + step, margins + step
-    return weights, float(bias)
+    return weights[:-1], float(weights[-1]), float(bias + weights[-1] * usual_length)
