@@ -4,13 +4,16 @@ The work depends on the capacity of a sequence and not on the number of pieces:
 found once is used as often as its lengths are available.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
 
 Pattern = tuple[int, ...]
 
+# Two or three short pieces, which fit anywhere, are not spent on a gap that one piece fills but for this share.
+_NEGLIGIBLE_SHARE = 1 / 128
+
 
 class SumIndex:
     """The available lengths, addressed by the sums that one, two or three of them make."""
@@ -62,46 +65,36 @@ def plan_patterns(counts: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """The number of sequences to fill with each combination of lengths.
 
     Longest first, each length takes complements that fill its gap exactly. Where the gap is too wide for three
-    pieces, the longest that fit join it first. Lengths without an exact complement are placed by best fit.
+    pieces, the longest that fit join it first. The residual pieces of that length, for which no complement is
+    left, then take what fits best, before any shorter length can use it up.
     """
     index = SumIndex(counts, capacity)
     plan: Counter[Pattern] = Counter()
     for length in sorted(counts, reverse=True):
-        while index.counts[length] and (pattern := _exact_pattern(index, length, capacity)):
+        while index.counts[length]:
+            pattern = _exact_pattern(index, length, capacity) or _best_fit_pattern(index, length, capacity)
             plan[pattern] += index.consume(pattern)
-    residuals = {length: int(index.counts[length]) for length in counts}
-    return plan + best_fit(residuals, capacity)
-
-
-def best_fit(counts: Mapping[int, int], capacity: int) -> Counter[Pattern]:
-    """Best-fit decreasing, moving all sequences with the same contents at once."""
-    by_gap: dict[int, list[tuple[Pattern, int]]] = defaultdict(list)
-    for length, left in sorted(counts.items(), reverse=True):
-        while left:
-            gap = next((gap for gap in range(length, capacity) if by_gap.get(gap)), capacity)
-            pattern, available = by_gap[gap].pop() if gap < capacity else ((), left)
-            each = min(gap // length, left)
-            used = min(available, left // each)
-            if pattern and used < available:
-                by_gap[gap].append((pattern, available - used))
-            by_gap[gap - each * length].append((pattern + (length,) * each, used))
-            left -= used * each
-    plan: Counter[Pattern] = Counter()
-    for groups in by_gap.values():
-        for pattern, sequences in groups:
-            plan[pattern] += sequences
     return plan
 
 
 def _exact_pattern(index: SumIndex, length: int, capacity: int) -> Pattern | None:
     held, gap = (length,), capacity - length
+    if (single := index.longest(gap, held)) and 0 < gap - single <= _NEGLIGIBLE_SHARE * capacity:
+        return None
     while (rest := index.complement(gap, held)) is None:
-        if not (filler := index.longest(min(length, gap // 2), held)):
+        if not (filler := index.longest(gap // 2, held)):
             return None
         held, gap = (*held, filler), gap - filler
     return held + rest
 
 
+def _best_fit_pattern(index: SumIndex, length: int, capacity: int) -> Pattern:
+    held = (length,)
+    while filler := index.longest(capacity - sum(held), held):
+        held = (*held, filler)
+    return held
+
+
 def _pair(spare: np.ndarray, gap: int) -> Pattern | None:
     """The most even available pair with this sum, which keeps short pieces for narrow gaps."""
     shorter = np.arange(1, gap // 2 + 1)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stageflow.llm.attribution import RULES, attribute_tokens, with_field_sections, with_line_sections
-from stageflow.llm.complements import best_fit, plan_patterns
+from stageflow.llm.complements import plan_patterns
 from stageflow.llm.packing import assemble, cut_pieces, pack, packing_manifest
 from stageflow.llm.tokens import Encoder, read_tokenizer
 from stageflow.session import ROWS_PER_TASK
@@ -94,19 +94,29 @@ def test_lines_and_fields_are_sections(spark):
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 30)))
 def test_a_plan_places_every_piece_within_capacity(counts):
-    for plan in (plan_patterns(counts, 40), best_fit(counts, 40)):
-        assert Counter(length for pattern in plan.elements() for length in pattern) == counts
-        assert all(sum(pattern) <= 40 for pattern in plan)
+    plan = plan_patterns(counts, 40)
+    assert Counter(length for pattern in plan.elements() for length in pattern) == counts
+    assert all(sum(pattern) <= 40 for pattern in plan)
+
+
+def best_fit_decreasing(lengths, capacity):
     gaps = []
-    for length in sorted(Counter(counts).elements(), reverse=True):
+    for length in sorted(lengths, reverse=True):
         gap = min((gap for gap in gaps if gap >= length), default=None)
-        gaps.append((gaps.pop(gaps.index(gap)) if gap else 40) - length)
-    assert best_fit(counts, 40).total() == len(gaps)
+        gaps.append((gaps.pop(gaps.index(gap)) if gap else capacity) - length)
+    return len(gaps)
+
+
+def test_exact_complements_beat_best_fit_decreasing_at_any_count():
+    counts = Counter({51: 6, 27: 6, 26: 6, 23: 12})
+    assert best_fit_decreasing(counts.elements(), 100) == 11
+    assert plan_patterns({length: count * 10**9 for length, count in counts.items()}, 100).total() == 9 * 10**9
 
 
-def test_exact_complements_beat_best_fit():
-    counts = {51: 6 * 10**9, 27: 6 * 10**9, 26: 6 * 10**9, 23: 12 * 10**9}
-    assert (plan_patterns(counts, 100).total(), best_fit(counts, 100).total()) == (9 * 10**9, 11 * 10**9)
+@pytest.mark.parametrize(("shortest", "longest"), [(1, 1024), (150, 600), (60, 200)])
+def test_random_lengths_need_no_more_sequences_than_by_best_fit_decreasing(shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest + 1, 2000).tolist()
+    assert plan_patterns(Counter(lengths), 1024).total() <= best_fit_decreasing(lengths, 1024)
 
 
 def test_packed_sequences_hold_every_document_whole(spark, encode, configure):
