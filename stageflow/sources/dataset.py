@@ -41,7 +41,10 @@ class ParquetFolder(Mapping[str, DataFrame]):
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables last published in a folder and, for other names, its plain ``<table>.parquet`` entries."""
-    return ChainMap(Store(spark, folder), ParquetFolder(spark, folder))
+    store = Store(spark, folder)
+    if store.is_interrupted:
+        raise FileNotFoundError(f"the export to {folder} is unfinished; run it again")
+    return ChainMap(store, ParquetFolder(spark, folder))
 
 
 def register_views(tables: Tables) -> None:

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system a path names: local, HDFS or an object store."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,3 +47,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another path. Fails if that is taken."""
+    system, location = resolve(spark, path)
+    _, destination = resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+def literal(path: str) -> str:
+    """A path as a pattern for Spark's readers that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,27 +1,47 @@
 """Parquet tables: compressed writes that measure what they write, and finished-table checks."""
 
+from collections.abc import Callable
+from time import monotonic, sleep
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.sources import files
 
+OBSERVATION_SECONDS = 10
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach a row ``count`` and further aggregates that the next write computes in passing."""
+def write_measured(
+    rows: DataFrame, write: Callable[[DataFrame], DataFrame], **metrics: Column
+) -> tuple[DataFrame, dict]:
+    """Call ``write``, which returns the rows as written, and measure their ``count`` and further aggregates.
+
+    The figures are observed in passing. They come back as an event, which a busy session may drop, so after
+    ``OBSERVATION_SECONDS`` they are computed from the written rows instead.
+    """
     observation = Observation()
-    named = (metric.alias(name) for name, metric in metrics.items())
-    return rows.observe(observation, F.expr("count(*) AS count"), *named), observation
+    aggregates = [F.expr("count(*) AS count"), *(metric.alias(name) for name, metric in metrics.items())]
+    written = write(rows.observe(observation, *aggregates))
+    figures, deadline = observation._jo.future(), monotonic() + OBSERVATION_SECONDS
+    while monotonic() < deadline:
+        if figures.isCompleted():
+            return written, observation.get
+        sleep(0.005)
+    return written, written.agg(*aggregates).first().asDict()
 
 
 def write_parquet(rows: DataFrame, path: str) -> int:
     """Write a new ZSTD table and return its row count. Fails if the path is taken."""
-    rows, observation = observed(rows)
-    rows.write.parquet(path, compression="zstd")
-    return observation.get["count"]
+
+    def write(observed: DataFrame) -> DataFrame:
+        observed.write.parquet(path, compression="zstd")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return write_measured(rows, write)[1]["count"]
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:

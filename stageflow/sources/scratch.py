@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stageflow.sources import files
-from stageflow.sources.parquet import observed
+from stageflow.sources.parquet import write_measured
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _choosing_folder = Lock()
@@ -55,18 +55,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once and cut their lineage. The result belongs to ``spark``, by default their session."""
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
+    """Compute rows once and cut their lineage. The result belongs to ``spark``, by default their session.
+
+    A filter on the column ``partition_by``, which becomes the last, then reads only its own rows.
+    """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """``materialize``, with the row ``count`` and the given aggregates measured in the same pass."""
-    rows, observation = observed(rows, **metrics)
-    return materialize(rows), observation.get
+    return write_measured(rows, materialize, **metrics)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

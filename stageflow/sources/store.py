@@ -3,7 +3,8 @@
 Spark commits one table at a time. Here every publication writes ``<table>.parquet`` folders into a new
 version folder, then creates one numbered JSON file that names the folders of every table. Readers
 follow the newest such file, so a stopped job changes nothing that they can see. Nothing is overwritten
-or deleted, which also makes it safe to derive a table from its own previous version.
+or deleted, which also makes it safe to derive a table from its own previous version. For other tools,
+``publish_in_place`` keeps the newest version at a fixed path instead.
 """
 
 import json
@@ -19,9 +20,10 @@ from pyspark.sql.types import StructType
 from stageflow.session import for_each
 from stageflow.sources import files
 from stageflow.sources.parquet import table_path, write_parquet
-from stageflow.sources.scratch import scratch_path
+from stageflow.sources.scratch import materialize, scratch_path
 
 MAX_PARTS = 32
+FINISHED = "_SUCCESS"
 _VERSION = "_version"
 
 Writer = Callable[[DataFrame, str], int]
@@ -29,14 +31,15 @@ Writer = Callable[[DataFrame, str], int]
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table."""
+    """Rows to add to a table, stored in order of ``lookup_by`` so that a filter on it can skip files."""
 
     rows: DataFrame
+    lookup_by: str | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Rows, one per ``key``, that supersede a table's rows with the same key."""
+    """Rows, one per ``key``, that supersede a table's rows with the same key. They are stored in its order."""
 
     rows: DataFrame
     key: Sequence[str]
@@ -92,15 +95,50 @@ class Store(Mapping[str, DataFrame]):
         self, tables: Mapping[str, Write], marks: Mapping | None = None, writer: Writer = write_parquet
     ) -> "Store":
         """Write the tables, then commit them and the marks at once. A plain DataFrame replaces its table."""
-        subfolder = self.new_version_name()
-        written = for_each(
-            self.spark, tables, lambda name: self._write(name, tables[name], table_path(subfolder, name), writer)
-        )
-        commit = {"tables": {**self._tables, **written}, "marks": {**self.marks, **(marks or {})}}
+        return self._commit({**self._tables, **self._write_version(tables, writer)}, marks or {})
+
+    def publish_in_place(self, tables: Mapping[str, DataFrame]) -> "Store":
+        """Publish tables at ``<folder>/<table>.parquet``, where any Parquet reader finds exactly their rows.
+
+        They are written aside first, so the earlier ones stay whole until the brief switch, which moves those to
+        ``_superseded``. The folder has no ``_SUCCESS`` file from the start of the switch to its end, and a rerun
+        completes an interrupted one. An entry that this store did not put there is refused and left alone.
+        """
+        own = self.marks.get("in_place", [])
+        entries = [FINISHED, *(f"{name}.parquet" for name in tables)]
+        present = [entry for entry in entries if files.exists(self.spark, f"{self.folder}/{entry}")]
+        if foreign := [entry for entry in present if entry not in own]:
+            raise FileExistsError(f"{self.folder} already holds {', '.join(foreign)}, which no export wrote")
+        written, archive = self._write_version(tables, write_parquet), f"_superseded/{self.new_version_name()}"
+
+        others = {name: table for name, table in self._tables.items() if name not in tables}
+        self._commit(others, {"in_place": sorted({*own, *entries}), "is_switching": True})
+        for entry in present:
+            files.move(self.spark, f"{self.folder}/{entry}", f"{self.folder}/{archive}/{entry}")
+        for name, table in written.items():
+            [part] = table["parts"]
+            files.move(self.spark, f"{self.folder}/{part['path']}", table_path(self.folder, name))
+            part["path"] = f"{name}.parquet"
+        files.create_text(self.spark, f"{self.folder}/{FINISHED}", "")
+        return self._commit({**others, **written}, {"is_switching": False})
+
+    @property
+    def is_interrupted(self) -> bool:
+        """Whether ``publish_in_place`` has begun its switch and not ended it."""
+        return self.marks.get("is_switching", False)
+
+    def _commit(self, tables: dict[str, dict], marks: Mapping) -> "Store":
+        commit = {"tables": tables, "marks": {**self.marks, **marks}}
         files.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(commit))
         self.version, self._tables, self.marks = self.version + 1, commit["tables"], commit["marks"]
         return self
 
+    def _write_version(self, tables: Mapping[str, Write], writer: Writer) -> dict[str, dict]:
+        subfolder = self.new_version_name()
+        return for_each(
+            self.spark, tables, lambda name: self._write(name, tables[name], table_path(subfolder, name), writer)
+        )
+
     def _write(self, name: str, change: Write, path: str, writer: Writer) -> dict:
         replaces = isinstance(change, DataFrame)
         rows = change if replaces else change.rows
@@ -116,6 +154,9 @@ class Store(Mapping[str, DataFrame]):
             parts, folded = parts[: MAX_PARTS // 2], parts[MAX_PARTS // 2 :]
             rows = rows.unionByName(self._read(name, folded))
             rows = _newest_rows(rows, key) if key else rows
+        if order := key or ([] if replaces or not change.lookup_by else [change.lookup_by]):
+            # The hash of the row lets a hot key span files.
+            rows = materialize(rows).repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
         part = {"path": path, "rows": writer(rows, f"{self.folder}/{path}")}
         return {"schema": rows.schema.jsonValue(), "key": key, "parts": [*parts, part]}
 

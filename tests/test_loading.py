@@ -159,3 +159,15 @@ def test_bad_registration_values_are_kept_as_received(spark, made, tmp_path):
     run_conform_participants(spark, made(participant=[row, row]).folder, str(tmp_path))
     expected = [{"id": 1, "column_name": name, "value": row[name]} for name in ("skills", "country", "registered_at")]
     assert_same_rows(Store(spark, str(tmp_path))["bad_value"], expected)
+
+
+def test_a_folder_of_crlf_and_lf_files_loads_every_row(spark, tmp_path):
+    folder = Path(hand_written(tmp_path / "csv")) / SPECS["judge"].csv_name
+    folder.unlink()
+    folder.mkdir()
+    for end, ids in (("\r\n", range(100)), ("\n", range(100, 150))):
+        lines = ["id,full_name,email,expertise", *(f"{id},Judge,{id}@example.org," for id in ids), ""]
+        (folder / f"{ids.start}.csv").write_bytes(end.join(lines).encode())
+    report = bulk_load_dataset(spark, str(folder.parent), str(tmp_path / "out")).report
+    assert report.where("table_name = 'judge'").first() == ("judge", 150, 0, True, 150, 150)
+    assert Store(spark, str(tmp_path / "out")).marks["next_id"]["judge"] == 150

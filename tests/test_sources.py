@@ -16,16 +16,20 @@ from stageflow import Store, open_tables
 from stageflow.functions.text import decode_list, encode_list
 from stageflow.schema import HISTORY, SPECS
 from stageflow.session import ROWS_PER_TASK
+from stageflow.sources import parquet as parquet_module
+from stageflow.sources import records as records_module
 from stageflow.sources import store as store_module
-from stageflow.sources.csv import WHOLE_FILE_BYTES, read_csv, text_schema, write_csv
+from stageflow.sources.csv import MALFORMED, read_csv, text_schema, write_csv
 from stageflow.sources.inference import with_inferred_types
 from stageflow.sources.jdbc import Database, read_table
 from stageflow.sources.layout import LAYOUTS, find_rows, write_clustered_tables
-from stageflow.sources.scratch import materialize, scratch_scope
+from stageflow.sources.records import UnreadableCsv
+from stageflow.sources.scratch import materialize, materialize_measured, scratch_scope
 from stageflow.sources.store import Append, Upsert
 from tests.support.compare import assert_same_rows, records
 from tests.support.dirty_data import AWKWARD_TEXTS
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 TEXT_PAIRS = [{"a": a, "b": b} for a, b in product([None, "long " * 8_000, *AWKWARD_TEXTS], repeat=2)]
 
 
@@ -46,14 +50,12 @@ def test_csv_round_trip_loses_nothing(spark, configure, tmp_path, split_files):
     write_csv(rows.coalesce(2), path)
     (tmp_path / "out" / "part-small.csv").write_bytes(b"a,b\r\nfrom,a small file\r\n")
     if split_files:
-        configure(WHOLE_FILE_BYTES, 100)
-        configure("spark.sql.files.maxPartitionBytes", 50_001)
-        configure(ROWS_PER_TASK, 50)
+        configure(SPLIT_BYTES, 50_001)
     assert_same_rows(read_csv(spark, path, rows.schema), [*TEXT_PAIRS, {"a": "from", "b": "a small file"}])
 
 
-def test_random_text_survives_every_buffer_boundary(spark, configure, tmp_path):
-    configure("spark.sql.csv.parser.inputBufferSize", 7)
+def test_random_text_survives_every_split_boundary(spark, configure, tmp_path):
+    configure(SPLIT_BYTES, 1_501)
     dice = random.Random(1)
     pieces = ['"', ",", "\r", "\n", "\r\n", " ", "\t", "\\", "\0", "#", "a", "🚀"]
     texts = [{name: "".join(dice.choices(pieces, k=dice.randrange(6))) for name in "ab"} for _ in range(5_000)]
@@ -62,15 +64,53 @@ def test_random_text_survives_every_buffer_boundary(spark, configure, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), rows.schema), texts)
 
 
-@pytest.mark.parametrize("record", ["1", "1,2,3"])
-@pytest.mark.parametrize("whole_file_bytes", [1, 1_000])
-def test_a_record_with_the_wrong_number_of_fields_fails(spark, configure, tmp_path, record, whole_file_bytes):
-    configure(WHOLE_FILE_BYTES, whole_file_bytes)
-    (tmp_path / "in.csv").write_bytes(f"a,b\r\n1,2\r\n{record}\r\n".encode())
-    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+@pytest.mark.parametrize("record", ["1", "1,2,3", '"1"2,3'])
+@pytest.mark.parametrize("split_bytes", [7, 1_000])
+def test_a_malformed_record_fails_with_its_file_and_line(spark, configure, tmp_path, record, split_bytes):
+    configure(SPLIT_BYTES, split_bytes)
+    (tmp_path / "in.csv").write_bytes(f'a,b\r\n1,"2\n2"\r\n{record}\r\n'.encode())
+    with pytest.raises(Exception, match="in.csv, line 4: not a record of 2 fields"):
         read_csv(spark, str(tmp_path / "in.csv"), text_schema(["a", "b"])).select("a").collect()
 
 
+@pytest.mark.parametrize("split_bytes", [9, 1_000])
+def test_mixed_record_ends_and_stray_quotes_read_alike_at_every_size(spark, configure, tmp_path, split_bytes):
+    configure(SPLIT_BYTES, split_bytes)
+    (tmp_path / "crlf.csv").write_bytes(b'\xef\xbb\xbfa,b\r\n1,a 5" screen\r\n2,"x\ny"\r\n\r\n')
+    (tmp_path / "lf.csv").write_bytes(b'a,b\n3,"x\r\n\n"",""\n"\n4,\n')
+    (tmp_path / "both.csv").write_bytes(b'"a",b\n5,""\r\n6\n7,last')
+    (tmp_path / "empty.csv").write_bytes(b"")
+    rows = read_csv(spark, str(tmp_path), text_schema(["a", "b", MALFORMED]))
+    values = ['a 5" screen', "x\ny", 'x\r\n\n","\n', None, "", None, "last"]
+    assert sorted(rows.collect()) == [(str(n), b, "6" if n == 6 else None) for n, b in enumerate(values, start=1)]
+
+
+# The broken files are made up for the test.
+@pytest.mark.parametrize(
+    ("content", "problem"),
+    [
+        (b'a,b\n1,"x\n"\n2,"open\n3,x\n4,""\n', "line 4: a quoted value is never closed"),
+        (b'a,b\n1,"' + b"too long\n" * 12 + b'"\n', "line 2: a record is longer than 50 bytes"),
+        (b"b,a\n1,2\n", "line 1: the header differs"),
+        (b"1,2\n3,4\n", "line 1: the header is missing"),
+        (b"a,b\r1,2\r", "line 1: records must end in LF or CRLF"),
+    ],
+)
+@pytest.mark.parametrize("split_bytes", [12, 1_000])
+def test_an_unreadable_file_is_named(spark, configure, monkeypatch, tmp_path, content, problem, split_bytes):
+    configure(SPLIT_BYTES, split_bytes)
+    monkeypatch.setattr(records_module, "MAX_RECORD_BYTES", 50)
+    (tmp_path / "a sound.csv").write_bytes(b"a,b\n1,2\n")
+    (tmp_path / "broken.csv").write_bytes(content)
+    with pytest.raises(Exception if "longer" in problem else UnreadableCsv, match=f"broken.csv, {problem}"):
+        read_csv(spark, str(tmp_path), text_schema(["a", "b", MALFORMED])).collect()
+
+
+def test_figures_come_from_the_written_rows_if_their_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(parquet_module, "OBSERVATION_SECONDS", 0)
+    assert materialize_measured(spark.range(5), top=F.max("id"))[1] == {"count": 5, "top": 4}
+
+
 def test_very_long_list_text_is_decoded_whole(spark):
     items = [None, 'a"\\' * 20_000, *map(str, range(20_000))]
     rows = spark.createDataFrame([(items,)], "items array<string>")
@@ -118,11 +158,11 @@ def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, configure, t
     assert store.row_counts() == {"rows": 1_000}
     assert_same_rows(store["rows"], expected)
     assert write_csv(rows, str(tmp_path / "csv")) == 1_000
-    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), rows.schema), expected)
     tracker = spark.sparkContext.statusTracker()
     latest_jobs = sorted(tracker.getJobIdsForGroup())[-4:]
     stages = [tracker.getStageInfo(stage) for job in latest_jobs for stage in tracker.getJobInfo(job).stageIds]
     assert any(stage.numFailedTasks for stage in stages)
+    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), rows.schema), expected)
 
 
 def test_the_second_of_two_concurrent_publications_is_refused(spark, tmp_path):
