@@ -25,11 +25,11 @@ from stageflow.sources.scratch import materialize, materialize_measured
 from stageflow.sources.store import Store
 from stageflow.views import keyed, link_counts, project_scores
 
-# Head counts are capped so that a few overfull teams cannot tilt the fit.
+# Head counts enter as logarithms, relative to a typical team, so that a few overfull teams cannot tilt the fit.
 _FEATURES = {
     "track": "track_name",
-    "crew": "least(members, 7) - 3",
-    "coaches": "least(mentors, 3) - 1",
+    "crew": "log1p(members) - log1p(3)",
+    "coaches": "log1p(mentors) - log1p(1)",
     "no_members": "int(members = 0)",
     "no_mentors": "int(mentors = 0)",
 }

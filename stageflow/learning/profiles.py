@@ -1,7 +1,7 @@
 """Sorting participants into skill profiles by k-means, to help form balanced teams."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,32 +12,29 @@ from stageflow.sources.scratch import materialize, materialize_counted, scratch_
 from stageflow.sources.store import Store
 from stageflow.views import skill_sets
 
-_SKILL_BUCKETS = 2**12
-_STARTS = 3
+_ALL_SKILLS = 2**31 - 1
+_STARTS = 4
 
 
 def cluster_participants_by_skill(tables: Tables, profiles: int = 6, seed: int = 42) -> DataFrame:
     """Every participant who has ``skills``, with a ``profile_no`` from 1. Equal skill sets share a profile.
 
     Each distinct skill set is one point, weighted by its holders. K-means can end in a poor local
-    optimum, so it runs from a few starts and the tightest result is kept.
+    optimum, so it runs from a few random starts and the tightest result is kept.
     """
     skilled = materialize(skill_sets(tables, "participant")).where("size(skills) > 0")
-    encoder = HashingTF(inputCol="skills", outputCol="features", numFeatures=_SKILL_BUCKETS, binary=True)
-    vectors = encoder.transform(skilled)
-    points, distinct = materialize_counted(vectors.groupBy("features").agg(F.expr("count(*) AS holders")))
+    sets, distinct = materialize_counted(skilled.groupBy("skills").agg(F.expr("count(*) AS holders")))
     if min(distinct, profiles) <= 1:
         return skilled.withColumn("profile_no", F.lit(1))
-    # Among a handful of points, k-means|| may pick fewer than k centres, which Spark's solver cannot handle.
-    seeding = "k-means||" if distinct > 20 * profiles else "random"
+    encoder = CountVectorizer(inputCol="skills", outputCol="features", vocabSize=_ALL_SKILLS, binary=True).fit(sets)
 
     def fit(start: int) -> KMeansModel:
-        means = KMeans(k=min(distinct, profiles), initMode=seeding, seed=start, weightCol="holders", tol=0.01)
-        return means.fit(points)
+        means = KMeans(k=min(distinct, profiles), initMode="random", seed=start, weightCol="holders", tol=0.01)
+        return means.fit(encoder.transform(sets))
 
-    fits = for_each(points.sparkSession, range(seed, seed + _STARTS), fit)
+    fits = for_each(sets.sparkSession, range(seed, seed + _STARTS), fit)
     tightest = min(fits.values(), key=lambda model: model.summary.trainingCost)
-    return tightest.transform(vectors).selectExpr(*skilled.columns, "prediction + 1 AS profile_no")
+    return tightest.transform(encoder.transform(skilled)).selectExpr(*skilled.columns, "prediction + 1 AS profile_no")
 
 
 def describe_profiles(members: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
-"""Suggesting a track from the words of a project's whole title and description, by naive Bayes."""
+"""Suggesting a track from the words of a project's whole title and description, by naive Bayes.
+
+The model is two tables, ``track_prior`` and ``track_word``, and projects are scored by joining their words to
+them. Every track name and every word takes part, however many there are.
+"""
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.learning.models import DEFAULT_HOLDOUT_START, adding, publish_model, split_teams
+from stageflow.learning.models import DEFAULT_HOLDOUT_START, split_teams
 from stageflow.operators.joins import lookup
 from stageflow.schema import Tables
 from stageflow.sources.dataset import open_tables
@@ -16,34 +17,47 @@ from stageflow.sources.scratch import materialize
 from stageflow.sources.store import Store
 from stageflow.views import keyed
 
-# The model suggests one of the commonest names, and has one weight per such name and word bucket.
-MAX_SUGGESTED_NAMES = 32
-_WORD_BUCKETS = 2**14
+_SMOOTHING = 0.5
 
 
-def _with_words(projects: DataFrame) -> DataFrame:
+def _word_counts(projects: DataFrame, per: str) -> DataFrame:
     text = F.expr("lower(upper(concat_ws(' ', title, description)))")
-    return projects.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    word = F.explode(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return projects.select(per, word.alias("word")).groupBy(per, "word").count()
+
+
+def fit_track_model(training: DataFrame) -> Tables:
+    """Learn ``track_name`` from ``title`` and ``description``.
 
+    A name scores its ``prior``, its ``baseline`` for each known word, and a ``gain`` for each word seen with it.
+    """
+    counts = materialize(_word_counts(training, "track_name"))
+    vocabulary = max(1, counts.select("word").distinct().count())
+    totals = counts.groupBy("track_name").agg(F.expr("sum(count) AS words"))
+    names = training.groupBy("track_name").count().join(totals, "track_name", "left")
+    baseline = f"-ln(nvl(words, 0) / {_SMOOTHING}D + {vocabulary}) AS baseline"
+    return {
+        "track_prior": names.selectExpr("track_name", "ln(count) AS prior", baseline),
+        "track_word": counts.selectExpr("word", "track_name", f"log1p(count / {_SMOOTHING}D) AS gain"),
+    }
 
-def fit_track_model(training: DataFrame, max_names: int = MAX_SUGGESTED_NAMES) -> PipelineModel:
-    """Learn ``track_name`` from ``title`` and ``description``; without rows, a model that suggests null."""
-    commonest = training.groupBy("track_name").count().orderBy(F.desc("count"), "track_name").limit(max_names)
-    names = [row.track_name for row in commonest.collect()]
-    if not names:
-        return PipelineModel([adding("string(NULL) AS suggested_track")])
-    label = (F.array_position(F.lit(names), F.col("track_name")) - 1).cast("double")
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS),
-        NaiveBayes(smoothing=0.5, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="suggested_track", labels=names),
-    ]
-    return Pipeline(stages=stages).fit(_with_words(training).withColumn("label", label).where("label >= 0"))
 
+def with_suggested_track(projects: DataFrame, model: Tables) -> DataFrame:
+    """Add the ``suggested_track`` to rows with a unique ``project_id``, a ``title`` and a ``description``.
 
-def with_suggested_track(projects: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``suggested_track`` to rows that have a ``title`` and a ``description``."""
-    return model.transform(_with_words(projects)).select(*projects.columns, "suggested_track")
+    It is the likeliest name that shares a word with the project, else the commonest, and null for an empty model.
+    """
+    priors, gains = model["track_prior"], model["track_word"]
+    words = materialize(lookup(_word_counts(projects, "project_id"), gains.select("word").distinct(), "word", "semi"))
+    lengths = words.groupBy("project_id").agg(F.expr("sum(count) AS words"))
+    evidence = words.join(gains, "word").groupBy("project_id", "track_name").agg(F.expr("sum(count * gain) AS gain"))
+    # Rounding keeps the order of summation from deciding between names that tie.
+    cost = "round(-(prior + words * baseline + gain), 6)"
+    scored = lookup(lookup(evidence, priors, "track_name"), lengths, "project_id").groupBy("project_id")
+    best = scored.agg(F.expr(f"min(struct({cost}, track_name)).track_name AS suggested_track"))
+    commonest = priors.selectExpr("min(struct(-prior, track_name)).track_name").first()[0]
+    suggested = lookup(projects, best, "project_id")
+    return suggested.withColumn("suggested_track", F.coalesce("suggested_track", F.lit(commonest)))
 
 
 def suggest_project_track(tables: Tables, store: Store, holdout_start: date = DEFAULT_HOLDOUT_START) -> DataFrame:
@@ -51,8 +65,7 @@ def suggest_project_track(tables: Tables, store: Store, holdout_start: date = DE
     projects = keyed(tables, "project", "team_id", "title", "description").where("description != ''")
     teams = split_teams(tables, holdout_start).where("track_name IS NOT NULL")
     examples = materialize(lookup(projects, teams, "team_id", "inner"))
-    model = fit_track_model(examples.where("NOT held_out"))
-    publish_model(store, model)
+    model = store.publish(fit_track_model(examples.where("NOT held_out")))
     return with_suggested_track(examples, model).select("project_id", "held_out", "track_name", "suggested_track")
 
 

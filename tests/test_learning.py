@@ -60,10 +60,32 @@ def test_saved_track_model_beats_the_commonest_name_in_any_letter_case(spark, sa
 
     projects = open_tables(spark, sample.folder)["project"]
     shouted = projects.selectExpr("id AS project_id", "upper(title) AS title", "upper(description) AS description")
-    again = records(tracks.with_suggested_track(shouted, load_model(spark, str(tmp_path))))
+    again = records(tracks.with_suggested_track(shouted, Store(spark, str(tmp_path))))
     assert by_project(rows, "suggested_track").items() <= by_project(again, "suggested_track").items()
 
 
+def test_held_out_scores_never_affect_the_score_model(spark, sample, made):
+    rows = records(outcomes.run_predict_project_score(spark, sample.folder))
+    held_out = {row["project_id"] for row in rows if row["held_out"]}
+    scores = sample.rows["evaluation"]
+    scores = [{**row, "score": Decimal(1)} if row["project_id"] in held_out else row for row in scores]
+    again = records(outcomes.run_predict_project_score(spark, made(**{**sample.rows, "evaluation": scores}).folder))
+    assert by_project(again, "predicted_score") == pytest.approx(by_project(rows, "predicted_score"))
+
+
+def test_the_rarest_of_a_hundred_tracks_is_suggested_and_held_out_names_never_are(spark, made):
+    examples = [(1, f"Track {n}", f"an app about topic{n} topic{n}") for n in range(100) for _ in range(2 - n // 99)]
+    examples += [(2, "Held Out", "an app about TOPIC99 TOPIC99")] * 5
+    data = made(
+        hackathon=[{"id": 1, "start_date": date(2023, 1, 1)}, {"id": 2, "start_date": date(2024, 1, 1)}],
+        track=[{"id": id, "name": name} for id, (_, name, _) in enumerate(examples)],
+        team=[{"id": id, "hackathon_id": event, "track_id": id} for id, (event, _, _) in enumerate(examples)],
+        project=[{"id": id, "team_id": id, "description": text} for id, (*_, text) in enumerate(examples)],
+    )
+    rows = records(tracks.run_suggest_project_track(spark, data.folder))
+    assert all(row["suggested_track"] == ("Track 99" if row["held_out"] else row["track_name"]) for row in rows)
+
+
 @pytest.mark.parametrize(
     ("job", "truth", "eligible"),
     [
