@@ -6,7 +6,7 @@ run within slices. The few keys that straddle a cut get one summary row per slic
 over those summaries tells each slice what the others hold. The data is shuffled once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from stageflow.functions.times import EXACT_JSON_TIMES
 from stageflow.session import rows_per_task
-from stageflow.sources.scratch import materialize_counted
+from stageflow.sources.scratch import materialize, materialize_counted
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 32_768
@@ -99,6 +99,19 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str
     return counted.withColumn(name, F.expr(f"{name} + {after}L + 1"))
 
 
+def with_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``block``, from 0, which cuts each group's rows in order into portions that fit one task."""
+    turns = numbered(rows, by, order, "block", after=-1)
+    return turns.withColumn("block", F.expr(f"block DIV {rows_per_task(rows.sparkSession)}"))
+
+
+def each_block(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows of each ``block`` in turn. They are written once, and a block reads only its own."""
+    rows = materialize(rows, partition_by="block")
+    for number in range(rows.selectExpr("nvl(max(block) + 1, 0)").first()[0]):
+        yield rows.where(F.col("block") == number)
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """The sorted ``positions`` at which slices begin, as an array literal, and a hash of the key at each."""

@@ -1,24 +1,26 @@
 """Exact best matches by set overlap, without comparing every seeker with every offer of its scope.
 
-If an offer is among a seeker's k best and they share the set S, it is one of the k lowest offers that
-contain S: any lower offer containing S shares at least as much and wins the tie. So the k lowest offers
-are stored for every subset of an offer's items, and each seeker grows subsets of its own items for as
-long as the index knows them. The work per seeker depends on its own items, not on the number of offers.
+Distinct item sets of both sides descend a tree of item subsets together, one level per pass, and only into
+subsets that a seeker and an offer both hold. At each subset the seekers meet its few lowest offers, its
+leaders. An offer that shares exactly the set S with a seeker is among the seeker's best only if it leads S or a
+subset on the way there, since any lower offer that holds S shares as much and wins the tie.
 
-Sets too large to enumerate, and scopes with few offers, are matched exactly by counting shared items instead.
+A seeker stops descending where the items left could not beat what it has met, and rare items come first,
+which makes that happen early. The rows per set grow slowly with the other side, up to a bound set by its own items.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageflow.operators.joins import lookup, stack
 from stageflow.operators.ranking import first_rows
 from stageflow.session import together
-from stageflow.sources.scratch import materialize, materialize_measured
+from stageflow.sources.scratch import materialize, materialize_counted
 
-MAX_OFFER_ITEMS = 6
-MAX_SEEKER_ITEMS = 40
-FEW_OFFERS = 128
+LEADERS = 16
+_NODE = ["scope", "subset"]
 
 
 def best_overlaps(wants: DataFrame, offers: DataFrame, choices: int) -> DataFrame:
@@ -28,58 +30,62 @@ def best_overlaps(wants: DataFrame, offers: DataFrame, choices: int) -> DataFram
     has one row per ``scope`` and ``offer`` with its sorted, distinct ``items``. The result has
     ``seeker``, ``choice_no``, ``offer`` and ``shared``.
     """
-    wants, contenders = together(
-        wants.sparkSession,
-        lambda: materialize(wants.distinct()),
-        lambda: materialize(first_rows(offers.where("size(items) > 0"), ["scope", "items"], ["offer"], choices)),
-    )
-    crowds = contenders.groupBy("scope").agg(F.expr(f"count(*) > {FEW_OFFERS} AS is_crowded"))
-    is_indexed = F.expr(f"is_crowded AND size(items) <= {MAX_OFFER_ITEMS}")
-    offers, measures = materialize_measured(
-        lookup(contenders, crowds, "scope"), depth=F.max(F.when(is_indexed, F.size("items")))
-    )
+    offers = first_rows(offers, ["scope", "items"], ["offer"], choices)
+    offered = materialize(offers.selectExpr("scope", "offer", "explode(items) AS item"))
+    holders = offered.groupBy("scope", "item").count()
 
-    found = [_by_counting(wants, offers.where(~is_indexed))]
-    if measures["depth"]:
-        indexed = offers.where(is_indexed)
-        wants = lookup(wants, indexed.select("scope").distinct(), "scope", "semi")
-        broad = wants.groupBy("seeker").count().where(F.col("count") > MAX_SEEKER_ITEMS).select("seeker")
-        found.append(_by_subsets(lookup(wants, broad, "seeker", "anti"), indexed, measures["depth"], choices))
-        found.append(_by_counting(lookup(wants, broad, "seeker", "semi"), indexed))
-
-    best_first = Window.partitionBy("seeker").orderBy(F.desc("shared"), "offer")
-    return (
-        stack(found)
-        .groupBy("seeker", "offer")
-        .agg(F.expr("int(max(shared)) AS shared"))
-        .withColumn("choice_no", F.row_number().over(best_first))
-        .where(F.col("choice_no") <= choices)
+    def rare_first(rows: DataFrame, owner: str) -> DataFrame:
+        known = lookup(rows, holders, ["scope", "item"], "inner").groupBy("scope", owner)
+        return materialize(known.agg(F.expr("sort_array(collect_set(struct(count, item))).item AS untried")))
+
+    seekers, rivals = together(
+        wants.sparkSession, lambda: rare_first(wants, "seeker"), lambda: rare_first(offered, "offer")
     )
+    profiles = seekers.groupBy("scope", "untried").agg(F.expr("min(seeker) AS profile"))
+    best = _descend(profiles, rivals, choices)
+    return lookup(seekers, profiles, ["scope", "untried"]).join(best, "profile").drop("profile", "scope", "untried")
+
 
+def _descend(askers: DataFrame, rivals: DataFrame, choices: int) -> DataFrame:
+    """The best offers per ``profile``. A meeting gives a lower bound on ``shared``, which is tight at least once."""
+    root, leaders, standing = "slice(untried, 1, 0) AS subset", max(LEADERS, choices), []
+    askers, rivals = askers.selectExpr("*", root), rivals.selectExpr("*", root)
+    for size in count():
+        crowds = rivals.groupBy(*_NODE).agg(F.expr("count(*) AS crowd"), F.expr("max(size(untried)) AS reach"))
+        nodes = first_rows(rivals, _NODE, ["offer"], leaders).groupBy(*_NODE)
+        nodes = nodes.agg(F.expr("collect_list(struct(offer, untried)) AS leaders"), F.expr("max(offer) AS last"))
+        meeting = f"it -> struct(-{size} - size(array_intersect(untried, it.untried)) AS lack, it.offer)"
+        best = F.expr(f"slice(sort_array(transform(leaders, {meeting})), 1, {choices})")
+        askers = lookup(askers.drop("floor"), nodes.join(crowds, _NODE), _NODE, "inner")
+        askers = materialize(askers.withColumn("best", best).drop("leaders"))
+        met = askers.selectExpr("profile", "inline(best)").where("lack < 0").withColumn("shared", -F.col("lack"))
+        standing = [materialize(_best_of(stack([*standing, met]), choices))]
 
-def _by_subsets(wants: DataFrame, offers: DataFrame, depth: int, choices: int) -> DataFrame:
-    """Offers with a lower bound on ``shared``, which is tight at least once for a seeker's best offers."""
-    masks = offers.selectExpr("*", "explode(sequence(1, shiftleft(1, size(items)) - 1)) AS mask")
-    subsets = masks.selectExpr("scope", "offer", "filter(items, (item, place) -> getbit(mask, place) = 1) AS subset")
-    leaders = first_rows(subsets, ["scope", "subset"], ["offer"], choices).groupBy("scope", "subset")
-    index = materialize(leaders.agg(F.expr("collect_list(offer) AS leaders")))
-
-    frontier = wants.groupBy("scope", "seeker").agg(F.expr("sort_array(collect_list(item)) AS untried"))
-    frontier = frontier.withColumn("subset", F.expr("slice(untried, 1, 0)"))
-    levels = []
-    for size in range(1, depth + 1):
-        grown = frontier.selectExpr("*", "posexplode(untried) AS (place, item)").selectExpr(
-            "scope",
-            "seeker",
-            "concat(subset, array(item)) AS subset",
-            "slice(untried, place + 2, size(untried)) AS untried",
-        )
-        frontier = lookup(grown, index, ["scope", "subset"], "inner")
-        frontier = materialize(frontier) if size < depth else frontier
-        levels.append(frontier.selectExpr("seeker", "explode(leaders) AS offer", f"{size}L AS shared"))
-    return stack(levels)
-
-
-def _by_counting(wants: DataFrame, offers: DataFrame) -> DataFrame:
-    offered = offers.selectExpr("scope", "offer", "explode(items) AS item")
-    return wants.join(offered, ["scope", "item"]).groupBy("seeker", "offer").agg(F.expr("count(*) AS shared"))
+        # An offer still to come here must share more than the floor to displace the asker's last choice.
+        askers = lookup(askers.where(f"crowd > {leaders}"), standing[0].where(f"choice_no = {choices}"), "profile")
+        askers = askers.withColumn("floor", F.expr("nvl(shared - int(offer > last), 0)"))
+        askers, going_on = materialize_counted(askers.where(f"{size} + least(size(untried), reach) > floor"))
+        if not going_on:
+            return standing[0]
+        floors = askers.groupBy(*_NODE, "last").agg(F.expr("min(floor) AS floor"))
+        rivals = _grown(lookup(rivals, floors, _NODE, "inner").where("offer > last"), "offer")
+        askers = _grown(askers, "profile")
+        rivals = materialize(lookup(rivals, askers.select(*_NODE).distinct(), _NODE, "semi").drop("floor"))
+
+
+def _best_of(met: DataFrame, choices: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("profile").orderBy(F.desc("shared"), "offer"))
+    offers = met.groupBy("profile", "offer").agg(F.expr("max(shared) AS shared"))
+    return offers.withColumn("choice_no", place).where(F.col("choice_no") <= choices)
+
+
+def _grown(rows: DataFrame, owner: str) -> DataFrame:
+    """Each row once per untried item, which joins its subset, where the items left could still beat the floor."""
+    grown = rows.selectExpr("*", "posexplode(untried) AS (place, item)").selectExpr(
+        "scope",
+        owner,
+        "floor",
+        "concat(subset, array(item)) AS subset",
+        "slice(untried, place + 2, size(untried)) AS untried",
+    )
+    return grown.where("size(subset) + size(untried) > floor")
