@@ -4,20 +4,25 @@ Requests are rows of ``write_request``; their unique ``seq`` is the arrival orde
 changes nothing, and its outcome is the standard SQL name of the condition that refused it.
 """
 
+import logging
 from collections import ChainMap
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import wraps
+from inspect import signature
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions.times import moment
+from stageflow.operators.joins import stack
 from stageflow.schema import REQUEST_KINDS, REQUESTS, SPECS, Tables
 from stageflow.sources.dataset import open_tables
-from stageflow.sources.scratch import scratch_scope
-from stageflow.sources.store import Append, Store
+from stageflow.sources.scratch import materialize_counted, scratch_scope
+from stageflow.sources.store import Append, Store, Write
+
+log = logging.getLogger(__name__)
 
 # The time given to requests that carry none, unless the caller names another. A fixed value and not the
 # clock, so that a rerun writes the same rows.
@@ -25,6 +30,9 @@ DEFAULT_WRITE_TIME = datetime(2025, 4, 1)
 
 ACCEPTED = "outcome = 'accepted'"
 
+# A folder's record of requests: those decided, those refused for coming late, and updates logged but not applied.
+DECIDED, LATE, LOGGED_ONLY = "decided_request", "late_request", "logged_update"
+
 
 class BatchRefused(ValueError):
     """A request of an all-or-nothing batch was refused."""
@@ -32,26 +40,30 @@ class BatchRefused(ValueError):
 
 @dataclass(frozen=True)
 class Changes:
-    """A job's ``report``, the tables that it ``replaced``, the rows that it ``added`` and what it ``refused``."""
+    """A job's ``report``, the tables that it ``replaced``, the rows that it ``added`` and what it ``refused``.
+
+    A job that takes ``next_ids``, the folder's id counters, returns them advanced.
+    """
 
     report: DataFrame
     replaced: dict[str, DataFrame] = field(default_factory=dict)
     added: dict[str, DataFrame] = field(default_factory=dict)
     refused: DataFrame | None = None
+    next_ids: dict[str, int] = field(default_factory=dict)
 
 
 Job = Callable[[Tables, DataFrame, datetime], Changes]
 
 
-def handles(*kinds: str) -> Callable[[Job], Job]:
-    """Declare the kinds of request that a job applies. It is handed no others."""
+def handles(*kinds: str, only_logs: bool = False) -> Callable[[Job], Job]:
+    """Declare the kinds of request that a job applies, or ``only_logs``. It is handed no others."""
 
     def declare(job: Job) -> Job:
         @wraps(job)
         def on_own_requests(tables: Tables, requests: DataFrame, *arguments, **options) -> Changes:
             return job(tables, requests.where(F.col("kind").isin(*kinds)), *arguments, **options)
 
-        on_own_requests.kinds = kinds
+        on_own_requests.kinds, on_own_requests.only_logs = kinds, only_logs
         return on_own_requests
 
     return declare
@@ -98,8 +110,8 @@ def current_tables(store: Store, data_dir: str) -> Tables:
     return ChainMap(store, open_tables(store.spark, data_dir))
 
 
-def publish_changes(store: Store, tables: Tables, job: str, changes: Changes, marks: dict | None = None) -> None:
-    """Publish all changed tables, ``<job>_report`` and ``<job>_refused`` together or not at all.
+def writes_of(store: Store, tables: Tables, job: str, changes: Changes) -> dict[str, Write]:
+    """All changed tables, ``<job>_report`` and ``<job>_refused``, to be published together or not at all.
 
     A table that the store already holds is appended to without being rewritten.
     """
@@ -108,7 +120,7 @@ def publish_changes(store: Store, tables: Tables, job: str, changes: Changes, ma
         writes[name] = Append(shaped_like(tables[name], rows)) if name in store else with_rows(tables[name], rows)
     if changes.refused is not None:
         writes[f"{job}_refused"] = Append(changes.refused)
-    store.publish(writes, marks)
+    return writes
 
 
 def apply_requests(
@@ -122,24 +134,57 @@ def apply_requests(
 ) -> DataFrame:
     """Apply a job's new requests, by default the folder's ``write_request``, and return its report.
 
-    The changes are published in ``out_dir``, which may be ``data_dir`` itself. The last ``seq`` of each
-    kind is committed with them, so no job applies a request to that folder a second time. A rerun without
-    new requests returns the last report. With ``strict``, one refusal fails the whole batch and nothing
-    is published.
+    The changes are published in ``out_dir``, which may be ``data_dir`` itself, together with the ``seq`` of every
+    request decided, so no job applies a request to that folder a second time. A rerun without new requests
+    returns the last report. Updates that were only logged stay pending for the next job that applies them.
+
+    An unseen request that comes after a higher ``seq`` of its kind is refused as ``out_of_order``: it is kept in
+    ``late_request`` and listed in a report of outcomes. With ``strict``, one refusal fails the whole batch and
+    nothing is published.
     """
     store, report = Store(spark, out_dir), f"{job.__name__}_report"
-    tables = current_tables(store, data_dir)
+    tables, kinds = current_tables(store, data_dir), getattr(job, "kinds", None)
     requests = tables[REQUESTS] if requests is None else requests
-    kind = F.when(F.col("kind").isin(*REQUEST_KINDS), F.col("kind")).otherwise("unknown")
-    applied = store.marks.get("last_seq", {})
-    for name, last_seq in applied.items():
-        requests = requests.where((kind != name) | (F.col("seq") > last_seq))
-    own = requests.where(F.col("kind").isin(*job.kinds)) if hasattr(job, "kinds") else requests
-    arrived = dict(own.groupBy(kind).agg(F.max("seq")).collect())
-    if arrived or report not in store:
-        with scratch_scope(spark):
-            changes = job(tables, requests, now)
-            if strict and changes.refused is not None and (refusal := changes.refused.first()):
+    with scratch_scope(spark):
+        new, late, last_seq = _arrivals(store, requests.where(F.col("kind").isin(*kinds)) if kinds else requests)
+        is_new = late is not None or last_seq != store.marks.get("last_seq", {})
+        only_logs = getattr(job, "only_logs", False)
+        takes_logged = "update_project" in (kinds or REQUEST_KINDS) and store.row_counts().get(LOGGED_ONLY, 0) > 0
+        if report in store and not is_new and (only_logs or not takes_logged):
+            return store[report]
+
+        next_ids = store.marks.get("next_id") or Store(spark, data_dir).marks.get("next_id", {})
+        counters = {"next_ids": next_ids} if "next_ids" in signature(job).parameters else {}
+        changes = job(tables, stack([new, store[LOGGED_ONLY]]) if takes_logged else new, now, **counters)
+        for refused in (late, changes.refused) if strict else ():
+            if refused is not None and (refusal := refused.first()):
                 raise BatchRefused(f"nothing was applied because of a refusal: {refusal.asDict()}")
-            publish_changes(store, tables, job.__name__, changes, {"last_seq": applied | arrived})
-    return store[report]
+
+        records: dict[str, Write] = {DECIDED: Append(new.select("seq", _known_kind()))}
+        if takes_logged and not only_logs:
+            records[LOGGED_ONLY] = store[LOGGED_ONLY].limit(0)
+        if late is not None:
+            log.warning("requests that came out of order were refused; see the table %s in %s", LATE, store.folder)
+            records |= {DECIDED: Append(stack([new, late]).select("seq", _known_kind())), LATE: Append(late)}
+            if {"seq", "outcome"} <= set(changes.report.columns):
+                changes = replace(changes, report=with_rows(changes.report, late))
+        marks = {"last_seq": last_seq, "next_id": next_ids | changes.next_ids}
+        return store.publish(writes_of(store, tables, job.__name__, changes) | records, marks)[report]
+
+
+def _known_kind() -> Column:
+    return F.when(F.col("kind").isin(*REQUEST_KINDS), F.col("kind")).otherwise("unknown").alias("known_kind")
+
+
+def _arrivals(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame | None, dict[str, int]]:
+    """The requests beyond each kind's last ``seq``, any undecided ones before it, and the new last of each kind."""
+    decided, is_old = store.marks.get("last_seq", {}), F.lit(False)
+    for kind, last in decided.items():
+        is_old = is_old | ((_known_kind() == kind) & (F.col("seq") <= last))
+    spans = requests.groupBy(_known_kind()).agg(F.max("seq"), F.bool_or(is_old)).collect()
+    last_seq = decided | {kind: max(last, decided.get(kind, last)) for kind, last, _ in spans}
+    late, count = None, 0
+    if DECIDED in store and any(has_old for *_, has_old in spans):
+        unseen = requests.where(is_old).select("*", _known_kind()).join(store[DECIDED], ["seq", "known_kind"], "anti")
+        late, count = materialize_counted(unseen.selectExpr(*requests.columns, "'out_of_order' AS outcome"))
+    return requests.where(~is_old), late if count else None, last_seq

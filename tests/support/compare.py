@@ -10,6 +10,7 @@ import duckdb
 import pyarrow.parquet
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from stageflow.schema import REQUESTS, SPECS
 
@@ -54,6 +55,16 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
     assert len(actual) == len(expected)
 
 
+def assert_declared_shape(job: str, result: DataFrame) -> DataFrame:
+    """The result, computed once, if it has the job's column names and types and its key tells its rows apart."""
+    lines = Path(__file__).with_name("result_shapes.txt").read_text().splitlines()
+    _, key, columns = next(line.split(" | ") for line in lines if line.startswith(f"{job} | "))
+    assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    rows = result.toArrow()
+    assert len({tuple(row[name] for name in key.split(", ") if name) for row in rows.to_pylist()}) == len(rows)
+    return result.sparkSession.createDataFrame(rows, result.schema)
+
+
 def library_sql(package: str, name: str) -> str:
     return (files(f"stageflow.{package}") / "sql" / f"{name}.sql").read_text()
 

@@ -35,13 +35,16 @@ class Database:
             self.registered.setdefault((row["hackathon_id"], row["email"]), row["id"])
 
     def apply(self, *kinds: str) -> Iterator[dict]:
-        """Each request of the given kinds (all if none) with its ``outcome``, just after it was applied."""
+        """Each request of the given kinds (all if none) with its ``outcome`` and new ids, just after it is applied."""
         for request in self.requests:
             if not kinds or request["kind"] in kinds:
                 request = {**request, "at": request["requested_at"] or datetime(2025, 4, 1)}
                 is_known = request["kind"] in REQUEST_KINDS
+                before = dict(self.last_id)
                 outcome = getattr(self, request["kind"])(request) if is_known else "unknown_kind"
-                yield {**request, "outcome": outcome}
+                new = {name: id for name, id in self.last_id.items() if id != before[name]}
+                ids = {"history_id": new.pop(HISTORY, None), "new_id": next(iter(new.values()), None)}
+                yield {**request, "outcome": outcome, **ids}
 
     def table(self, name: str) -> list[dict]:
         gone = [("id", name), *((field.name, field.parent) for field in SPECS[name].foreign_keys if field.cascades)]
@@ -114,7 +117,7 @@ class Database:
             request["project_id"] = self._insert("project", team_id=team_id, title=title, current_status=None)
             self.projects[team_id].add(request["project_id"])
             self._set_status(request, request["status"] or "Idea")
-            request |= {"history_id": self.last_id[HISTORY], "current_status": request["status"] or "Idea"}
+            request["current_status"] = request["status"] or "Idea"
         return outcome
 
     def update_project(self, request: dict) -> str:

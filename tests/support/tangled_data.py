@@ -8,6 +8,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 from stageflow.schema import REQUESTS
+from tests.support.one_at_a_time import Database
 
 _KINDS = {
     "add_member": 4,
@@ -64,3 +65,21 @@ def tangled_rows(seed: int, worlds: int = 300) -> dict[str, list[dict]]:
     dice.shuffle(rows[REQUESTS])
     rows[REQUESTS] = [{"seq": seq, **request} for seq, request in enumerate(rows[REQUESTS], start=-100)]
     return rows
+
+
+def churning_rows(seed: int, requests: int = 4_000) -> dict[str, list[dict]]:
+    """Teams that keep creating, delivering and deleting projects, guessing at the ids that the log hands out."""
+    dice, teams = random.Random(seed), range(1, 60)
+    rows = defaultdict(list, team=[{"id": id} for id in teams], judge=[{"id": 1}])
+    rows["project"] = [{"id": id, "team_id": id, "current_status": "Idea"} for id in range(1, 6)]
+    rows["evaluation"] = [{"id": 1, "project_id": 9, "judge_id": 1}]
+    database = Database(rows)
+    weights = dict(create_project=30, delete_project=30, update_project=8, submit_evaluation=8, delete_team=1)
+    for seq, kind in enumerate(dice.choices(list(weights), list(weights.values()), k=requests)):
+        guesses = [*database.by_id["project"], database.last_id["project"] + 1, database.last_id["project"] - 9]
+        request = {"seq": seq, "kind": kind, "team_id": dice.choice([*teams, 99]), "project_id": dice.choice(guesses)}
+        request |= {"status": dice.choice(["Delivered", "Idea", "Idea", None, None, "bad"]), "title": "Title"}
+        request |= {"judge_id": dice.choice([1, 2]), "score": Decimal(50), "feedback": None, "actor": None}
+        getattr(database, kind)({**request, "at": None})
+        rows[REQUESTS].append(request)
+    return rows

@@ -6,7 +6,7 @@ from pkgutil import iter_modules
 
 import pytest
 
-from tests.support.compare import assert_matches_sql, library_sql
+from tests.support.compare import assert_declared_shape, assert_matches_sql, library_sql
 
 DEFAULT_TABLES = "dirty1,sf0.001"
 STATEMENTS = sorted((path.parent.parent.name, path.stem) for path in files("stageflow").glob("*/sql/*.sql"))
@@ -20,4 +20,5 @@ def job_beside(package: str, name: str):
 
 @pytest.mark.parametrize(("package", "name"), STATEMENTS)
 def test_job_returns_what_its_sql_states(spark, data, package, name):
-    assert_matches_sql(job_beside(package, name)(spark, data.folder), data, library_sql(package, name))
+    result = assert_declared_shape(name, job_beside(package, name)(spark, data.folder))
+    assert_matches_sql(result, data, library_sql(package, name))
