@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stageflow.functions.times import utc_now
 from stageflow.learning import calibration, outcomes, profiles, tracks
-from stageflow.plans import analysis, export, load, runs
+from stageflow.plans import analysis, dashboard, export, load, runs
 from stageflow.quality import audit, conform, validation, violations
 from stageflow.reports import durations, funnel, history, judging, mentors, participants, projects, reach
 from stageflow.session import build_session
 from stageflow.sources import csv, inference, layout
 from stageflow.sources.dataset import open_tables, register_views
 from stageflow.sources.jdbc import Database
+from stageflow.sources.records import UnreadableCsv
 from stageflow.sources.scratch import scratch_scope
 from stageflow.sources.store import Store
 from stageflow.streaming import history as history_streams
 from stageflow.streaming import ingest, leaderboard, requests
 from stageflow.streaming.batches import Pace
+from stageflow.streaming.replay import request_outcomes, stream_request_logs, tables_after
 from stageflow.synthesis import entities, relations
 from stageflow.writes import deletes, evaluations, memberships, registrations, replay
 from stageflow.writes import projects as project_writes
@@ -33,7 +35,7 @@ from stageflow.writes.changes import BatchRefused, Job, apply_requests
 _JOB_MODULES = (
     *(durations, funnel, history, judging, mentors, participants, projects, reach),
     *(audit, conform, violations, csv, layout),
-    *(memberships, project_writes, evaluations, registrations, deletes, replay),
+    *(memberships, project_writes, evaluations, registrations, deletes, replay, dashboard),
     *(requests, history_streams, leaderboard),
     *(entities, relations, calibration, outcomes, profiles, tracks),
 )
@@ -49,11 +51,19 @@ WRITE_JOBS: dict[str, Job] = {
     name: job for module in _JOB_MODULES for name, job in vars(module).items() if hasattr(job, "kinds")
 } | {"replay_request_log": replay.replay_request_log}
 
+_EXPECTED_FAILURES = (
+    *(load.LoadRefused, BatchRefused, runs.StageFailed),
+    *(UnreadableCsv, FileNotFoundError, FileExistsError),
+)
+
 _OPTIONS = {
     "data_dir": {"help": "a folder of <table>.parquet entries, or one that a load or export published"},
     "csv_dir": {"help": "a folder of CSV files"},
     "out_dir": {"help": "the folder to publish in"},
     "work_dir": {"help": "the run's folder; give it again to restart"},
+    "export_dir": {"help": "the folder that other tools read <table>.parquet from"},
+    "arrivals_dir": {"help": "a folder with one subfolder of Parquet request files per source"},
+    "--export": {"metavar": "DIR", "help": "export the current tables there when the stream has caught up"},
     "url": {"help": "a JDBC URL"},
     "query": {"help": "Spark SQL over the table names"},
     "write_job": {"choices": WRITE_JOBS, "metavar": "write_job", "help": "one of %(choices)s"},
@@ -146,6 +156,22 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     _show(apply_requests(job, spark, args.data_dir, args.data_dir, log, args.now or utc_now(), args.strict), args)
 
 
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Apply new write requests, replace the Parquet export, and save and print the dashboard's reports."""
+    log = spark.read.parquet(args.requests)
+    for name, report in dashboard.refresh_dashboard(spark, args.data_dir, log, args.export_dir).items():
+        print(name)
+        _show(report, args)
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Decide write requests of every kind as their files arrive, keeping the tables current."""
+    store = stream_request_logs(spark, args.arrivals_dir, args.data_dir, args.out_dir, args.every)
+    if args.export:
+        export.export_snapshot(tables_after(open_tables(spark, args.data_dir), store), Store(spark, args.export))
+    _show(request_outcomes(store).groupBy("source", "outcome").count(), args)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Query the tables of a folder, including whatever a job has published there."""
     register_views(open_tables(spark, args.data_dir))
@@ -174,6 +200,8 @@ _COMMANDS = {
     "refresh": (_refresh, "csv_dir", "work_dir"),
     "ingest": (_ingest, "csv_dir", "data_dir", "out_dir", "--every", "--files-per-batch"),
     "apply": (_apply, "write_job", "requests", "data_dir", "--now", "--strict"),
+    "dashboard": (_dashboard, "data_dir", "requests", "export_dir"),
+    "follow": (_follow, "arrivals_dir", "data_dir", "out_dir", "--every", "--export"),
     "sql": (_sql, "data_dir", "query"),
 }
 
@@ -209,7 +237,7 @@ def run(spark: SparkSession, args: Namespace) -> int:
     try:
         with scratch_scope(spark):
             args.action(spark, args)
-    except (load.LoadRefused, BatchRefused, runs.StageFailed, FileNotFoundError, FileExistsError) as error:
+    except _EXPECTED_FAILURES as error:
         print(f"stageflow: {error}", file=sys.stderr)
         return 1
     return 0

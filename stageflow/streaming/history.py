@@ -11,7 +11,7 @@ from stageflow.operators.joins import stack
 from stageflow.reports.durations import delivery_times
 from stageflow.schema import HISTORY
 from stageflow.sources.store import Append, Store, Upsert, Write
-from stageflow.streaming.batches import CATCH_UP, Pace, first_arrivals, named_in, publish_batches, table_stream
+from stageflow.streaming.batches import CATCH_UP, Pace, first_arrivals, follow_table, named_in
 from stageflow.views import timed_history
 
 
@@ -53,6 +53,12 @@ def update_daily_counts(sightings: DataFrame, store: Store) -> Mapping[str, Writ
     return {"daily_status_count": counts.groupBy("log_date", "status").agg(*totals)}
 
 
+def milestones_of(history: DataFrame) -> DataFrame:
+    """The timed Approved and Delivered rows."""
+    reached = timed_history(history).where("status IN ('Approved', 'Delivered')")
+    return reached.select("project_id", "status", "changed_at")
+
+
 def update_delivery_times(milestones: DataFrame, store: Store) -> Mapping[str, Write]:
     """Work out ``delivery_time`` again for the projects that have new Approved or Delivered rows.
 
@@ -64,29 +70,29 @@ def update_delivery_times(milestones: DataFrame, store: Store) -> Mapping[str, W
         known = new.union(named_in(new, "project_id", store["milestone"]))
     elapsed = days_between(F.col("approved_at"), F.col("delivered_at"))
     times = delivery_times(known).where("delivered_at IS NOT NULL").withColumn("elapsed_days", elapsed)
-    return {"milestone": Append(new), "delivery_time": Upsert(times, ["project_id"])}
+    return {"milestone": Append(new, "project_id"), "delivery_time": Upsert(times, ["project_id"])}
 
 
 def run_stream_current_status(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Follow a folder's audit log, resuming in ``out_dir``; return each project's latest status so far."""
-    changed = latest_entries(table_stream(spark, data_dir, HISTORY, pace))
-    return publish_batches(changed, Store(spark, out_dir), update_current_status, pace, "update")["current_status"]
+    store = Store(spark, out_dir)
+    follow_table(data_dir, HISTORY, latest_entries, store, update_current_status, pace, "update")
+    return store["current_status"]
 
 
 def run_stream_daily_status_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Follow a folder's audit log, resuming in ``out_dir``; return changes and projects per day and status."""
-    sightings = new_sightings(table_stream(spark, data_dir, HISTORY, pace))
-    return publish_batches(sightings, Store(spark, out_dir), update_daily_counts, pace, "update")["daily_status_count"]
+    store = follow_table(data_dir, HISTORY, new_sightings, Store(spark, out_dir), update_daily_counts, pace, "update")
+    return store["daily_status_count"]
 
 
 def run_stream_delivery_times(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Follow a folder's audit log, resuming in ``out_dir``; return each project's time to delivery so far."""
-    history = timed_history(table_stream(spark, data_dir, HISTORY, pace))
-    milestones = history.where("status IN ('Approved', 'Delivered')").select("project_id", "status", "changed_at")
-    return publish_batches(milestones, Store(spark, out_dir), update_delivery_times, pace)["delivery_time"]
+    store = follow_table(data_dir, HISTORY, milestones_of, Store(spark, out_dir), update_delivery_times, pace)
+    return store["delivery_time"]

@@ -1,7 +1,8 @@
 """Loading audit log CSV files as they arrive, keeping each id once and setting bad rows aside.
 
 The written tables are the memory of which ids have come, so there is no second copy of them in a state
-store. Ids grow over time, so a batch's id range rules out most of the written files.
+store. Ids grow over time, so a batch's ids rule out most of the written files. The stream itself only lists
+the new files; they are read like any other CSV input, in splits and by the same grammar.
 """
 
 from collections.abc import Mapping
@@ -14,7 +15,8 @@ from stageflow.operators.joins import lookup, mark
 from stageflow.operators.ranking import first_rows
 from stageflow.quality.values import any_broken, judge_values, to_declared_types
 from stageflow.schema import HISTORY, SPECS
-from stageflow.sources.csv import CRLF, MALFORMED, reader_options, text_schema
+from stageflow.sources import files
+from stageflow.sources.csv import MALFORMED, read_csv, text_schema
 from stageflow.sources.scratch import materialize
 from stageflow.sources.store import Append, Store, Write
 from stageflow.streaming.batches import CATCH_UP, Pace, named_in, publish_batches
@@ -30,19 +32,19 @@ def _unseen(batch: DataFrame, store: Store) -> DataFrame:
     batch = batch.withColumn("entry_id", F.expr("try_cast(id AS bigint)"))
     identified = first_rows(batch.where("entry_id IS NOT NULL"), ["entry_id"], [MALFORMED, *_SPEC.file_columns])
     if HISTORY in store:
-        lowest, highest = batch.selectExpr("min(entry_id)", "max(entry_id)").first()
         seen = store[HISTORY].selectExpr("id AS entry_id").union(store[QUARANTINE].select("entry_id"))
-        resent = named_in(batch, "entry_id", seen.where(F.col("entry_id").between(F.lit(lowest), F.lit(highest))))
-        identified = lookup(identified, resent, "entry_id", "anti")
+        identified = lookup(identified, named_in(batch, "entry_id", seen), "entry_id", "anti")
     return identified.union(batch.where("entry_id IS NULL"))
 
 
-def sort_entries(project: DataFrame, batch: DataFrame, store: Store) -> Mapping[str, Write]:
-    """Append a batch's new sound rows to the history, and its other new rows, as received, to the quarantine.
+def sort_entries(project: DataFrame, arrivals: DataFrame, store: Store) -> Mapping[str, Write]:
+    """Append the new sound rows of arrived files to the history, and the other new rows to the quarantine.
 
     The outcome is the first of ``missing`` (a required value), the problem of a value that does not fit
     its column (such as ``bad_label`` or ``too_long``) and ``no_parent``.
     """
+    paths = [files.literal(arrival.path) for arrival in arrivals.collect()]
+    batch = materialize(read_csv(store.spark, paths, text_schema(_RECEIVED)))
     judged, rules = judge_values(_unseen(batch, store).withColumn("received", F.struct(*_RECEIVED)), _SPEC)
     outcome = F.when(any_broken(rule for rule in rules if rule.kind == "not_null"), "missing")
     for rule in rules:
@@ -58,17 +60,15 @@ def sort_entries(project: DataFrame, batch: DataFrame, store: Store) -> Mapping[
 
 
 def stream_history_ingest(
-    spark: SparkSession,
-    csv_dir: str,
-    project: DataFrame,
-    out_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    record_end: str = CRLF,
+    spark: SparkSession, csv_dir: str, project: DataFrame, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> Store:
-    """Load the headed CSV files that arrive in ``csv_dir``, resuming in ``out_dir``."""
-    schema = text_schema(_RECEIVED)
-    rows = pace.reader(spark).options(**reader_options(schema, record_end)).csv(csv_dir, schema)
-    return publish_batches(rows, Store(spark, out_dir), partial(sort_entries, project), pace)
+    """Load the headed CSV files that arrive in ``csv_dir``, resuming in ``out_dir``.
+
+    An unreadable file stops the stream with its name and line; mend it in place and resume.
+    """
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    arrivals = pace.reader(spark).format("binaryFile").schema(listing).load(csv_dir).select("path")
+    return publish_batches(arrivals, Store(spark, out_dir), partial(sort_entries, project), pace)
 
 
 def ingested_entries(store: Store) -> DataFrame:

@@ -13,7 +13,7 @@ from stageflow.schema import Tables
 from stageflow.sources.dataset import open_tables
 from stageflow.sources.scratch import materialize
 from stageflow.sources.store import Append, Store, Upsert, Write
-from stageflow.streaming.batches import CATCH_UP, Pace, first_arrivals, named_in, publish_batches, table_stream
+from stageflow.streaming.batches import CATCH_UP, Pace, first_arrivals, follow_table, named_in, pinned_snapshot
 from stageflow.views import IN_RANGE, keyed
 
 
@@ -22,7 +22,7 @@ def add_to_totals(snapshot: Tables, scores: DataFrame, store: Store) -> Mapping[
 
     ``scored_team`` remembers the teams that have counted already.
     """
-    projects = named_in(scores, "project_id", keyed(snapshot, "project", "team_id").dropna())
+    projects = materialize(named_in(scores, "project_id", keyed(snapshot, "project", "team_id").dropna()))
     teams = (
         lookup(scores, projects, "project_id", "inner")
         .groupBy("team_id")
@@ -31,7 +31,7 @@ def add_to_totals(snapshot: Tables, scores: DataFrame, store: Store) -> Mapping[
     counted = store.get("scored_team", teams.select("team_id").limit(0))
     teams = materialize(mark(teams, named_in(projects, "team_id", counted), "counted"))
 
-    assignments = named_in(teams, "team_id", snapshot["team_mentor"].select("team_id", "mentor_id")).distinct()
+    assignments = materialize(named_in(teams, "team_id", snapshot["team_mentor"]).distinct())
     mentors = named_in(assignments, "mentor_id", keyed(snapshot, "mentor"))
     gains = lookup(lookup(assignments, mentors, "mentor_id", "semi"), teams, "team_id", "inner")
     gains = gains.selectExpr("mentor_id", "bigint(NOT counted) AS scored_teams", "evaluations", "total", "best_score")
@@ -44,7 +44,7 @@ def add_to_totals(snapshot: Tables, scores: DataFrame, store: Store) -> Mapping[
         F.expr("max(best_score) AS best_score"),
     )
     return {
-        "scored_team": Append(teams.where("NOT counted").select("team_id")),
+        "scored_team": Append(teams.where("NOT counted").select("team_id"), "team_id"),
         "mentor_total": Upsert(totals, ["mentor_id"]),
     }
 
@@ -69,7 +69,16 @@ def run_stream_mentor_leaderboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Follow a folder's evaluations, each id once and only in range, resuming in ``out_dir``; return the ranking."""
-    evaluations = table_stream(spark, data_dir, "evaluation", pace).where(IN_RANGE)
-    scores = first_arrivals(evaluations.select("id", "project_id", "score"))
-    step = partial(add_to_totals, open_tables(spark, data_dir))
-    return ranked_mentors(publish_batches(scores, Store(spark, out_dir), step, pace, "update"))
+
+    def new_scores(evaluations: DataFrame) -> DataFrame:
+        return first_arrivals(evaluations.where(IN_RANGE).select("id", "project_id", "score"))
+
+    store, tables = Store(spark, out_dir), open_tables(spark, data_dir)
+    snapshot = pinned_snapshot(
+        store,
+        project=tables["project"].select("id", "team_id"),
+        team_mentor=tables["team_mentor"].select("team_id", "mentor_id"),
+        mentor=tables["mentor"].select("id"),
+    )
+    step = partial(add_to_totals, snapshot)
+    return ranked_mentors(follow_table(data_dir, "evaluation", new_scores, store, step, pace, "update"))

@@ -2,8 +2,9 @@
 
 Each batch runs through the same rules as the bulk job, on the snapshot plus what earlier batches
 accepted. That state is a published table and not a value per key, so a mentor with a million teams, or a
-project that draws a third of the requests, is still spread over many tasks. Batches are taken in the order
-in which their files arrive, and within a batch ``seq`` decides.
+project that draws a third of the requests, is still spread over many tasks. Snapshot and state are stored
+in key order, so a batch reads only where its keys lie. Batches are taken in the order in which their files
+arrive, and within a batch ``seq`` decides.
 """
 
 from collections.abc import Callable, Mapping
@@ -17,26 +18,30 @@ from stageflow.schema import HISTORY, REQUESTS, SPECS, Tables
 from stageflow.sources.dataset import open_tables
 from stageflow.sources.scratch import materialize
 from stageflow.sources.store import Append, Store, Upsert, Write
-from stageflow.streaming.batches import CATCH_UP, Pace, named_in, publish_batches, table_stream
+from stageflow.streaming.batches import CATCH_UP, Pace, follow_table, named_in, pinned_snapshot
 from stageflow.views import highest_id
 from stageflow.writes.changes import ACCEPTED, DEFAULT_WRITE_TIME
 from stageflow.writes.evaluations import decide_submissions, evaluation_rows, numbered_acceptances
 from stageflow.writes.memberships import decide_members, decide_mentors
 from stageflow.writes.projects import decide_creations, decide_updates, log_entries, status_changes, status_settings
 
-DECISION = "decision"
+DECISION, ACCEPTED_PAIR = "decision", "accepted_pair"
 
 
 def _link_tables(snapshot: Tables, batch: DataFrame, store: Store, link: str) -> Tables:
     """What a batch of link requests depends on: the snapshot's rows that it names, and pairs accepted since."""
     capacity = SPECS[link].capacity
-    pairs = snapshot[link].select(*SPECS[link].key)
-    if DECISION in store:
-        pairs = pairs.union(store[DECISION].where(ACCEPTED).select(*pairs.columns))
+    pairs = snapshot[link].unionByName(store[ACCEPTED_PAIR]) if ACCEPTED_PAIR in store else snapshot[link]
     sides = {name: named_in(batch, f"{name}_id", snapshot[name], "id") for name in (capacity.owner, capacity.partner)}
     return {**sides, link: named_in(batch, capacity.owner_id, pairs)}
 
 
+def _link_writes(decisions: DataFrame, link: str, held_after: str) -> Mapping[str, Write]:
+    decisions = materialize(decisions.withColumnRenamed("held_after", held_after).drop("held"))
+    pairs = decisions.where(ACCEPTED).select(*SPECS[link].key)
+    return {DECISION: Append(decisions), ACCEPTED_PAIR: Append(pairs, SPECS[link].capacity.owner_id)}
+
+
 def _with_statuses(project: DataFrame, statuses: DataFrame) -> DataFrame:
     """Projects with the ``status`` that earlier batches gave them, if any, as their current one."""
     changed = project.join(named_in(project, "id", statuses.selectExpr("project_id AS id", "status")), "id", "left")
@@ -45,91 +50,128 @@ def _with_statuses(project: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def admit_members(snapshot: Tables, batch: DataFrame, store: Store) -> Mapping[str, Write]:
     """Append a ``decision`` per membership request, with the size of its team afterwards."""
-    tables = {**_link_tables(snapshot, batch, store, "team_participant"), "hackathon": snapshot["hackathon"]}
-    decisions = decide_members(tables, batch).withColumnRenamed("held_after", "members_after")
-    return {DECISION: Append(decisions.drop("held"))}
+    tables = _link_tables(snapshot, batch, store, "team_participant")
+    hackathons = named_in(tables["team"], "hackathon_id", snapshot["hackathon"], "id")
+    return _link_writes(decide_members({**tables, "hackathon": hackathons}, batch), "team_participant", "members_after")
 
 
 def admit_mentors(snapshot: Tables, batch: DataFrame, store: Store) -> Mapping[str, Write]:
     """Append a ``decision`` per mentor request, with the mentor's number of teams afterwards."""
     decisions = decide_mentors(_link_tables(snapshot, batch, store, "team_mentor"), batch)
-    return {DECISION: Append(decisions.withColumnRenamed("held_after", "teams_after").drop("held"))}
+    return _link_writes(decisions, "team_mentor", "teams_after")
+
 
+def accept_scores(snapshot: Store, batch: DataFrame, store: Store) -> Mapping[str, Write]:
+    """Append a ``decision`` per submission, and an evaluation and an Evaluated log row per acceptance.
 
-def accept_scores(snapshot: Tables, batch: DataFrame, store: Store) -> Mapping[str, Write]:
-    """Append a ``decision`` per submission, and an evaluation and an Evaluated log row per acceptance."""
-    project = named_in(batch, "team_id", snapshot["project"])
-    if DECISION in store:
-        project = _with_statuses(project, store[HISTORY])
+    Their ids continue from the snapshot's highest, by the number of evaluations published so far.
+    """
+    project = materialize(named_in(batch, "team_id", snapshot["project"]))
     tables = {
-        "project": project,
+        "project": _with_statuses(project, store[HISTORY]) if HISTORY in store else project,
         "evaluation": named_in(project, "id", snapshot["evaluation"], "project_id"),
         "judge": named_in(batch, "judge_id", snapshot["judge"], "id"),
     }
-    decisions = decide_submissions(tables, batch)
-    latest = store if store.row_counts().get("evaluation") else snapshot
-    accepted = numbered_acceptances(decisions, highest_id(latest["evaluation"]))
+    decisions, last_ids = decide_submissions(tables, batch), snapshot.marks["last_id"]
+    accepted = numbered_acceptances(decisions, last_ids["evaluation"] + store.row_counts().get("evaluation", 0))
+    accepted = accepted.withColumn("history_id", F.col("id") - last_ids["evaluation"] + last_ids[HISTORY])
+    ids = accepted.selectExpr("seq", "id AS evaluation_id", "history_id")
+    logged = accepted.selectExpr("seq", "history_id AS id", "project_id", "status")
     return {
-        DECISION: Append(decisions.select("seq", "project_id", "outcome", "stored_score")),
+        DECISION: Append(decisions.select("seq", "project_id", "outcome", "stored_score").join(ids, "seq", "left")),
         "evaluation": Append(evaluation_rows(accepted, batch, DEFAULT_WRITE_TIME)),
-        HISTORY: Append(log_entries(accepted.select("seq", "project_id", "status"), batch, DEFAULT_WRITE_TIME)),
+        HISTORY: Append(log_entries(logged, batch, DEFAULT_WRITE_TIME), "project_id"),
     }
 
 
 def log_statuses(snapshot: Tables, batch: DataFrame, store: Store) -> Mapping[str, Write]:
     """Append a ``status_log`` row per real status change and per accepted creation.
 
-    A created project has no id in the stream yet, so its row names its team as ``new_for_team_id``.
+    A created project gets no id here, so its row names its team as ``new_for_team_id``; ``streaming.replay``
+    hands out ids and follows such projects further.
     """
     updated = named_in(batch, "project_id", snapshot["project"], "id")
-    taken = snapshot["project"].select("team_id")
+    taken = snapshot["occupied_team"]
     if "status_log" in store:
         updated = _with_statuses(updated, store["last_status"])
-        taken = taken.union(store["status_log"].select("new_for_team_id"))
+        taken = taken.union(store["occupied_team"])
     wanted = batch.where("kind = 'create_project'")
     teams = {"project": named_in(wanted, "team_id", taken), "team": named_in(wanted, "team_id", snapshot["team"], "id")}
 
     changes = materialize(status_changes(status_settings(decide_updates({"project": updated}, batch))))
-    creations = decide_creations(teams, batch).where(ACCEPTED).withColumnRenamed("team_id", "new_for_team_id")
-    logged = stack([changes, creations]).select("seq", "project_id", "new_for_team_id", "previous_status", "status")
+    creations = materialize(decide_creations(teams, batch).where(ACCEPTED))
+    logged = stack([changes, creations]).withColumnRenamed("team_id", "new_for_team_id")
+    logged = logged.select("seq", "project_id", "new_for_team_id", "previous_status", "status")
     latest = changes.groupBy("project_id").agg(F.expr("max_by(status, seq) AS status"))
     return {
         "status_log": Append(log_entries(logged, batch, DEFAULT_WRITE_TIME)),
         "last_status": Upsert(latest, ["project_id"]),
+        "occupied_team": Append(creations.select("team_id"), "team_id"),
     }
 
 
-def _follow(
-    step: Callable, kinds: list[str], spark: SparkSession, data_dir: str, out_dir: str | None, pace: Pace
-) -> Store:
-    requests = table_stream(spark, data_dir, REQUESTS, pace).where(F.col("kind").isin(kinds))
-    return publish_batches(requests, Store(spark, out_dir), partial(step, open_tables(spark, data_dir)), pace)
+def _follow(step: Callable, kinds: list[str], snapshot: Store, data_dir: str, store: Store, pace: Pace) -> Store:
+    def of_kinds(requests: DataFrame) -> DataFrame:
+        return requests.where(F.col("kind").isin(kinds))
+
+    return follow_table(data_dir, REQUESTS, of_kinds, store, partial(step, snapshot), pace)
 
 
 def run_stream_team_admissions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Decide a folder's arriving membership requests, resuming in ``out_dir``; return all decisions so far."""
-    return _follow(admit_members, ["add_member"], spark, data_dir, out_dir, pace)[DECISION]
+    store, tables = Store(spark, out_dir), open_tables(spark, data_dir)
+    snapshot = pinned_snapshot(
+        store,
+        hackathon=tables["hackathon"].select("id", "max_team_size"),
+        team=tables["team"].select("id", "hackathon_id"),
+        participant=tables["participant"].select("id"),
+        team_participant=tables["team_participant"].select("team_id", "participant_id"),
+    )
+    return _follow(admit_members, ["add_member"], snapshot, data_dir, store, pace)[DECISION]
 
 
 def run_stream_mentor_assignments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Decide a folder's arriving mentor requests, resuming in ``out_dir``; return all decisions so far."""
-    return _follow(admit_mentors, ["assign_mentor"], spark, data_dir, out_dir, pace)[DECISION]
+    store, tables = Store(spark, out_dir), open_tables(spark, data_dir)
+    snapshot = pinned_snapshot(
+        store,
+        team=tables["team"].select("id"),
+        mentor=tables["mentor"].select("id", "max_teams"),
+        team_mentor=tables["team_mentor"].select("mentor_id", "team_id"),
+    )
+    return _follow(admit_mentors, ["assign_mentor"], snapshot, data_dir, store, pace)[DECISION]
 
 
 def run_stream_evaluations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Decide a folder's arriving score submissions, resuming in ``out_dir``; return all decisions so far."""
-    return _follow(accept_scores, ["submit_evaluation"], spark, data_dir, out_dir, pace)[DECISION]
+    store, tables = Store(spark, out_dir), open_tables(spark, data_dir)
+    snapshot = pinned_snapshot(
+        store,
+        project=tables["project"].select("team_id", "id", "current_status"),
+        evaluation=tables["evaluation"].select("project_id", "judge_id"),
+        judge=tables["judge"].select("id"),
+    )
+    if "last_id" not in snapshot.marks:
+        snapshot.publish({}, {"last_id": {name: highest_id(tables[name]) for name in ("evaluation", HISTORY)}})
+    return _follow(accept_scores, ["submit_evaluation"], snapshot, data_dir, store, pace)[DECISION]
 
 
 def run_stream_status_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Log a folder's arriving project creations and updates, resuming in ``out_dir``; return the log so far."""
-    store = _follow(log_statuses, ["create_project", "update_project"], spark, data_dir, out_dir, pace)
+    store, tables = Store(spark, out_dir), open_tables(spark, data_dir)
+    snapshot = pinned_snapshot(
+        store,
+        project=tables["project"].select("id", "team_id", "current_status"),
+        occupied_team=tables["project"].select("team_id"),
+        team=tables["team"].select("id"),
+    )
+    _follow(log_statuses, ["create_project", "update_project"], snapshot, data_dir, store, pace)
     return store["status_log"].drop("changed_at")

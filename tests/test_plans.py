@@ -6,12 +6,14 @@ import pyarrow.parquet
 import pytest
 
 from stageflow import Store, cli, open_tables
-from stageflow.plans import runs
+from stageflow.plans import dashboard, runs
 from stageflow.plans.analysis import INSIGHTS, open_dataset, run_publish_insights
 from stageflow.plans.export import export_snapshot
 from stageflow.schema import ANALYSIS_TABLES, SPECS
+from stageflow.sources import files
 from stageflow.sources.csv import write_csv_tables
-from tests.support.compare import assert_matches_sql, assert_same_rows, library_sql, records
+from tests.support.compare import assert_declared_shape, assert_matches_sql, assert_same_rows, library_sql, records
+from tests.support.one_at_a_time import Database
 from tests.support.row_by_row import sift
 
 
@@ -31,10 +33,62 @@ def test_a_second_export_replaces_the_first_with_unchanged_zstd_tables(spark, di
     store = Store(spark, str(tmp_path))
     for name in SPECS:
         assert store[name].dtypes == source[name].dtypes
-        [folder] = store.paths(name)
+        folder = tmp_path / f"{name}.parquet"
+        assert store.paths(name) == [str(folder)]
         assert_same_rows(pyarrow.parquet.read_table(folder).to_pylist(), dirty.rows[name])
-        footer = pyarrow.parquet.read_metadata(next(Path(folder).glob("part-*")))
-        assert Path(folder).name == f"{name}.parquet" and footer.row_group(0).column(0).compression == "ZSTD"
+        footer = pyarrow.parquet.read_metadata(next(folder.glob("part-*")))
+        assert footer.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_an_interrupted_export_is_recognisable_and_a_rerun_completes_it(spark, tmp_path, monkeypatch):
+    def export(rows: int) -> None:
+        Store(spark, str(tmp_path)).publish_in_place({"a": spark.range(rows), "b": spark.range(rows)})
+
+    def move_all_but_b(session, path: str, target: str, move=files.move) -> None:
+        if target == f"{tmp_path}/b.parquet":
+            raise OSError("stopped on purpose")
+        move(session, path, target)
+
+    export(1)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
+        patch.setattr(files, "move", move_all_but_b)
+        export(2)
+    assert not (tmp_path / "_SUCCESS").exists()
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        open_tables(spark, str(tmp_path))
+    export(3)
+    assert (tmp_path / "_SUCCESS").exists()
+    assert [len(pyarrow.parquet.read_table(tmp_path / f"{name}.parquet")) for name in "ab"] == [3, 3]
+    assert sorted(len(pyarrow.parquet.read_table(path)) for path in tmp_path.glob("_superseded/*/a.parquet")) == [1, 2]
+
+
+def test_an_export_leaves_tables_alone_that_it_did_not_write(spark, made, capsys):
+    folder = made(judge=[{"id": 1}]).folder
+    assert command(spark, "export", folder, folder) == 1
+    assert "which no export wrote" in capsys.readouterr().err and open_tables(spark, folder)["judge"].count() == 1
+
+
+def test_text_that_looks_like_numbers_survives_the_csv_fallback(spark, made, tmp_path):
+    data = made(track=[{"id": id, "name": name} for id, name in enumerate(["007", "7", "3.10"])])
+    write_csv_tables(spark, open_tables(spark, data.folder), str(tmp_path), ANALYSIS_TABLES)
+    assert_same_rows(open_dataset(spark, str(tmp_path)).tables["track"], data.rows["track"])
+
+
+def test_the_dashboard_shows_the_tables_before_and_after_the_log(spark, data, made, tmp_path):
+    database = Database(data.rows)
+    list(database.apply())
+    after = made(**{name: database.table(name) for name in SPECS})
+    figures = dashboard.run_refresh_dashboard_after_writes(spark, data.folder, str(tmp_path))
+    assert_declared_shape("refresh_dashboard_after_writes", figures)
+    for phase, tables in (("before", data), ("after", after)):
+        reports = {name: tables.query(library_sql("reports", name)) for name in dashboard.REPORTS}
+        expected = dashboard.dashboard_figures({name: spark.createDataFrame(rows) for name, rows in reports.items()})
+        assert_same_rows(figures.where(f"phase = '{phase}'").drop("phase"), records(expected))
+
+    assert command(spark, "dashboard", data.folder, f"{data.folder}/write_request.parquet", tmp_path) == 0
+    for name, spec in SPECS.items():
+        exported = pyarrow.parquet.read_table(tmp_path / f"{name}.parquet", columns=spec.file_columns)
+        assert_same_rows(exported.to_pylist(), after.rows[name])
 
 
 def test_insights_are_saved_in_full(spark, data, tmp_path):
@@ -70,7 +124,7 @@ def test_a_run_stops_at_a_failed_stage_and_restarts_there(spark, tmp_path, monke
     assert "stage 'export' failed: no space left" in capsys.readouterr().err
     assert not (tmp_path / "analyse").exists()
 
-    lines = records(runs.generate_and_analyse(spark, str(tmp_path), 1))
+    lines = records(assert_declared_shape("run_all_stages", runs.generate_and_analyse(spark, str(tmp_path), 1)))
     counts = {(line["stage"], line["item"]): line["row_count"] for line in lines}
     assert len(counts) == 36 and Store(spark, str(tmp_path / "load")).version == 1
     assert all(0 < counts["generate", name] == counts["load", name] == counts["export", name] for name in SPECS)
