@@ -142,8 +142,8 @@ def _candidate_pairs(excerpts: DataFrame, items: DataFrame, min_coverage: float)
     seeds = items.selectExpr("item", "item_words", "seed_words", "posexplode(seeds) AS (place, seed)")
     common = seeds.groupBy("seed").agg((F.count_distinct("item") > _TEMPLATE_ITEMS).alias("is_template"))
     seeds = materialize(lookup(seeds, common, "seed"))
-    templates = seeds.where("is_template").selectExpr("item", "explode(sequence(place, place + seed_words - 1)) AS word")
-    templates = templates.groupBy("item").agg(F.count_distinct("word").alias("template_words"))
+    covered = seeds.where("is_template").selectExpr("item", "explode(sequence(place, place + seed_words - 1)) AS word")
+    templates = covered.groupBy("item").agg(F.count_distinct("word").alias("template_words"))
     assumed = F.when(F.col("template_words") / F.col("item_words") < min_coverage, F.col("template_words")).otherwise(0)
     seeds = lookup(seeds, templates, "item").withColumn("assumed", assumed).where("NOT is_template OR assumed = 0")
 

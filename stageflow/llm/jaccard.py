@@ -64,7 +64,8 @@ def near_duplicate_groups(
     members = materialize(members.selectExpr("doc_id", "n_shingles", "if(n_shingles = 0, doc_id, node) AS node"))
     same_id = star_edges(members, "node", ["doc_id"])
     components = _components(sets.where("size(signatures) > 0"), same_id, percent, chunk_sets)
-    return lookup(members, components, "node").selectExpr("doc_id", "n_shingles", "nvl(component, node) AS component_id")
+    component = F.nvl("component", "node").alias("component_id")
+    return lookup(members, components, "node").select("doc_id", "n_shingles", component)
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -116,8 +117,8 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     A bucket follows its best-connected member, and then the best-connected one that any fellow follower follows.
     """
     postings = sets.selectExpr("node", "n_shingles", "size(signatures) AS reach", "explode(signatures) AS signature")
-    buckets = postings.groupBy("signature").agg(F.expr("max(struct(reach, node)) AS leader"), F.expr("count(*) AS size"))
-    shared = lookup(postings.drop("reach"), buckets.where("size > 1").drop("size"), "signature", "inner")
+    buckets = postings.groupBy("signature").agg(F.expr("max(struct(reach, node)) AS leader"), F.expr("count(*) AS n"))
+    shared = lookup(postings.drop("reach"), buckets.where("n > 1").drop("n"), "signature", "inner")
     followers = materialize(shared.select("leader", "node", "n_shingles").distinct())
     best = followers.groupBy("node").agg(F.max("leader").alias("best"))
     hubs = lookup(followers, best, "node").groupBy("leader").agg(F.expr("max(best).node AS hub"))

@@ -131,7 +131,8 @@ def _spans(words: Words, labels: np.ndarray, names: np.ndarray) -> pa.ListArray:
     opens = run_starts(labels) | run_starts(owners(words.offsets))
     first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
     columns = [words.spans[first, 0], words.spans[last, 1], pa.array(names[labels[first]], pa.string())]
-    return to_lists(pa.StructArray.from_arrays(columns, ["start", "end", "lang"]), np.searchsorted(first, words.offsets))
+    spans = pa.StructArray.from_arrays(columns, ["start", "end", "lang"])
+    return to_lists(spans, np.searchsorted(first, words.offsets))
 
 
 def _count_words(portion: pa.RecordBatch) -> dict:

@@ -50,7 +50,7 @@ def build_index(vectors: DataFrame, pivots: int = 256, prefix: int = 64, shard_r
     drawn = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(pivots).toArrow()
     points = _matrix(drawn["embedding"])
     prefix, shards = min(prefix, len(points)), max(1, ceil(count / shard_rows))
-    entries = _with_permutations(vectors, points, prefix).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    entries = _with_permutations(vectors, points, prefix).selectExpr("*", f"pmod(xxhash64(vec_id), {shards}) AS shard")
     return PermutationIndex(points, prefix, shards, materialize(entries))
 
 

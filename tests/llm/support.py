@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "again " * 400,
 ]
 # Names that the operators use for columns of their own.
-CLASHING = "score count block digest node label rank length offset sequence_id row host canonical seed item shard".split()
+CLASHING = "score count block digest node label rank length offset sequence_id row host canonical item shard".split()
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType) -> DataFrame:

@@ -56,7 +56,8 @@ def test_another_kind_of_tokenizer_encodes_directly():
 def test_tokens_are_allocated_as_by_comparing_each_with_every_section(spark, encode, rule):
     draw = random.Random(1)
     texts = [*ODD_TEXTS, *(prose(draw, 30) for _ in range(10))]
-    rows = [(n, text, [("s", draw.choice([0, 1, 1, 2, 5, 9, None, -3])) for _ in range(n)]) for n, text in enumerate(texts)]
+    lengths = [0, 1, 1, 2, 5, 9, None, -3]
+    rows = [(n, text, [("s", draw.choice(lengths)) for _ in range(n)]) for n, text in enumerate(texts)]
     rows += [rows[-1], (None, "no sections at all", None)]
     expected = []
     for doc_id, text, sections in rows:
@@ -155,6 +156,7 @@ def test_packing_keeps_other_columns_and_refuses_impossible_lengths(spark):
     def pieces(*lengths):
         return table(spark, [(1, 0, n) for n in lengths], doc_id=pa.int64(), piece=pa.int32(), length=pa.int64())
 
-    assert sorted(pack(pieces(3, 5), 8).select("offset", "rank", "row").collect()) == [(n, "extra", "extra") for n in (0, 5)]
+    placed = pack(pieces(3, 5), 8).select("offset", "rank", "row")
+    assert sorted(placed.collect()) == [(0, "extra", "extra"), (5, "extra", "extra")]
     with pytest.raises(ValueError, match="3 pieces"):
         pack(pieces(1, 0, None, 9), 8)
