@@ -17,7 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.llm.arrays import distinct, from_binary, offsets_of, owners, row_sums, run_starts, take_rows, to_binary
-from stageflow.llm.corpus import id_and_text, in_fold, map_texts, portions, read_table, text_draw, valid_text, without
+from stageflow.llm.corpus import (
+    broadcast_if_few,
+    id_and_text,
+    in_fold,
+    map_texts,
+    portions,
+    read_table,
+    text_draw,
+    valid_text,
+    without,
+)
 from stageflow.llm.words import alphanumeric_words, character_ngrams
 from stageflow.sources.scratch import materialize
 
@@ -44,7 +54,7 @@ class ToxicityModel:
 
 
 class _Features(NamedTuple):
-    """Each text's distinct ``ngrams`` and their ``values``, delimited by ``offsets``, and its logarithmic ``length``."""
+    """Each text's distinct ``ngrams`` and their ``values``, delimited by ``offsets``, and its log-``length``."""
 
     ngrams: np.ndarray
     values: np.ndarray
@@ -55,7 +65,7 @@ class _Features(NamedTuple):
 def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``text`` and ``toxic`` of the documents that have a label; an id with several is toxic if any says so."""
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    return id_and_text(documents).join(known, "doc_id").drop("doc_id")
+    return id_and_text(documents).join(broadcast_if_few(known), "doc_id").drop("doc_id")
 
 
 def fit_toxicity_model(labelled: DataFrame, rows_per_class: int = 20_000, max_features: int = 2048) -> ToxicityModel:
