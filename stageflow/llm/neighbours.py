@@ -47,8 +47,9 @@ def build_index(vectors: DataFrame, pivots: int = 256, prefix: int = 64, shard_r
     sizes = vectors.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size")
     dimensions, count = sizes.first() or (0, 0)
     vectors = vectors.where(F.size("embedding") == dimensions)
-    drawn = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(pivots).toArrow()
-    points = _matrix(drawn["embedding"])
+    # Twice the number wanted are drawn, since some may be equal.
+    drawn = vectors.where(f"pmod(xxhash64('pivot', vec_id), {max(1, count)}) < {2 * pivots}").select("embedding")
+    points = _matrix(drawn.distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(pivots).toArrow()[0])
     prefix, shards = min(prefix, len(points)), max(1, ceil(count / shard_rows))
     entries = _with_permutations(vectors, points, prefix).selectExpr("*", f"pmod(xxhash64(vec_id), {shards}) AS shard")
     return PermutationIndex(points, prefix, shards, materialize(entries))
