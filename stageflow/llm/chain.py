@@ -1,6 +1,6 @@
 """Forward-backward inference for a linear-chain conditional random field, over many sequences at once."""
 
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -17,8 +17,13 @@ def forward_backward(scores: np.ndarray, offsets: np.ndarray, transitions: np.nd
     steps = ranges(0, lengths)
     step_offsets = offsets_of(np.bincount(steps, minlength=1))
     place = step_offsets[steps] + np.repeat(np.argsort(np.argsort(-lengths)), lengths)
-    by_step = [slice(start, end) for start, end in pairwise(step_offsets.tolist())]
-    moves = [(slice(last.start, last.start + this.stop - this.start), this) for last, this in pairwise(by_step)]
+    edges = step_offsets.tolist()
+
+    def moves(direction: int) -> Iterator[tuple[slice, slice]]:
+        """For each step but the first: the rows that lead into it, and its own."""
+        for step in range(1, len(edges) - 1)[::direction]:
+            last, start, end = edges[step - 1 : step + 2]
+            yield slice(last, last + end - start), slice(start, end)
 
     potentials = np.empty_like(scores)
     potentials[place] = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -26,11 +31,11 @@ def forward_backward(scores: np.ndarray, offsets: np.ndarray, transitions: np.nd
     ones = np.ones((len(weights), 1), scores.dtype)
 
     forward = potentials.copy()
-    for before, here in moves:
+    for before, here in moves(1):
         reached = (forward[before] @ weights) * potentials[here]
         forward[here] = reached / (reached @ ones)
     backward = np.ones_like(potentials)
-    for before, here in reversed(moves):
+    for before, here in moves(-1):
         ahead = (backward[here] * potentials[here]) @ weights.T
         backward[before] = ahead / (ahead @ ones)
 

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     rows = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
     if files.total_bytes(spark, path) < _ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, rows.columns[0])
+        return rows.repartition(cores)
     return rows
 
 

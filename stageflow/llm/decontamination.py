@@ -30,20 +30,21 @@ _TILE_TYPE = pa.list_(pa.struct([(name, pa.int32()) for name in ("item_word", "w
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5
+    documents: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5, min_item_words: int = 4
 ) -> DataFrame:
     """One row per document and item of which its ``tiles`` cover at least ``min_coverage`` of the words.
 
     Words are runs of letters and digits, in lower case. A tile is a run of ``min_match`` or more words in both
     texts, given by its first ``item_word``, its number of ``words`` and its ``start`` and ``end`` in the document's
-    code points. An item shorter than that must occur whole. Ties between tiles go to the earlier one.
+    code points. An item shorter than that must occur whole, and one shorter than ``min_item_words`` is an
+    everyday phrase that matches nothing. Ties between tiles go to the earlier one.
 
     Null text, or text without words, matches nothing on either side. Repeated rows count once, a null id is
     reported as it is, and other columns are ignored.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("the shortest match must be at least 1, and the coverage above 0 and at most 1")
-    items = materialize(_items(benchmark, min_match))
+    items = materialize(_items(benchmark, min_match).where(F.col("item_words") >= max(1, min_item_words)))
     excerpts = _excerpts(id_and_text(documents), items)
     excerpts = materialize(excerpts.withColumn("text_id", F.xxhash64("doc_id", "excerpt", "spans")))
     pairs = _candidate_pairs(excerpts, items, min_coverage)
@@ -65,7 +66,7 @@ def run_benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
-    """The distinct items that have words, each under a key ``item``, with its word hashes and its seeds in order."""
+    """The distinct items, each under a key ``item``, with its word hashes and its seeds in order."""
 
     def describe(portion: pa.RecordBatch) -> dict:
         words = alphanumeric_words(portion["text"])
@@ -85,7 +86,7 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
         }
 
     rows = benchmark.select(F.col("item_id").cast("bigint"), valid_text()).distinct()
-    return map_texts(rows.withColumn("item", F.xxhash64("item_id", "text")), describe, _ITEMS).where("item_words > 0")
+    return map_texts(rows.withColumn("item", F.xxhash64("item_id", "text")), describe, _ITEMS)
 
 
 def _seed_filter(items: DataFrame) -> tuple[np.ndarray, Sequence[int]]:

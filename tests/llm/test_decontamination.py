@@ -58,12 +58,13 @@ def test_contamination_equals_tiling_every_document_with_every_item(spark):
             covered = sum(tile[2] for tile in plain_tiles(pattern, tokens, min(5, len(pattern)))) if pattern else 0
             if covered and covered / len(pattern) >= 0.5:
                 expected.append({"doc_id": doc_id, "item_id": item_id, "coverage": covered / len(pattern)})
-    found = find_contamination(documents(spark, [*enumerate(texts)] * 2), benchmark(spark, [*enumerate(items)] * 2))
+    repeated = documents(spark, [*enumerate(texts)] * 2), benchmark(spark, [*enumerate(items)] * 2)
+    found = find_contamination(*repeated, min_item_words=1)
     assert_same_rows(found.select("doc_id", "item_id", "coverage"), expected)
 
 
 def test_tiles_point_into_the_document(spark):
-    items = benchmark(spark, [(None, "a b c d e f g h i j")])
+    items = benchmark(spark, [(None, "a b c d e f g h i j"), (1, "clean")])
     rows = documents(spark, [(1, "Ü: F g h i j. Then a b c, d e"), (2, "clean"), (None, "a b c d e")])
     found = {row["doc_id"]: row["tiles"] for row in records(find_contamination(rows, items))}
     assert [tuple(tile.values()) for tile in found[1]] == [(0, 5, 19, 29), (5, 5, 3, 12)] and None in found
@@ -72,4 +73,4 @@ def test_tiles_point_into_the_document(spark):
 
 def test_an_empty_side_gives_no_matches(spark):
     assert find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).isEmpty()
-    assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).isEmpty()
+    assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b c d")])).isEmpty()
