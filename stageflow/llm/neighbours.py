@@ -22,6 +22,9 @@ from stageflow.llm.arrays import from_lists, offsets_of, to_lists
 from stageflow.llm.corpus import read_table
 from stageflow.sources.scratch import materialize
 
+_DRAWS_PER_PIVOT = 4
+# Within this share of the largest footrule distance, the pivots are too far away to rank vectors reliably.
+_INDISTINCT_SHARE = 0.25
 _QUERIES_PER_BLOCK = 4096
 _SHARDS_PER_MERGE = 256
 
@@ -37,7 +40,7 @@ class PermutationIndex:
 
 
 def build_index(vectors: DataFrame, pivots: int = 256, prefix: int = 64, shard_rows: int = 8192) -> PermutationIndex:
-    """Index every row ``(vec_id, embedding)``. The only sample is the ``pivots``: distinct vectors drawn by hash.
+    """Index every row ``(vec_id, embedding)``. Only the ``pivots`` come from a sample, of about four rows each.
 
     Rows take no part if their id is null, if their vector is null, zero or holds a null or non-finite component,
     or if it does not have the commonest number of components. Of the rows that share an id, the smallest vector
@@ -47,22 +50,22 @@ def build_index(vectors: DataFrame, pivots: int = 256, prefix: int = 64, shard_r
     sizes = vectors.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size")
     dimensions, count = sizes.first() or (0, 0)
     vectors = vectors.where(F.size("embedding") == dimensions)
-    # Twice the number wanted are drawn, since some may be equal.
-    drawn = vectors.where(f"pmod(xxhash64('pivot', vec_id), {max(1, count)}) < {2 * pivots}").select("embedding")
-    points = _matrix(drawn.distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(pivots).toArrow()[0])
+    drawn = vectors.where(f"pmod(xxhash64('pivot', vec_id), {max(1, count)}) < {_DRAWS_PER_PIVOT * pivots}")
+    points = _far_apart(_matrix(drawn.toArrow().sort_by("vec_id")["embedding"]), pivots)
     prefix, shards = min(prefix, len(points)), max(1, ceil(count / shard_rows))
     entries = _with_permutations(vectors, points, prefix).selectExpr("*", f"pmod(xxhash64(vec_id), {shards}) AS shard")
     return PermutationIndex(points, prefix, shards, materialize(entries))
 
 
 def search(
-    index: PermutationIndex, queries: DataFrame, k: int = 10, rerank_share: float = 0.1, skip_own_id: bool = True
+    index: PermutationIndex, queries: DataFrame, k: int = 10, rerank_share: float = 0.15, skip_own_id: bool = True
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the Euclidean distance in double precision, and ties go to the smaller id. Each shard reranks
-    ``rerank_share`` of its vectors plus twenty per neighbour wanted, and all that tie with them; a share of 1 is
-    exact. Queries are rows ``(vec_id, embedding)`` under the rules of ``build_index``; unusable ones get no rows.
+    ``rerank_share`` of its vectors plus twenty per neighbour wanted, all that tie with them and all of a dense
+    cluster around the query; a share of 1 is exact. Queries are rows ``(vec_id, embedding)`` under the rules of
+    ``build_index``; unusable ones get no rows.
     """
     prefix, pivot_count = index.prefix, len(index.pivots)
     queries = _usable(queries).where(F.size("embedding") == index.pivots.shape[1])
@@ -81,7 +84,8 @@ def search(
         asked = zip(block["vec_id"].to_pylist(), _matrix(block["embedding"]), _matrix(block["permutation"]))
         for query_id, point, permutation in asked if len(ids) else ():
             footrules = files.footrules(permutation)
-            rows = np.flatnonzero(footrules <= np.partition(footrules, reranked - 1)[reranked - 1])
+            limit = max(np.partition(footrules, reranked - 1)[reranked - 1], _INDISTINCT_SHARE * prefix * (prefix + 1))
+            rows = np.flatnonzero(footrules <= limit)
             rows = rows[ids[rows] != query_id] if skip_own_id else rows
             distances = np.sqrt(np.square(points[rows] - point).sum(axis=1))
             best = np.lexsort((ids[rows], distances))[:k]
@@ -95,7 +99,7 @@ def search(
     return _nearest(found, k)
 
 
-def recall(index: PermutationIndex, queries: DataFrame, k: int = 10, rerank_share: float = 0.1) -> float:
+def recall(index: PermutationIndex, queries: DataFrame, k: int = 10, rerank_share: float = 0.15) -> float:
     """The share of the true neighbours, from a comparison with every vector, that ``search`` finds; 1 if none exist."""
     truth, found = search(index, queries, k, 1.0), search(index, queries, k, rerank_share)
     matched = truth.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
@@ -137,6 +141,15 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(column), len(values) // max(1, len(column)))
 
 
+def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` distinct points, each farthest from those before it. Pivots that lie together vote as one."""
+    chosen, distances = [], np.full(len(points), np.inf)
+    while len(chosen) < count and distances.any():
+        chosen.append(distances.argmax())
+        distances = np.minimum(distances, np.square(points - points[chosen[-1]]).sum(axis=1))
+    return points[chosen]
+
+
 def _with_permutations(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
     def permute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -28,8 +28,11 @@ def share_found(found, truth):
     return np.mean([scores.get((row["query_id"], row["vec_id"])) == pytest.approx(row["score"]) for row in truth])
 
 
-def test_recall_over_several_shards_of_unstructured_vectors(spark):
-    points = dict(enumerate(np.random.default_rng(12).normal(size=(12_000, 64)).astype(np.float32).tolist()))
+@pytest.mark.parametrize("spread_of_a_third", [1, 0.01])
+def test_recall_over_several_shards_with_and_without_a_dense_cluster(spark, spread_of_a_third):
+    matrix = np.random.default_rng(12).normal(size=(12_000, 64))
+    matrix[::3] = spread_of_a_third * matrix[::3] + (1 - spread_of_a_third) * matrix[1]
+    points = dict(enumerate(matrix.astype(np.float32).tolist()))
     rows = vectors(spark, points.items())
     index, queries = build_index(rows, shard_rows=5000), rows.where("vec_id % 200 = 0")
     measured = share_found(search(index, queries), true_neighbours(points, range(0, 12_000, 200), 10))
