@@ -6,10 +6,12 @@
    member's shingles travel once per neighbourhood instead of once per candidate pair.
 4. Neighbourhoods are verified in chunks of bounded size. A chunk returns a spanning forest, never its pairs.
 5. Where a neighbourhood took several chunks, only the members that are still outside its main component are
-   compared with the other chunks. A group of near copies of any size therefore costs linear work; only texts
-   that are close to a large group but not linked to it cost a comparison with each of its members.
+   compared with the other chunks. A group of near copies of any size therefore costs linear work.
+6. Where those outsiders fill more than a chunk, as with the many pages of one template, shingle counts first
+   prove which members differ too much to link, and only the others are compared.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,11 +25,12 @@ from stageflow.llm.counting import join_counts
 from stageflow.llm.signatures import Signatures, enumerate_signatures, shingle_sets
 from stageflow.operators.components import connected_components, star_edges
 from stageflow.operators.joins import lookup
-from stageflow.sources.scratch import materialize
+from stageflow.sources.scratch import materialize, materialize_counted
 
 _SHINGLES_PER_SET_IN_CHUNK = 1000
 _MATRIX_CELLS = 1 << 22
 _SETS = "node bigint, digest binary, n_shingles bigint, signatures array<bigint>, shingles binary"
+_HOLDER = ["hub", "node", "component", "text_id", "n_shingles"]
 
 
 @dataclass(frozen=True)
@@ -140,7 +143,14 @@ def _components(sets: DataFrame, given_edges: DataFrame, percent: int, chunk_set
         return components
 
     components = materialize(components)
-    further = _verify(_outsider_tiles(members.where("chunks > 1"), components, chunk_sets), sets, percent)
+    members = lookup(members.where("chunks > 1"), components, "node").withColumn("is_close", F.lit(True))
+    members = _with_outsiders(members.withColumn("component", F.nvl("component", "node")))
+    crowded = members.where("is_outsider").groupBy("hub").agg(_chunks_needed(chunk_sets).alias("chunks"))
+    crowded, crowds = materialize_counted(crowded.where("chunks > 1"))
+    if crowds:
+        reachable = _within_reach(lookup(members, crowded, "hub", "semi"), sets, percent)
+        members = lookup(members, crowded, "hub", "anti").unionByName(_with_outsiders(reachable))
+    further = _verify(_outsider_tiles(members, chunk_sets), sets, percent)
     return connected_components(further.union(components.select("node", "component"))).drop("size")
 
 
@@ -148,18 +158,53 @@ def _chunks_needed(chunk_sets: int) -> Column:
     return F.ceil(F.greatest(F.count("*"), F.sum("n_shingles") / _SHINGLES_PER_SET_IN_CHUNK) / chunk_sets)
 
 
-def _outsider_tiles(members: DataFrame, components: DataFrame, chunk_sets: int) -> DataFrame:
-    """Tiles that set each chunk of a neighbourhood against each chunk of the members outside its main component."""
-    members = materialize(lookup(members, components, "node").withColumn("component", F.nvl("component", "node")))
+def _with_outsiders(members: DataFrame) -> DataFrame:
+    """The members with ``is_outsider``: whether they lie outside the largest component of their neighbourhood."""
+    members = materialize(members.select("hub", "node", "n_shingles", "component", "is_close"))
     main = members.groupBy("hub", "component").count().groupBy("hub")
     main = main.agg(F.expr("max(struct(count, component)).component AS main"))
-    outsiders = materialize(lookup(members, main, "hub").where("component != main"))
-    sizes = outsiders.groupBy("hub").agg(_chunks_needed(chunk_sets).alias("outer_chunks"))
-    probing = lookup(outsiders, sizes, "hub", "inner").withColumn("j", F.expr("explode(sequence(0, chunks - 1))"))
-    probed = lookup(members, sizes, "hub", "inner").withColumn("i", F.expr("explode(sequence(0, outer_chunks - 1))"))
-    return probing.selectExpr(
-        "hub", "node", "pmod(xxhash64(node), outer_chunks) * chunks + j AS tile", "true AS probes", "false AS is_probed"
-    ).union(probed.selectExpr("hub", "node", "i * chunks + pmod(xxhash64(node), chunks)", "false", "true"))
+    return materialize(lookup(members, main, "hub").withColumn("is_outsider", F.expr("component != main")).drop("main"))
+
+
+def _within_reach(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members that could still link to another component of their neighbourhood, with ``is_close``.
+
+    A set's ``own`` shingles occur in no other component there, so they enlarge every such union and no
+    intersection. Its other shingles leave ``room`` for a limited number of a partner's own ones. A set is close if
+    it has room for as many as it has itself; of two sets that link, at least one is.
+    """
+    sets = sets.selectExpr("node", "xxhash64(digest) AS text_id", "n_shingles", "shingles")
+    loaded = lookup(members.drop("n_shingles"), sets, "node", "inner").select(*_HOLDER, "shingles")
+    schema = "".join(f"{name} bigint, " for name in _HOLDER) + "shingles array<bigint>"
+    held = loaded.mapInArrow(_unpack_shingles, schema).selectExpr(*_HOLDER, "explode(shingles) AS shingle")
+    spread = held.groupBy("hub", "shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
+    shared = lookup(held, materialize(spread.where("is_shared")), ["hub", "shingle"], "semi").groupBy(*_HOLDER).count()
+    room = f"(100 * count) DIV {percent} - n_shingles AS room"
+    bounds = materialize(shared.selectExpr("*", "n_shingles - count AS own", room).where("room >= 0"))
+    fewest = bounds.groupBy("hub").agg(F.min("own").alias("fewest"))
+    return lookup(bounds, fewest, "hub").where("room >= fewest").withColumn("is_close", F.expr("own <= room"))
+
+
+def _unpack_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.select(_HOLDER).append_column("shingles", to_lists(*from_binary(batch["shingles"], np.int64)))
+
+
+def _outsider_tiles(members: DataFrame, chunk_sets: int) -> DataFrame:
+    """Two grids of tiles per neighbourhood: close outsiders against all members, and the rest against close ones."""
+    grid, chunks = ["hub", "grid"], _chunks_needed(chunk_sets)
+    probing = members.where("is_outsider").withColumn("grid", F.expr("if(is_close, 0, 1)"))
+    probed = members.withColumn("grid", F.expr("explode(if(is_close, array(0, 1), array(0)))"))
+    heights, widths = probing.groupBy(grid).agg(chunks.alias("height")), probed.groupBy(grid).agg(chunks.alias("width"))
+    shapes = materialize(heights.join(widths, grid))
+    probing = lookup(probing, shapes, grid, "inner").selectExpr(
+        "*", "pmod(xxhash64(node), height) AS i", "explode(sequence(0, width - 1)) AS j", "true AS probes"
+    )
+    probed = lookup(probed, shapes, grid, "inner").selectExpr(
+        "*", "explode(sequence(0, height - 1)) AS i", "pmod(xxhash64(node), width) AS j", "false AS probes"
+    )
+    tile = "2 * (i * width + j) + grid AS tile"
+    return probing.unionByName(probed).selectExpr("hub", "node", tile, "probes", "NOT probes AS is_probed")
 
 
 def _verify(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from stageflow.llm import jaccard
 from stageflow.llm.arrays import offsets_of, owners
 from stageflow.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from stageflow.llm.signatures import enumerate_signatures
@@ -58,6 +59,24 @@ def test_groups_equal_those_of_all_pairs(spark, percent, chunk_sets):
     assert_same_rows(found, groups_by_all_pairs(rows, percent))
 
 
+def test_the_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    def page(name, own_words):
+        return " ".join([*(f"template{n}" for n in range(104)), *(f"{name}.{n}" for n in range(own_words))])
+
+    def counting_verify(tiles, *arguments):
+        shipped.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    shipped, verify = [], jaccard._verify
+    monkeypatch.setattr(jaccard, "_verify", counting_verify)
+    # The template has 100 shingles, so two pages link if they have at most 25 words of their own together.
+    rows = [(n, page(n, 13 + n % 5)) for n in range(300)] + [(300, page(300, 11)), (300, page("again", 24))]
+    expected = groups_by_all_pairs(rows, 80)
+    assert sum(row["component_id"] == 0 for row in expected) == 122
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), chunk_sets=8), expected)
+    assert len(shipped) == 2 and sum(shipped) < 4 * len(rows)
+
+
 def test_the_smallest_id_of_each_group_stays(spark):
     rows = documents(spark, [(3, "a b"), (2, "A  b"), (4, ""), (5, None), (6, "c")])
     kept = drop_near_duplicates(rows)
