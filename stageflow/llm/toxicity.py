@@ -33,8 +33,8 @@ from stageflow.sources.scratch import materialize
 
 _FEATURE_BITS = 22
 _NGRAM_SIZES = (3, 4, 5, 6, 7)
-# Millions of n-grams are tested, so only a strong association is more than chance.
-_MIN_Z_SCORE = 4.0
+# Low enough to admit an insult seen twice among few labels; the sparse fit discards what passes by chance.
+_MIN_Z_SCORE = 3.0
 _SHORT_TEXT_WORDS = 100
 _SWEEPS, _LASSO, _RIDGE = 30, 1.0, 0.5
 
