@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.llm.arrays import offsets_of, owners, ranges
-from stageflow.llm.corpus import id_and_text, portions, read_table, valid_text
+from stageflow.llm.corpus import id_and_text, map_batches, portions, read_table, valid_text
 from stageflow.llm.tokens import Encoder, read_tokenizer
 
 RULES = ("first", "last", "majority", "proportional")
@@ -58,7 +58,7 @@ def attribute_tokens(documents: DataFrame, rule: str = "majority", tokenizer_pat
             encoder = encoder or Encoder(definition)
             yield pa.record_batch(_count_per_section(portion, encoder, rule))
 
-    return _with_complete_sections(documents).mapInArrow(attribute, _SCHEMA)
+    return map_batches(_with_complete_sections(documents), attribute, _SCHEMA)
 
 
 def run_line_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,9 @@ from stageflow.sources.parquet import table_path
 from stageflow.sources.scratch import materialize
 
 PORTION_BYTES = 1 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A whole number of portions of one, two or three megabytes.
+_DEFAULT_BATCH_BYTES = 6 * PORTION_BYTES
 _ROW_GROUP_BYTES = 128 << 20
 _BROADCAST_KEYS = 1_000_000
 
@@ -70,6 +73,19 @@ def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES)
             yield batch.slice(start, end - start)
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for rows with texts. It sets ``BATCH_BYTES`` in a session that has not chosen a value.
+
+    A batch is held several times over outside the executor's heap, which is costly at Spark's default size.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES, None) is None:
+        settings.set(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES))
+    return rows.mapInArrow(work, schema)
+
+
 def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, max_bytes: int = PORTION_BYTES
 ) -> DataFrame:
@@ -79,4 +95,4 @@ def map_texts(
         for portion in portions(batches, max_bytes):
             yield pa.record_batch(work(portion))
 
-    return rows.mapInArrow(each_portion, schema)
+    return map_batches(rows, each_portion, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stageflow.llm.arrays import offsets_of, owners, ranges, to_binary
 from stageflow.llm.complements import Pattern, plan_patterns
-from stageflow.llm.corpus import PORTION_BYTES, id_and_text, portions, read_table
+from stageflow.llm.corpus import PORTION_BYTES, id_and_text, map_batches, portions, read_table
 from stageflow.llm.tokens import Encoder, read_tokenizer
 from stageflow.operators.ordered import numbered
 from stageflow.sources.dataset import summary_frame
@@ -50,7 +50,7 @@ def cut_pieces(
             columns |= {"start": end - length, "length": length, "ids": to_binary(ids, offsets_of(length))}
             yield pa.record_batch(columns)
 
-    return id_and_text(documents).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return map_batches(id_and_text(documents), cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -21,6 +21,7 @@ from stageflow.llm.corpus import (
     broadcast_if_few,
     id_and_text,
     in_fold,
+    map_batches,
     map_texts,
     portions,
     read_table,
@@ -155,7 +156,7 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _log_count_ratios(labelled: DataFrame, clean: int, toxic: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams whose share of toxic texts is most significantly high, and their smoothed log-count ratios."""
-    counts = labelled.mapInArrow(_count_ngrams, "ngram int, clean int, toxic int").groupBy("ngram")
+    counts = map_batches(labelled, _count_ngrams, "ngram int, clean int, toxic int").groupBy("ngram")
     in_clean, in_toxic, prior = F.sum("clean"), F.sum("toxic"), toxic / (clean + toxic)
     held = in_clean + in_toxic
     variance = held * prior * (1 - prior) * (1 - held / (clean + toxic))
