@@ -7,8 +7,10 @@ import numpy as np
 from stageflow.llm.arrays import offsets_of, ranges
 
 
-def forward_backward(scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each position's label probabilities, and the expected number of moves between each two labels.
+def forward_backward(
+    scores: np.ndarray, offsets: np.ndarray, transitions: np.ndarray, count_moves: bool = True
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """Each position's label probabilities and, for training, the expected number of moves between each two labels.
 
     ``scores`` has a row of log-potentials per position, and ``offsets`` delimit the sequences. The rows are
     regrouped by step, longest sequence first, so that one matrix product advances all sequences together.
@@ -39,8 +41,11 @@ def forward_backward(scores: np.ndarray, offsets: np.ndarray, transitions: np.nd
         ahead = (backward[here] * potentials[here]) @ weights.T
         backward[before] = ahead / (ahead @ ones)
 
-    later = np.flatnonzero(steps)
-    left, right = forward[place[later - 1]], (backward * potentials)[place[later]]
-    expected_moves = weights * (left.T @ (right / (((left @ weights) * right) @ ones)))
+    expected_moves = None
+    if count_moves:
+        later = np.flatnonzero(steps)
+        left, right = forward[place[later - 1]], (backward * potentials)[place[later]]
+        expected_moves = weights * (left.T @ (right / (((left @ weights) * right) @ ones)))
     forward *= backward
-    return (forward / (forward @ ones))[place], expected_moves
+    forward /= forward @ ones
+    return forward.take(place, axis=0), expected_moves

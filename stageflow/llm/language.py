@@ -22,6 +22,7 @@ from stageflow.sources.scratch import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 _PORTION_BYTES = 3 << 20
+_WORDS_PER_SLICE = 8192
 _FEATURE_BITS = 17
 _NGRAM_SIZES, _AFFIX_SIZES = (1, 2, 3), (4, 5)
 _STEPS, _PASSAGES_PER_LANGUAGE_AND_STEP, _LEARNING_RATE = 120, 16, 0.1
@@ -53,6 +54,11 @@ class LanguageModel:
         spelled = np.column_stack([row_sums(weights[spelling], offsets) for weights in self.spelling_weights])
         return spelled + evidence @ self.lexicon_weights
 
+    def word_scores(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's score per language, a slice at a time, since features weigh many times what the words do."""
+        starts = range(0, max(1, len(vocabulary)), _WORDS_PER_SLICE)
+        return np.vstack([self.scores(*self.features(vocabulary.slice(start, _WORDS_PER_SLICE))) for start in starts])
+
 
 def fit_language_model(
     labelled: DataFrame, passages_per_language: int = 2000, lexicon_words: int = 100_000
@@ -91,8 +97,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(portion: pa.RecordBatch) -> dict:
         field = LanguageModel(**shared.value)
         words = letter_words(portion["text"])
-        scores = field.scores(*field.features(words.vocabulary))[words.codes]
-        marginals, _ = forward_backward(scores, words.offsets, field.transitions)
+        scores = field.word_scores(words.vocabulary)[words.codes]
+        marginals, _ = forward_backward(scores, words.offsets, field.transitions, count_moves=False)
         counts, names = np.diff(words.offsets), np.array(field.languages, object)
         shares = row_sums(marginals.astype(float), words.offsets) / np.maximum(counts, 1)[:, None]
         predicted = np.where(counts > 0, names[shares.argmax(axis=1)], UNDETERMINED)
