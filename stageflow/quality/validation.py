@@ -3,6 +3,7 @@
 All keys, unique values and foreign keys are checked in one shuffle of narrow claims. A row holds its key
 and its unique value, and needs the keys of its parents. Counting the holders of each claimed value shows
 those held more than once and those needed but not held; only these offenders are joined back to the rows.
+All rows of a table also hold one common value, whose holders are the table's row count.
 """
 
 from collections import Counter
@@ -18,14 +19,15 @@ from stageflow.quality.violations import overfull_owners
 from stageflow.schema import SPECS, Tables, TableSpec
 from stageflow.session import for_each, together
 from stageflow.sources.dataset import open_tables, summary_frame
-from stageflow.sources.scratch import materialize, scratch_scope
+from stageflow.sources.scratch import materialize, materialize_measured, scratch_scope
 from stageflow.sources.store import Store
 
 KINDS = ("not_null", "primary_key", "unique", "foreign_key", "check", "type", "capacity")
 
 # A claimed value: the number of the set of values that it belongs to, up to two ids and a text.
 _VALUE = ["domain", "first", "second", "text"]
-_DOMAINS = [(name, kind) for name in SPECS for kind in ("primary_key", "unique", "capacity")]
+_DOMAINS = [(name, kind) for name in SPECS for kind in ("primary_key", "unique", "capacity", "rows")]
+_ROW_DOMAINS = {name: _DOMAINS.index((name, "rows")) for name in SPECS}
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,13 @@ class Validation:
 def validate_dataset(spark: SparkSession, tables: Tables) -> Validation:
     """Judge stored tables as they are: a faulty parent still exists, and all rows of a clash are at fault."""
     judged = for_each(spark, SPECS, lambda name: _Table(SPECS[name], tables[name]))
-    names = stack(tables[name].selectExpr(f"'{name}' AS table_name") for name in SPECS)
-    offenders, suspects, row_counts = together(
+    sizes = {name: F.expr(f"sum(if(domain = {domain}, holders, 0))") for name, domain in _ROW_DOMAINS.items()}
+    (offenders, measured), suspects = together(
         spark,
-        lambda: materialize(_offenders(judged)),
+        lambda: materialize_measured(_offenders(judged), **sizes),
         lambda: stack(table.suspects(number) for number, table in enumerate(judged.values())),
-        lambda: Counter(dict(names.groupBy("table_name").count().collect())),
     )
+    row_counts = Counter({name: measured[name] or 0 for name in SPECS})
     legend = summary_frame(
         spark,
         (
@@ -92,6 +94,7 @@ class _Table:
             owner = spec.capacity.owner_id
             self.claims[Rule("capacity", owner)] = self._claim(spec.name, "capacity", [owner])
         self.rules = list(self.claims | self.faults)
+        self.presence = self._claim(spec.name, "rows", [])
 
     def _claim(self, table: str, kind: str, columns: Sequence[str]) -> str:
         first, second, *_ = [*(column for column in columns if self.spec[column].type == "bigint"), "0L", "0L"]
@@ -115,17 +118,17 @@ class _Table:
 
 
 def _offenders(tables: Mapping[str, _Table]) -> DataFrame:
-    """The claimed values whose number of ``holders`` is not one, and the owners that are overfull."""
+    """The claimed values whose number of ``holders`` is not one, the owners that are overfull, and the row counts."""
     parsed = {name: table.rows for name, table in tables.items()}
     counted, overfull = [], []
     for table in tables.values():
         claims = ", ".join(f"struct({claim})" for rule, claim in table.claims.items() if rule.kind != "capacity")
-        counted.append(table.rows.selectExpr(f"inline(array({claims}))"))
+        counted.append(table.rows.selectExpr(f"inline(array({claims}, struct({table.presence})))"))
         for claim in (claim for rule, claim in table.claims.items() if rule.kind == "capacity"):
             owners = overfull_owners(parsed, table.spec).selectExpr(f"inline(array(struct({claim})))")
             overfull.append(owners.selectExpr(*_VALUE, "1L AS holders").distinct())
     held = stack(counted).dropna().groupBy(*_VALUE).agg(F.expr("count_if(holds) AS holders"))
-    return stack([held.where("holders != 1"), *overfull])
+    return stack([held.where((F.col("holders") != 1) | F.col("domain").isin(*_ROW_DOMAINS.values())), *overfull])
 
 
 def run_validate_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
