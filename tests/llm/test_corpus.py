@@ -1,9 +1,15 @@
 """Texts reach the tasks whole, in batches of bounded size."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
+from stageflow.llm.backoff import score_documents
 from stageflow.llm.corpus import BATCH_BYTES, map_batches
+from stageflow.llm.jaccard import near_duplicate_groups
+from tests.llm.support import ODD_TEXTS, documents, edited, prose
+from tests.support.compare import assert_same_rows, records
 
 
 @pytest.mark.parametrize(("chosen", "most_rows"), [(None, 63), ("1m", 11)])
@@ -17,3 +23,13 @@ def test_batches_are_small_unless_the_session_chose_their_size(spark, configure,
     texts = spark.range(0, 200, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS text")
     sizes = [row.rows for row in map_batches(texts, measure, "rows bigint").collect()]
     assert (sum(sizes), max(sizes)) == (200, most_rows)
+
+
+@pytest.mark.parametrize("operator", [score_documents, near_duplicate_groups])
+def test_groups_that_arrive_in_many_batches_give_the_same_result(spark, configure, operator):
+    draw = random.Random(14)
+    base = prose(draw, 100)
+    rows = documents(spark, enumerate([*ODD_TEXTS, *(edited(draw, base, n % 4) for n in range(40))]))
+    expected = records(operator(rows))
+    configure(BATCH_BYTES, 200)
+    assert_same_rows(operator(rows), expected)
