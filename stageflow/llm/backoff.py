@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.llm.arrays import mix, owners, ranges, row_sums, to_lists
-from stageflow.llm.corpus import id_and_text, read_table
+from stageflow.llm.corpus import id_and_text, read_table, split_repeats
 from stageflow.llm.counting import join_counts
 from stageflow.llm.words import spaced_words, window_hashes
 
 _SCHEMA = "doc_id bigint, n_words bigint, log_score double, words_by_order array<bigint>"
+_REPEATS_PER_RUN = 10_000
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,8 @@ def score_documents(
             counts = [total - own for total, own in zip(counts, _own_counts(ngrams))]
         return _sum_scores(ngrams, counts, backoff)
 
-    def digested(rows: DataFrame) -> DataFrame:
-        return id_and_text(rows).withColumn("digest", F.xxhash64("text"))
-
-    counted = None if leave_own_out else digested(corpus)
-    scores = join_counts(digested(documents), lambda block: _explode(block, order), finish, _SCHEMA, counted)
+    counted = None if leave_own_out else _told_apart(corpus)
+    scores = join_counts(_told_apart(documents), lambda block: _explode(block, order), finish, _SCHEMA, counted)
     return scores.withColumn("perplexity", F.expr("exp(try_divide(-log_score, n_words))"))
 
 
@@ -69,6 +67,17 @@ def run_backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_documents(read_table(spark, folder, "documents"))
 
 
+def _told_apart(documents: DataFrame) -> DataFrame:
+    """Every row with a ``digest`` of its own. Repeats are numbered, so that they spread over the blocks."""
+    rows = id_and_text(documents).withColumn("digest", F.xxhash64("doc_id", "text"))
+    single, repeated = split_repeats(rows, "digest", rows)
+    runs = repeated.groupBy(rows.columns).count()
+    runs = runs.selectExpr("*", f"explode(sequence(1, count, {_REPEATS_PER_RUN})) AS first")
+    runs = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism, "digest", "first")
+    numbered = runs.selectExpr("*", f"explode(sequence(first, least(first + {_REPEATS_PER_RUN - 1}, count))) AS number")
+    return single.union(numbered.selectExpr("doc_id", "text", "xxhash64(digest, number) AS digest"))
+
+
 def _explode(block: pa.Table, order: int) -> _Ngrams:
     words = spaced_words(block["text"])
     hashes, places = words.hashes(), ranges(0, np.diff(words.offsets))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stageflow.llm.arrays import run_starts
 from stageflow.sources import files
 from stageflow.sources.parquet import table_path
-from stageflow.sources.scratch import materialize
+from stageflow.sources.scratch import materialize, materialize_counted
 
 PORTION_BYTES = 1 << 20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -64,6 +64,19 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def split_repeats(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is null or occurs at most once in ``keys``, and the others.
+
+    This lets repeated rows be merged without a shuffle of the rest. Where none repeats, the rows are read only once.
+    """
+    repeated, count = materialize_counted(keys.groupBy(key).count().where("count > 1").select(key))
+    if not count:
+        return rows, rows.limit(0)
+    repeated = F.broadcast(repeated) if count <= _BROADCAST_KEYS else repeated
+    matches = rows[key] == repeated[key]
+    return rows.join(repeated, matches, "left_anti"), rows.join(repeated, matches, "left_semi")
+
+
 def portions(batches: Iterable[pa.RecordBatch], max_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``max_bytes`` of ``text``. A text is never cut."""
     for batch in batches:

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stageflow.llm.counting import join_counts
+
 ODD_TEXTS = [
     None,
     "",
@@ -34,6 +36,19 @@ def documents(spark: SparkSession, rows: Iterable[tuple], **more: pa.DataType) -
     return table(spark, rows, doc_id=pa.int64(), text=pa.string(), **more)
 
 
+def limit_blocks(monkeypatch, module, rows: int) -> None:
+    """Make an operator fail if any block that it counts keys in holds more than so many rows."""
+
+    def checked(texts, explode, *arguments):
+        def explode_if_small(block):
+            assert len(block) <= rows
+            return explode(block)
+
+        return join_counts(texts, explode_if_small, *arguments)
+
+    monkeypatch.setattr(module, "join_counts", checked)
+
+
 def prose(draw: random.Random, words: int, syllables: str = "ba de ki lo mu na pe ri so tu va ze") -> str:
     return " ".join("".join(draw.choices(syllables.split(), k=draw.randint(1, 3))) for _ in range(words))
 

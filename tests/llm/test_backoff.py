@@ -6,9 +6,10 @@ from math import exp, log
 
 import pytest
 
+from stageflow.llm import backoff
 from stageflow.llm.backoff import score_documents
 from stageflow.llm.counting import BLOCK_BYTES
-from tests.llm.support import ODD_TEXTS, documents, prose, spaced
+from tests.llm.support import ODD_TEXTS, documents, limit_blocks, prose, spaced
 from tests.support.compare import assert_same_rows
 
 
@@ -54,5 +55,16 @@ def test_documents_are_scored_against_another_corpus(spark, other):
     assert_same_rows(score_documents(documents(spark, rows), documents(spark, other)), expected)
 
 
+def test_repeats_of_one_row_are_all_scored_and_spread_over_the_blocks(spark, configure, monkeypatch):
+    configure(BLOCK_BYTES, 100_000)
+    limit_blocks(monkeypatch, backoff, 1000)
+    repeats = {(1, "a b c"): 20_001, (None, "a b d"): 3000, (2, "b c d e"): 1}
+    rows = list(Counter(repeats).elements())
+    counts = ngram_counts((text for _, text in rows), 3)
+    expected = [scored(*row, counts - ngram_counts(row[1:], 3), 3) | {"count": n} for row, n in repeats.items()]
+    scores = score_documents(documents(spark, rows))
+    assert_same_rows(scores.groupBy(scores.columns).count(), expected)
+
+
 def test_no_documents_give_no_scores(spark):
     assert score_documents(documents(spark, [])).isEmpty()
