@@ -5,7 +5,7 @@ that the one before it kept, and its result is written to the shared folder befo
 
 The filters decide by ``doc_id`` and pass every column on untouched, so rows that share an id stay or go
 together. A row without an id cannot be accounted for and goes in the first stage. Null and empty texts go in
-the second, and no documents give no sequences.
+the second, and the third keeps one of the rows with the same id and text. No documents give no sequences.
 """
 
 import sys

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.llm.arrays import from_binary, offsets_of, owners, run_starts, to_binary, to_lists
-from stageflow.llm.corpus import id_and_text, read_table, without
+from stageflow.llm.corpus import id_and_text, read_table, split_repeats, without
 from stageflow.llm.counting import join_counts
 from stageflow.llm.signatures import Signatures, enumerate_signatures, shingle_sets
 from stageflow.operators.components import connected_components, star_edges
@@ -72,8 +72,14 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their group."""
-    return without(documents, near_duplicate_groups(documents, percent, shingle_words).where("doc_id != component_id"))
+    """The documents, with all their columns, that have the smallest id of their group.
+
+    Of rows with the same id and text, one stays. Rows with a null id belong to no group, and all stay.
+    """
+    groups = materialize(near_duplicate_groups(documents, percent, shingle_words))
+    kept = without(documents, groups.where("doc_id != component_id"))
+    single, repeated = split_repeats(kept, "doc_id", groups.where("doc_id = component_id"))
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +90,10 @@ def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def _representative_sets(texts: DataFrame, members: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Per distinct text: its smallest id as ``node``, the ``signatures`` it posts and, if any, its ``shingles``."""
     firsts = members.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = lookup(members, firsts, "digest").where("doc_id != first")
+    copies = lookup(members, firsts, "digest").where("doc_id != first").distinct()
+    # Repeats of a row would all share one block, however many there are.
+    single, repeated = split_repeats(texts, "doc_id", members)
+    texts = single.union(repeated.distinct())
     # A marker follows each copy into its block, which spares a join of the texts themselves.
     markers = copies.selectExpr("doc_id", "'' AS text", "digest", "true AS is_marker")
     rows = texts.withColumn("is_marker", F.lit(False)).unionByName(markers)
