@@ -10,7 +10,7 @@ no shuffle, and the work is linear in a page's size at any depth of nesting.
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,7 @@ _FURNITURE_WORDS = frozenset(
     " sponsored subscribe toolbar widget".split()
 )
 _MENU_TAGS = frozenset("body div ol section ul".split())
+_LAYOUT_TAGS = frozenset({"div", "form", "section"})
 # What marks the main text, in the same way.
 _CONTENT_TAGS = frozenset({"article", "main"})
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -138,7 +139,8 @@ def _upwards(element: Element | None) -> Iterator[Element]:
 def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
     """Whether each block lies outside all furniture, which includes containers of little but links.
 
-    Whatever wraps the ``main`` element, or an article with the page's heading, is layout and not furniture.
+    Whatever wraps the ``main`` element, or an article with the page's heading, is layout and not furniture. If
+    nothing but links is left, so is a form or named container around the heading and most of the long paragraphs.
     """
     headed, wrappers = set(), set()
     for element in reversed(elements):
@@ -146,13 +148,25 @@ def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[boo
             headed.add(element.parent)
         if element in wrappers or element.tag == "main" or element.tag == "article" and element in headed:
             wrappers |= {element, element.parent}
-    prose = [0, *accumulate(block.link_chars < _MENU_LINK_DENSITY * len(block.text) for block in blocks)]
-    furniture = set()
-    for element in (element for element in elements if element not in wrappers):
-        is_menu = element.tag in _MENU_TAGS and prose[element.end] == prose[element.first] and element not in headed
-        if is_menu or element.parent in furniture or _is_furniture(element.tag, element.attributes):
-            furniture.add(element)
-    return [block.element not in furniture for block in blocks]
+    is_prose = [block.link_chars < _MENU_LINK_DENSITY * len(block.text) for block in blocks]
+    prose = [0, *accumulate(is_prose)]
+
+    def kept(layout: set[Element]) -> list[bool]:
+        furniture = set()
+        for element in (element for element in elements if element not in wrappers):
+            is_menu = element.tag in _MENU_TAGS and prose[element.end] == prose[element.first] and element not in headed
+            if is_menu or element.parent in furniture:
+                furniture.add(element)
+            elif element not in layout and _is_furniture(element.tag, element.attributes):
+                furniture.add(element)
+        return [block.element not in furniture for block in blocks]
+
+    is_kept = kept(set())
+    if any(compress(is_prose, is_kept)):
+        return is_kept
+    long = [0, *accumulate(len(block.text) - block.link_chars >= _PROSE_CHARS for block in blocks)]
+    around_heading = (element for element in elements if element in headed and element.tag in _LAYOUT_TAGS)
+    return kept({element for element in around_heading if 2 * (long[element.end] - long[element.first]) > long[-1]})
 
 
 def _points(blocks: list[Block]) -> dict[Element, float]:
