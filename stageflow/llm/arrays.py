@@ -46,11 +46,41 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
+def equal_groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of non-negative 64-bit values in order of value, and the offsets of the groups of equal ones.
+
+    Each place rides below its value's leading bits through a plain sort, which is several times faster than
+    ``np.argsort``. Only values that differ in their last bits alone are left for a second, merging sort.
+    """
+    place_bits = len(values).bit_length()
+    packed = values.view(np.uint64) >> max(0, int(values.max(initial=0)).bit_length() + place_bits - 64)
+    packed <<= place_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    places = packed.view(np.int64)
+    ordered = values[places]
+    if (ordered[1:] < ordered[:-1]).any():
+        merged = np.argsort(ordered, kind="stable")
+        places, ordered = places[merged], ordered[merged]
+    return places, np.flatnonzero(np.append(run_starts(ordered), True))
+
+
+def to_members(per_group: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each group's figure at the places of all its members, for the groups of ``equal_groups``."""
+    figures = np.empty(len(places), per_group.dtype)
+    figures[places] = np.repeat(per_group, np.diff(offsets))
+    return figures
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit words one to one, with the shifts and multipliers of the SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.llm.arrays import mix, owners, ranges, row_sums, to_lists
+from stageflow.llm.arrays import equal_groups, mix, owners, ranges, row_sums, to_lists, to_members
 from stageflow.llm.corpus import id_and_text, read_table, split_repeats
 from stageflow.llm.counting import join_counts
 from stageflow.llm.words import spaced_words, window_hashes
@@ -91,8 +91,8 @@ def _own_counts(ngrams: _Ngrams) -> list[np.ndarray]:
     document = owners(ngrams.offsets)
     salts, counts = mix(document.view(np.uint64)), [np.diff(ngrams.offsets)[document]]
     for ends, keys in zip(ngrams.ends[1:], ngrams.keys[1:]):
-        _, group, sizes = np.unique(keys ^ salts[ends], return_inverse=True, return_counts=True)
-        counts.append(sizes[group])
+        places, offsets = equal_groups(keys ^ salts[ends])
+        counts.append(to_members(np.diff(offsets), places, offsets))
     return counts
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageflow.llm.arrays import from_binary, offsets_of, row_sums, run_starts, to_binary
+from stageflow.llm.arrays import equal_groups, from_binary, offsets_of, run_starts, to_binary, to_members
 from stageflow.llm.corpus import map_texts
 
 BLOCK_BYTES = "spark.stageflow.textBlockBytes"
@@ -79,7 +79,7 @@ def join_counts(
         counts = []
         for table, keys in enumerate(exploded.keys):
             totals, _ = _from_varints(answers["counts"].filter(answers["table"].to_numpy() == table))
-            counts.append(totals[np.unique(_slots(keys, partitions), return_inverse=True)[1]])
+            counts.append(to_members(totals, *equal_groups(_slots(keys, partitions))))
         return pa.table(finish(exploded, counts))
 
     cells = senders.groupBy("block").applyInArrow(send, _CELLS)
@@ -134,12 +134,10 @@ def _count_and_join(cells: pa.Table) -> pa.Table:
     gaps, offsets = _from_varints(cells["keys"])
     running = offsets_of(gaps)
     keys = running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets))
-    order = np.argsort(keys)
-    key_offsets = np.append(np.flatnonzero(run_starts(keys[order])), len(keys))
-    count_table = row_sums(_from_varints(cells["counts"])[0][order], key_offsets)
+    places, key_offsets = equal_groups(keys)
+    count_table = np.diff(offsets_of(_from_varints(cells["counts"])[0][places])[key_offsets])
 
-    joined = np.empty_like(keys)
-    joined[order] = np.repeat(count_table, np.diff(key_offsets))
+    joined = to_members(count_table, places, key_offsets)
     answers = cells.select(["block", "table", "partition"]).append_column("counts", _to_varints(joined, offsets))
     return answers.filter(cells["block"].to_numpy() >= 0)
 
