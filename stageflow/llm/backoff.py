@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stageflow.llm.arrays import equal_groups, mix, owners, ranges, row_sums, to_lists, to_members
 from stageflow.llm.corpus import id_and_text, read_table, split_repeats
 from stageflow.llm.counting import join_counts
-from stageflow.llm.words import spaced_words, window_hashes
+from stageflow.llm.words import spaced_word_hashes, window_hashes
 
 _SCHEMA = "doc_id bigint, n_words bigint, log_score double, words_by_order array<bigint>"
 _REPEATS_PER_RUN = 10_000
@@ -79,11 +79,11 @@ def _told_apart(documents: DataFrame) -> DataFrame:
 
 
 def _explode(block: pa.Table, order: int) -> _Ngrams:
-    words = spaced_words(block["text"])
-    hashes, places = words.hashes(), ranges(0, np.diff(words.offsets))
-    ends = [np.flatnonzero(places + 1 >= size) for size in range(order + 1)]
-    keys = [window_hashes(hashes, size)[ends[size] + 1 - size] for size in range(1, order + 1)]
-    return _Ngrams(block["doc_id"], words.offsets, ends, [np.zeros_like(hashes), *keys])
+    hashes, offsets = spaced_word_hashes(block["text"])
+    words_so_far = ranges(1, np.diff(offsets))
+    ends = [np.flatnonzero(words_so_far >= size) for size in range(order + 1)]
+    keys = [window_hashes(hashes, size)[ends[size] - (size - 1)] for size in range(1, order + 1)]
+    return _Ngrams(block["doc_id"], offsets, ends, [np.zeros_like(hashes), *keys])
 
 
 def _own_counts(ngrams: _Ngrams) -> list[np.ndarray]:

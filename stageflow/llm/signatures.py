@@ -11,12 +11,13 @@ projections out of the join, and loses no pair: the first signature that two sim
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from stageflow.llm.arrays import distinct, mix, offsets_of, owners, ranges, take_rows
-from stageflow.llm.words import spaced_words, window_hashes
+from stageflow.llm.words import spaced_word_hashes, window_hashes
 
 _PARTS = 3
 # With a few partitions to spare, even the smallest sets have enough projections that are not empty.
@@ -52,12 +53,11 @@ class Signatures:
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct word shingles as sorted 64-bit hashes and offsets. A shorter text is one shingle."""
-    words = spaced_words(texts)
-    hashes = words.hashes()
+    hashes, offsets = spaced_word_hashes(texts)
     windows = window_hashes(hashes, size)
     sets = [
         distinct(windows[start : end - size + 1]) if end - start >= size else window_hashes(hashes[start:end], size)[:1]
-        for start, end in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist())
+        for start, end in pairwise(offsets.tolist())
     ]
     return np.concatenate([hashes[:0], *sets]), offsets_of(list(map(len, sets)))
 

@@ -11,10 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from stageflow.llm.arrays import mix, offsets_of, ranges, to_binary
+from stageflow.llm.arrays import from_binary, mix, offsets_of, ranges, to_binary
 
 # The odd multiplier of all polynomial hashes: 2^64 divided by the golden ratio.
 BASE = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LONG_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,28 @@ class Words:
         return np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(len(self.codes))
 
 
-def spaced_words(texts: pa.Array) -> Words:
-    """Whatever stands between ASCII white space, with A to Z in lower case."""
-    return _split(texts, lambda points: (points != 0x20) & ((points < 0x09) | (points > 0x0D)), pc.ascii_lower)
+def spaced_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes, with offsets, of whatever stands between ASCII white space, with A to Z in lower case.
+
+    These words need neither decoding nor a vocabulary: they are hashed where they lie, eight bytes at a time.
+    """
+    data, text_offsets = from_binary(pc.ascii_lower(texts))
+    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    is_edge = np.ones(len(data) + 1, bool)
+    is_edge[1:-1] = inside[1:] != inside[:-1]
+    is_edge[text_offsets] = True
+    starts = np.flatnonzero(inside & is_edge[:-1])
+    sizes = np.flatnonzero(inside & is_edge[1:]) + 1 - starts
+
+    eight_bytes = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    hashes, longer = sizes.view(np.uint64) * BASE, slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        part = eight_bytes[starts[longer] + done] & _FIRST_BYTES[np.minimum(sizes[longer] - done, 8)]
+        hashes[longer] = mix(hashes[longer] ^ part)
+        longer = np.flatnonzero(sizes > done + 8)
+    for word in longer:
+        hashes[word] = xxh3_64_intdigest(data[starts[word] : starts[word] + sizes[word]])
+    return hashes, np.searchsorted(starts, text_offsets)
 
 
 def letter_words(texts: pa.Array) -> Words:
