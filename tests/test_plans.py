@@ -114,6 +114,29 @@ def test_one_unfinished_export_sends_every_table_to_csv(spark, dirty, made, tmp_
         assert_same_rows(spark.sql(f"SELECT * FROM {name}"), dirty.rows[name])
 
 
+def as_unmarked_folders(data, folder: Path) -> str:
+    for name in ANALYSIS_TABLES:
+        table = pyarrow.parquet.read_table(f"{data.folder}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for number, part in enumerate((table[:5], table[5:])):
+            pyarrow.parquet.write_table(part, folder / f"{name}.parquet" / f"part-{number}.parquet")
+    return str(folder)
+
+
+def test_insights_come_from_an_export_whose_writer_leaves_no_markers(spark, dirty, tmp_path):
+    run_publish_insights(spark, as_unmarked_folders(dirty, tmp_path), str(tmp_path / "out"))
+    assert_insights_saved(Store(spark, str(tmp_path / "out")), dirty)
+
+
+@pytest.mark.parametrize("entry", ["part-2.parquet", "_temporary", "_SUCCESS"])
+def test_a_cut_file_a_pending_write_or_a_lone_marker_make_an_export_unfinished(spark, dirty, tmp_path, entry):
+    folder = as_unmarked_folders(dirty, tmp_path)
+    # The cut-off content is made up for the test.
+    (tmp_path / "mentor.parquet" / entry).write_bytes(b"PAR1 and no footer")
+    with pytest.raises(FileNotFoundError, match="mentors.csv"):
+        open_dataset(spark, folder)
+
+
 def test_a_run_stops_at_a_failed_stage_and_restarts_there(spark, tmp_path, monkeypatch, capsys):
     def full_disk(*_):
         raise OSError("no space left")
