@@ -1,29 +1,41 @@
 """Suggesting a track from the words of a project's whole title and description, by naive Bayes.
 
-The model is two tables, ``track_prior`` and ``track_word``, and projects are scored by joining their words to
-them. Every track name and every word takes part, however many there are.
+The model is two tables, ``track_prior`` and ``track_word``. Every track name and every word takes part, however
+many there are. Common words occur with nearly every name, so a join on words would shuffle a row per project and
+name. Instead, blocks of projects meet shards of the names, and each such tile returns one row per project.
 """
 
 from datetime import date
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy
+import pyarrow
+from pyarrow import compute
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.learning.models import DEFAULT_HOLDOUT_START, split_teams
 from stageflow.operators.joins import lookup
 from stageflow.schema import Tables
+from stageflow.session import rows_per_task
 from stageflow.sources.dataset import open_tables
-from stageflow.sources.scratch import materialize
+from stageflow.sources.scratch import materialize, materialize_measured
 from stageflow.sources.store import Store
 from stageflow.views import keyed
 
 _SMOOTHING = 0.5
+# The words on either side of a tile, as a multiple of the rows per task.
+_TILE_WORDS = 10
+_MIN_BLOCK_PROJECTS = 1_000
+_LEADING_NAMES = 16
+_BRANCHES = 6
+# Rounding keeps the order of summation from deciding between names that tie.
+_COST_PLACES = 6
 
 
-def _word_counts(projects: DataFrame, per: str) -> DataFrame:
+def _words() -> Column:
     text = F.expr("lower(upper(concat_ws(' ', title, description)))")
-    word = F.explode(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    return projects.select(per, word.alias("word")).groupBy(per, "word").count()
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def fit_track_model(training: DataFrame) -> Tables:
@@ -31,7 +43,8 @@ def fit_track_model(training: DataFrame) -> Tables:
 
     A name scores its ``prior``, its ``baseline`` for each known word, and a ``gain`` for each word seen with it.
     """
-    counts = materialize(_word_counts(training, "track_name"))
+    uses = training.select("track_name", F.explode(_words()).alias("word"))
+    counts = materialize(uses.groupBy("track_name", "word").count())
     vocabulary = max(1, counts.select("word").distinct().count())
     totals = counts.groupBy("track_name").agg(F.expr("sum(count) AS words"))
     names = training.groupBy("track_name").count().join(totals, "track_name", "left")
@@ -48,18 +61,84 @@ def with_suggested_track(projects: DataFrame, model: Tables) -> DataFrame:
     It is the likeliest name that shares a word with the project, else the commonest, and null for an empty model.
     """
     priors, gains = model["track_prior"], model["track_word"]
-    words = materialize(lookup(_word_counts(projects, "project_id"), gains.select("word").distinct(), "word", "semi"))
-    lengths = words.groupBy("project_id").agg(F.expr("sum(count) AS words"))
-    evidence = words.join(gains, "word").groupBy("project_id", "track_name").agg(F.expr("sum(count * gain) AS gain"))
-    # Rounding keeps the order of summation from deciding between names that tie.
-    cost = "round(-(prior + words * baseline + gain), 6)"
-    scored = lookup(lookup(evidence, priors, "track_name"), lengths, "project_id").groupBy("project_id")
-    best = scored.agg(F.expr(f"min(struct({cost}, track_name)).track_name AS suggested_track"))
+    finalists = _finalists(projects.select("project_id", _words().alias("words")), priors, gains)
+    best = finalists.groupBy("project_id").agg(F.expr("min(struct(cost, track_name)).track_name AS suggested_track"))
     commonest = priors.selectExpr("min(struct(-prior, track_name)).track_name").first()[0]
     suggested = lookup(projects, best, "project_id")
     return suggested.withColumn("suggested_track", F.coalesce("suggested_track", F.lit(commonest)))
 
 
+def _finalists(texts: DataFrame, priors: DataFrame, gains: DataFrame) -> DataFrame:
+    """For each project and shard of the names, the ``track_name`` of the lowest ``cost``."""
+    spark = texts.sparkSession
+    all_words, tile_words = F.expr("nvl(sum(size(words)), 0)"), _TILE_WORDS * rows_per_task(spark)
+    entries = gains.groupBy("track_name").agg(F.expr("collect_list(struct(word, gain)) AS seen"))
+    entries = entries.selectExpr("track_name", "seen.word AS words", "seen.gain AS gains")
+    names, learnt = materialize_measured(priors.join(entries, "track_name"), words=all_words)
+    texts, asked = materialize_measured(texts, words=all_words)
+    for_cores = min(spark.sparkContext.defaultParallelism, asked["count"] // _MIN_BLOCK_PROJECTS)
+    blocks, shards = max(asked["words"] // tile_words + 1, for_cores), learnt["words"] // tile_words + 1
+
+    uses = texts.selectExpr("project_id", "explode(words) AS word")
+    unknown = lookup(uses, gains.select("word").distinct(), "word", "anti").groupBy("project_id").count()
+    texts = lookup(texts.where("size(words) > 0"), materialize(unknown), "project_id").selectExpr(
+        "project_id",
+        "words",
+        "size(words) - nvl(count, 0) AS known",
+        f"pmod(xxhash64(project_id), {blocks}) AS block",
+        f"explode(sequence(0L, {shards - 1})) AS shard",
+    )
+    # The commonest names are in every shard, where their scores rule out most of the others early.
+    leading = [row.track_name for row in priors.orderBy(F.desc("prior")).limit(_LEADING_NAMES).collect()]
+    homes = F.when(F.col("track_name").isin(leading), F.expr(f"sequence(0L, {shards - 1})"))
+    names = names.withColumn("shard", F.explode(homes.otherwise(F.array(F.pmod(F.xxhash64("track_name"), shards)))))
+    names = names.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
+    tile = ["block", "shard"]
+    texts, names = (side.repartition(blocks * shards, *tile).groupBy(*tile) for side in (texts, names))
+    return _cheapest_names(texts, names, uses.schema["project_id"].dataType.simpleString())
+
+
+def _cheapest_names(texts: GroupedData, names: GroupedData, id_type: str) -> DataFrame:
+    """Search each tile exactly. A range of names scores at most its best prior plus its best term for each word,
+    so a project skips the ranges that cannot reach the best name that it has met.
+    """
+
+    def search_tile(projects: pyarrow.Table, model: pyarrow.Table) -> pyarrow.Table:
+        model = model.sort_by([("prior", "descending"), ("baseline", "ascending")])
+        seen = compute.list_flatten(model["words"].combine_chunks()).dictionary_encode()
+        seen_words, gain = seen.indices.to_numpy(), compute.list_flatten(model["gains"].combine_chunks()).to_numpy()
+        prior, baseline, known = model["prior"].to_numpy(), model["baseline"].to_numpy(), projects["known"].to_numpy()
+        widths = compute.list_value_length(model["words"]).to_numpy()
+        edges, unseen = numpy.append(0, widths.cumsum()), len(seen.dictionary)
+        alphabetical = compute.rank(model["track_name"].combine_chunks()).to_numpy()
+        lowest, chosen = numpy.full(len(projects), numpy.inf), numpy.zeros(len(projects), int)
+
+        def search(first: int, end: int, rows: numpy.ndarray, sizes: numpy.ndarray, words: numpy.ndarray) -> None:
+            span, top, lift = slice(edges[first], edges[end]), baseline[first:end].max(), numpy.zeros(unseen + 1)
+            numpy.maximum.at(lift, seen_words[span], gain[span] + (baseline[first:end] - top).repeat(widths[first:end]))
+            evidence = numpy.add.reduceat(lift[words], sizes.cumsum() - sizes)
+            cost = numpy.round(-(prior[first] + known[rows] * top + evidence), _COST_PLACES)
+            if end - first == 1:
+                wins_tie = (cost == lowest[rows]) & (alphabetical[first] < alphabetical[chosen[rows]])
+                wins = (evidence > 0) & ((cost < lowest[rows]) | wins_tie)
+                lowest[rows[wins]], chosen[rows[wins]] = cost[wins], first
+            elif (is_open := cost <= lowest[rows] + 2 * 10.0**-_COST_PLACES).any():
+                left = rows[is_open], sizes[is_open], words[is_open.repeat(sizes)]
+                step = ceil((end - first) / _BRANCHES)
+                for start in range(first, end, step):
+                    search(start, min(start + step, end), *left)
+
+        if len(projects) and len(model):
+            words = compute.index_in(compute.list_flatten(projects["words"]), seen.dictionary).fill_null(unseen)
+            sizes = compute.list_value_length(projects["words"]).to_numpy()
+            search(0, len(model), numpy.arange(len(projects)), sizes, words.to_numpy().astype(int))
+        found = numpy.flatnonzero(lowest < numpy.inf)
+        ids, winners = projects["project_id"].take(found), model["track_name"].take(chosen[found])
+        return pyarrow.table({"project_id": ids, "cost": lowest[found], "track_name": winners})
+
+    return texts.cogroup(names).applyInArrow(search_tile, f"project_id {id_type}, cost double, track_name string")
+
+
 def suggest_project_track(tables: Tables, store: Store, holdout_start: date = DEFAULT_HOLDOUT_START) -> DataFrame:
     """Fit the model on earlier competitions and publish it; return its suggestion for every described project."""
     projects = keyed(tables, "project", "team_id", "title", "description").where("description != ''")

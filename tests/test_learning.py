@@ -1,5 +1,6 @@
 """The models by their held-out accuracy, by what they may not see, and after being saved."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
@@ -13,7 +14,9 @@ from stageflow.learning.calibration import run_calibrate_judge_scores
 from stageflow.learning.models import load_model
 from stageflow.learning.profiles import run_cluster_participants_by_skill
 from stageflow.schema import STATUSES
+from stageflow.session import ROWS_PER_TASK
 from tests.support.compare import assert_matches_sql, assert_same_rows, library_sql, records
+from tests.support.traffic import traffic
 
 
 def column(rows: list[dict], name: str) -> numpy.ndarray:
@@ -195,3 +198,39 @@ def test_calibrated_scores_are_those_of_a_direct_solution(spark, data, tmp_path)
     found |= {("judge", row["judge_id"]): row["bias"] for row in records(Store(spark, str(tmp_path))["judge_bias"])}
     assert found == pytest.approx(exact, abs=1e-7)
     assert sum(row["judges"] * row["raw_score"] for row in rows) == pytest.approx(sum(scores.values()))
+
+
+def random_projects(spark, count: int, names: int):
+    dice, rows = random.Random(3), []
+    for id in range(count):
+        words = [f"w{int(dice.paretovariate(0.6))}" for _ in range(dice.randrange(12))]
+        rows.append((id, f"Track {dice.randrange(names)}", None, " ".join(words)))
+    return spark.createDataFrame(rows, "project_id bigint, track_name string, title string, description string")
+
+
+@pytest.mark.parametrize("rows_per_task", [30, 10_000])
+def test_suggested_tracks_equal_scoring_every_name(spark, configure, rows_per_task):
+    configure(ROWS_PER_TASK, rows_per_task)
+    projects = random_projects(spark, 300, 120)
+    model = Store(spark).publish(tracks.fit_track_model(projects.where("project_id < 200")))
+    priors = model["track_prior"].collect()
+    gains = {(word, name): gain for word, name, gain in model["track_word"].collect()}
+    vocabulary, commonest = {word for word, _ in gains}, min((-prior, name) for name, prior, _ in priors)
+    suggested = records(tracks.with_suggested_track(projects, model))
+    assert len(suggested) == 300
+    for row in suggested:
+        words = [word for word in row["description"].split() if word in vocabulary]
+        costs = [
+            (round(-(prior + len(words) * baseline + gain), 6), name)
+            for name, prior, baseline in priors
+            if (gain := sum(gains.get((word, name), 0) for word in words))
+        ]
+        assert row["suggested_track"] == min(costs, default=commonest)[1]
+
+
+def test_suggesting_tracks_shuffles_no_row_per_project_and_name(spark):
+    projects = random_projects(spark, 2_000, 500)
+    model = Store(spark).publish(tracks.fit_track_model(projects))
+    with traffic(spark) as moved:
+        tracks.with_suggested_track(projects, model).collect()
+    assert 0 < moved["shuffleWriteRecords"] < 2_000 * 20
