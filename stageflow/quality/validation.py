@@ -17,7 +17,7 @@ from stageflow.operators.joins import lookup, stack
 from stageflow.quality.values import Rule, judge_values
 from stageflow.quality.violations import overfull_owners
 from stageflow.schema import SPECS, Tables, TableSpec
-from stageflow.session import for_each, together
+from stageflow.session import for_each
 from stageflow.sources.dataset import open_tables, summary_frame
 from stageflow.sources.scratch import materialize, materialize_measured, scratch_scope
 from stageflow.sources.store import Store
@@ -28,6 +28,7 @@ KINDS = ("not_null", "primary_key", "unique", "foreign_key", "check", "type", "c
 _VALUE = ["domain", "first", "second", "text"]
 _DOMAINS = [(name, kind) for name in SPECS for kind in ("primary_key", "unique", "capacity", "rows")]
 _ROW_DOMAINS = {name: _DOMAINS.index((name, "rows")) for name in SPECS}
+_OFFENDED_DOMAINS = "nvl(bit_or(shiftleft(1L, domain)), 0L)"
 
 
 @dataclass(frozen=True)
@@ -50,11 +51,8 @@ def validate_dataset(spark: SparkSession, tables: Tables) -> Validation:
     """Judge stored tables as they are: a faulty parent still exists, and all rows of a clash are at fault."""
     judged = for_each(spark, SPECS, lambda name: _Table(SPECS[name], tables[name]))
     sizes = {name: F.expr(f"sum(if(domain = {domain}, holders, 0))") for name, domain in _ROW_DOMAINS.items()}
-    (offenders, measured), suspects = together(
-        spark,
-        lambda: materialize_measured(_offenders(judged), **sizes),
-        lambda: stack(table.suspects(number) for number, table in enumerate(judged.values())),
-    )
+    offenders, measured = materialize_measured(_offenders(judged), domains=F.expr(_OFFENDED_DOMAINS), **sizes)
+    suspects = stack(table.suspects(number, measured["domains"]) for number, table in enumerate(judged.values()))
     row_counts = Counter({name: measured[name] or 0 for name in SPECS})
     legend = summary_frame(
         spark,
@@ -85,14 +83,16 @@ class _Table:
         key_rule = Rule("primary_key", ", ".join(spec.key))
         self.faults = {rule: rule.flag for rule in own_rules}
         self.faults[key_rule] = " OR ".join(f"{column} IS NULL" for column in spec.key)
-        self.claims = {key_rule: self._claim(spec.name, "primary_key", spec.key)}
+        targets = {key_rule: (spec.name, "primary_key", spec.key)}
         for field in spec.foreign_keys:
-            self.claims[Rule("foreign_key", field.name)] = self._claim(field.parent, "primary_key", [field.name])
+            targets[Rule("foreign_key", field.name)] = field.parent, "primary_key", [field.name]
         if spec.unique:
-            self.claims[Rule("unique", ", ".join(spec.unique))] = self._claim(spec.name, "unique", spec.unique)
+            targets[Rule("unique", ", ".join(spec.unique))] = spec.name, "unique", spec.unique
         if spec.capacity:
             owner = spec.capacity.owner_id
-            self.claims[Rule("capacity", owner)] = self._claim(spec.name, "capacity", [owner])
+            targets[Rule("capacity", owner)] = spec.name, "capacity", [owner]
+        self.claims = {rule: self._claim(*target) for rule, target in targets.items()}
+        self.domains = {rule: _DOMAINS.index(target[:2]) for rule, target in targets.items()}
         self.rules = list(self.claims | self.faults)
         self.presence = self._claim(spec.name, "rows", [])
 
@@ -102,16 +102,21 @@ class _Table:
         return f"""{table == self.spec.name} AS holds, {_DOMAINS.index((table, kind))} AS domain,
                    {first} AS first, {second} AS second, {text} AS text"""
 
-    def suspects(self, table_no: int) -> DataFrame:
-        """Each ``row``'s claims and, without a ``domain``, its faults. Rules go by number to keep them narrow."""
+    def suspects(self, table_no: int, offended: int) -> DataFrame:
+        """Each ``row``'s claims and, without a ``domain``, its faults. Rules go by number to keep them narrow.
+
+        ``offended`` has a bit for each domain with offenders. A claim in any other cannot be broken and is left out.
+        """
 
         def entry(rule: Rule, claim: str) -> str:
             return f"struct({self.rules.index(rule)} AS rule_no, {claim})"
 
-        no_claim = ", ".join(f"NULL AS {column}" for column in ["holds", *_VALUE])
-        claims = ", ".join(entry(rule, claim) for rule, claim in self.claims.items())
-        faults = ", ".join(f"if({broken}, {entry(rule, no_claim)}, NULL)" for rule, broken in self.faults.items())
-        entries = f"inline(if({' OR '.join(self.faults.values())}, array({claims}, {faults}), array({claims})))"
+        types = ("boolean", "int", "bigint", "bigint", "string")
+        no_claim = ", ".join(f"{kind}(NULL) AS {column}" for column, kind in zip(["holds", *_VALUE], types))
+        claims = [entry(rule, claim) for rule, claim in self.claims.items() if offended >> self.domains[rule] & 1]
+        faults = [f"if({broken}, {entry(rule, no_claim)}, NULL)" for rule, broken in self.faults.items()]
+        if_faulty, if_sound = (f"array({', '.join(each)})" if each else "NULL" for each in (claims + faults, claims))
+        entries = f"inline(if({' OR '.join(self.faults.values())}, {if_faulty}, {if_sound}))"
         key = (f"{self.spec.key[0]} AS key_1", f"{self.spec.key[-1]} AS key_2")
         numbered = self.rows.withColumn("row", F.monotonically_increasing_id())
         return numbered.selectExpr(f"{table_no} AS table_no", "row", *key, entries).where("rule_no IS NOT NULL")

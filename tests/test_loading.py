@@ -9,7 +9,7 @@ import pytest
 from stageflow import Store, open_tables
 from stageflow.plans.load import LoadRefused, bulk_load_dataset, load_with_quarantine
 from stageflow.quality.conform import apply_column_defaults, run_conform_participants
-from stageflow.quality.quarantine import OUTCOMES
+from stageflow.quality.quarantine import OUTCOMES, sift_tables
 from stageflow.quality.validation import KINDS, run_validate_dataset, validate_dataset
 from stageflow.schema import HISTORY, REQUESTS, SPECS
 from stageflow.sources.csv import write_csv_tables
@@ -19,6 +19,7 @@ from stageflow.writes.projects import insert_projects
 from stageflow.writes.registrations import upsert_registrations
 from tests.support.compare import assert_same_rows, pick, records
 from tests.support.row_by_row import faults_per_row, sift
+from tests.support.traffic import traffic
 
 LOAD_TIME = datetime(2025, 3, 9, 2, 30, 0, 1)
 
@@ -36,6 +37,18 @@ def hand_written(folder: Path, **bodies: str) -> str:
     return str(folder)
 
 
+def many_judges(spark, made, count: int):
+    judges = [{"id": id, "full_name": "Judge", "email": f"{id}@example.org"} for id in range(count)]
+    return open_tables(spark, made(judge=judges).folder)
+
+
+def test_sifting_sound_rows_moves_little_more_than_hashes_of_their_keys(spark, made):
+    tables = many_judges(spark, made, 30_000)
+    with traffic(spark) as moved:
+        assert sift_tables(spark, tables)["judge"].sound.count() == 30_000
+    assert 0 < moved["shuffleWriteBytes"] + moved["outputBytes"] < 80 * 30_000
+
+
 def test_validation_counts_the_rows_that_break_each_kind_of_rule(spark, data, tmp_path):
     faults = {name: faults_per_row(data.rows, name) for name in SPECS}
     expected = [
@@ -171,3 +184,11 @@ def test_a_folder_of_crlf_and_lf_files_loads_every_row(spark, tmp_path):
     report = bulk_load_dataset(spark, str(folder.parent), str(tmp_path / "out")).report
     assert report.where("table_name = 'judge'").first() == ("judge", 150, 0, True, 150, 150)
     assert Store(spark, str(tmp_path / "out")).marks["next_id"]["judge"] == 150
+
+
+def test_keys_are_shuffled_once_where_none_offends(spark, configure, made):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = many_judges(spark, made, 5_000)
+    with traffic(spark) as moved:
+        assert validate_dataset(spark, tables).passed
+    assert 0 < moved["shuffleWriteRecords"] < 3 * 5_000
