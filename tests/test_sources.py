@@ -28,6 +28,7 @@ from stageflow.sources.scratch import materialize, materialize_measured, scratch
 from stageflow.sources.store import Append, Upsert
 from tests.support.compare import assert_same_rows, records
 from tests.support.dirty_data import AWKWARD_TEXTS
+from tests.support.traffic import traffic
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 TEXT_PAIRS = [{"a": a, "b": b} for a, b in product([None, "long " * 8_000, *AWKWARD_TEXTS], repeat=2)]
@@ -237,3 +238,13 @@ def test_a_database_table_is_read_whole_in_balanced_ranges(spark, configure):
     assert_same_rows(read, records(stored))
     sizes = [row["count"] for row in records(read.groupBy(F.spark_partition_id()).count())]
     assert 4 <= len(sizes) <= 8 and max(sizes) <= len(ids) / 3
+
+
+def test_reading_csv_keeps_a_copy_far_smaller_than_the_files(spark, tmp_path):
+    dice = random.Random(2)
+    words = [f"word{number}" for number in range(200)]
+    text = "a,b\n" + "".join(f"{id},{' '.join(dice.choices(words, k=8))}\n" for id in range(30_000))
+    (tmp_path / "in.csv").write_text(text)
+    with traffic(spark) as moved:
+        assert read_csv(spark, str(tmp_path / "in.csv"), text_schema(["a", "b"])).count() == 30_000
+    assert 0 < moved["outputBytes"] < 0.35 * len(text)
