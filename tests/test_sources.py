@@ -1,6 +1,7 @@
 """CSV, inferred types, the versioned store, clustered layouts, JDBC and scratch space."""
 
 import csv
+import gzip
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -55,6 +56,15 @@ def test_csv_round_trip_loses_nothing(spark, configure, tmp_path, split_files):
     assert_same_rows(read_csv(spark, path, rows.schema), [*TEXT_PAIRS, {"a": "from", "b": "a small file"}])
 
 
+def test_gzipped_csv_holds_the_same_text_and_reads_back_whole(spark, tmp_path):
+    rows = spark.createDataFrame(TEXT_PAIRS, "a string, b string").coalesce(1)
+    write_csv(rows, str(tmp_path / "plain"))
+    assert write_csv(rows, str(tmp_path / "packed"), gzip=True) == len(TEXT_PAIRS)
+    [plain], [packed] = ((tmp_path / name).glob("part-*") for name in ("plain", "packed"))
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert_same_rows(read_csv(spark, str(tmp_path / "packed"), rows.schema), TEXT_PAIRS)
+
+
 def test_random_text_survives_every_split_boundary(spark, configure, tmp_path):
     configure(SPLIT_BYTES, 1_501)
     dice = random.Random(1)
