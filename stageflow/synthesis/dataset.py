@@ -56,11 +56,16 @@ def synthesize_tables(
 
 
 def generate_dataset(
-    spark: SparkSession, csv_dir: str, size: int, seed: int = DEFAULT_SEED, anchor: datetime = DEFAULT_ANCHOR
+    spark: SparkSession,
+    csv_dir: str,
+    size: int,
+    seed: int = DEFAULT_SEED,
+    anchor: datetime = DEFAULT_ANCHOR,
+    gzip: bool = False,
 ) -> dict[str, int]:
     """Write ``synthesize_tables`` as CSV input for the bulk load and return each table's row count."""
     with scratch_scope(spark):
-        return write_csv_tables(spark, synthesize_tables(spark, size, seed, anchor), csv_dir)
+        return write_csv_tables(spark, synthesize_tables(spark, size, seed, anchor), csv_dir, gzip=gzip)
 
 
 def _teams_on_tracks(tables: Tables, seed: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Export, analysis, the end-to-end runs and the command line."""
 
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet
@@ -156,6 +157,18 @@ def test_a_run_stops_at_a_failed_stage_and_restarts_there(spark, tmp_path, monke
         runs.generate_and_analyse(spark, str(tmp_path), 2)
 
 
+def test_a_run_keeps_its_generated_files_compressed(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped on purpose")
+
+    monkeypatch.setattr(runs, "bulk_load_dataset", stop)
+    with pytest.raises(runs.StageFailed, match="stopped on purpose"):
+        runs.generate_and_analyse(spark, str(tmp_path), 1)
+    [part] = tmp_path.glob("generate/*/judges.csv/part-*")
+    header, *judges, _ = gzip.decompress(part.read_bytes()).split(b"\r\n")
+    assert header == b"id,full_name,email,expertise" and len(judges) == 20
+
+
 def test_a_refresh_reports_on_the_sound_rows_alone(spark, open_data, made, tmp_path):
     received = open_data("sf0.001")
     sound = made(**{name: rows["loaded"] for name, rows in sift(received.rows).items()})
