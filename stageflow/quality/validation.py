@@ -47,9 +47,12 @@ class Validation:
         return not self.faulty_rows
 
 
-def validate_dataset(spark: SparkSession, tables: Tables) -> Validation:
-    """Judge stored tables as they are: a faulty parent still exists, and all rows of a clash are at fault."""
-    judged = for_each(spark, SPECS, lambda name: _Table(SPECS[name], tables[name]))
+def validate_dataset(spark: SparkSession, tables: Tables, read_once: bool = False) -> Validation:
+    """Judge stored tables as they are: a faulty parent still exists, and all rows of a clash are at fault.
+
+    ``read_once`` suits tables that are costly to compute: their keys and faults are set aside in a single pass.
+    """
+    judged = for_each(spark, SPECS, lambda name: _Table(SPECS[name], tables[name], read_once))
     sizes = {name: F.expr(f"sum(if(domain = {domain}, holders, 0))") for name, domain in _ROW_DOMAINS.items()}
     offenders, measured = materialize_measured(_offenders(judged), domains=F.expr(_OFFENDED_DOMAINS), **sizes)
     suspects = stack(table.suspects(number, measured["domains"]) for number, table in enumerate(judged.values()))
@@ -77,9 +80,12 @@ def validate_dataset(spark: SparkSession, tables: Tables) -> Validation:
 class _Table:
     """One table's rules as SQL: ``faults`` that a row has on its own, and ``claims`` that involve other rows."""
 
-    def __init__(self, spec: TableSpec, rows: DataFrame):
+    def __init__(self, spec: TableSpec, rows: DataFrame, read_once: bool):
         self.spec = spec
         self.rows, own_rules = judge_values(rows, spec)
+        if read_once:
+            keys = [field.name for field in spec.fields if field.type in ("bigint", "int") or field.name in spec.unique]
+            self.rows = materialize(self.rows.select(*keys, *(rule.flag for rule in own_rules)))
         key_rule = Rule("primary_key", ", ".join(spec.key))
         self.faults = {rule: rule.flag for rule in own_rules}
         self.faults[key_rule] = " OR ".join(f"{column} IS NULL" for column in spec.key)

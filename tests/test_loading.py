@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from stageflow import Store, open_tables
-from stageflow.plans.load import LoadRefused, bulk_load_dataset, load_with_quarantine
+from stageflow.plans.load import LoadRefused, bulk_load_dataset, check_files, load_with_quarantine
 from stageflow.quality.conform import apply_column_defaults, run_conform_participants
 from stageflow.quality.quarantine import OUTCOMES, sift_tables
 from stageflow.quality.validation import KINDS, run_validate_dataset, validate_dataset
@@ -192,3 +192,10 @@ def test_keys_are_shuffled_once_where_none_offends(spark, configure, made):
     with traffic(spark) as moved:
         assert validate_dataset(spark, tables).passed
     assert 0 < moved["shuffleWriteRecords"] < 3 * 5_000
+
+
+def test_checking_files_without_loading_them_finds_every_faulty_row(spark, dirty, tmp_path):
+    validation = check_files(spark, as_csv(spark, dirty, tmp_path / "csv"))
+    assert validation.row_counts == Counter({name: len(dirty.rows[name]) for name in SPECS})
+    broken = ((name, kind) for name in SPECS for kinds in faults_per_row(dirty.rows, name) for kind in set(kinds))
+    assert validation.bad_rows == Counter(broken)
