@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stageflow.operators.joins import lookup, stack
 from stageflow.operators.ranking import first_rows
-from stageflow.session import together
+from stageflow.session import decoded_sizes, together
 from stageflow.sources.scratch import materialize, materialize_counted
 
 LEADERS = 16
@@ -30,6 +30,11 @@ def best_overlaps(wants: DataFrame, offers: DataFrame, choices: int) -> DataFram
     has one row per ``scope`` and ``offer`` with its sorted, distinct ``items``. The result has
     ``seeker``, ``choice_no``, ``offer`` and ``shared``.
     """
+    with decoded_sizes(wants.sparkSession):
+        return materialize(_best_per_seeker(wants, offers, choices))
+
+
+def _best_per_seeker(wants: DataFrame, offers: DataFrame, choices: int) -> DataFrame:
     offers = first_rows(offers, ["scope", "items"], ["offer"], choices)
     offered = materialize(offers.selectExpr("scope", "offer", "explode(items) AS item"))
     holders = offered.groupBy("scope", "item").count()
@@ -43,7 +48,8 @@ def best_overlaps(wants: DataFrame, offers: DataFrame, choices: int) -> DataFram
     )
     profiles = seekers.groupBy("scope", "untried").agg(F.expr("min(seeker) AS profile"))
     best = _descend(profiles, rivals, choices)
-    return lookup(seekers, profiles, ["scope", "untried"]).join(best, "profile").drop("profile", "scope", "untried")
+    seekers = lookup(seekers, profiles.hint("merge"), ["scope", "untried"])
+    return seekers.join(best.hint("merge"), "profile").drop("profile", "scope", "untried")
 
 
 def _descend(askers: DataFrame, rivals: DataFrame, choices: int) -> DataFrame:
@@ -56,7 +62,8 @@ def _descend(askers: DataFrame, rivals: DataFrame, choices: int) -> DataFrame:
         nodes = nodes.agg(F.expr("collect_list(struct(offer, untried)) AS leaders"), F.expr("max(offer) AS last"))
         meeting = f"it -> struct(-{size} - size(array_intersect(untried, it.untried)) AS lack, it.offer)"
         best = F.expr(f"slice(sort_array(transform(leaders, {meeting})), 1, {choices})")
-        askers = lookup(askers.drop("floor"), nodes.join(crowds, _NODE), _NODE, "inner")
+        # Spark sizes grown askers as they were before growing, and would broadcast them.
+        askers = lookup(askers.drop("floor"), nodes.join(crowds, _NODE).hint("merge"), _NODE, "inner")
         askers = materialize(askers.withColumn("best", best).drop("leaders"))
         met = askers.selectExpr("profile", "inline(best)").where("lack < 0").withColumn("shared", -F.col("lack"))
         standing = [materialize(_best_of(stack([*standing, met]), choices))]
