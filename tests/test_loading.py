@@ -1,7 +1,8 @@
 """Validation and both loads, against checking the declared rules row by row."""
 
+import random
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,25 @@ def test_sifting_sound_rows_moves_little_more_than_hashes_of_their_keys(spark, m
     assert 0 < moved["shuffleWriteBytes"] + moved["outputBytes"] < 80 * 30_000
 
 
+def test_sifting_shuffles_the_text_of_refused_rows_only(spark, configure, made, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    dice, length = random.Random(1), 2_000
+    tracks = [
+        {"id": id, "hackathon_id": 1, "name": f"Track {id}", "description": dice.randbytes(length // 2).hex()}
+        for id in range(2_000)
+    ]
+    faulty = [tracks[0], tracks[1] | {"id": -1, "hackathon_id": 2}, tracks[2] | {"id": 2_000}]
+    days = {"start_date": date(2025, 1, 1), "end_date": date(2025, 1, 2)}
+    data = made(hackathon=[{"id": 1, "name": "Jam", "edition": 1, "max_team_size": 5, **days}], track=tracks + faulty)
+    with traffic(spark) as moved:
+        sifted = sift_tables(spark, open_tables(spark, data.folder))["track"]
+        store = Store(spark, str(tmp_path)).publish({"sound": sifted.sound, "refused": sifted.refused})
+    assert_same_rows(store["sound"], tracks)
+    outcomes = ("copies", "no_parent", "key_clash")
+    assert_same_rows(store["refused"], [row | {"outcome": outcome} for row, outcome in zip(faulty, outcomes)])
+    assert 0 < moved["shuffleWriteBytes"] < 0.1 * length * len(tracks)
+
+
 def test_validation_counts_the_rows_that_break_each_kind_of_rule(spark, data, tmp_path):
     faults = {name: faults_per_row(data.rows, name) for name in SPECS}
     expected = [
