@@ -19,6 +19,10 @@ def traffic(spark) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    jobs = tracker.getJobIdsForGroup(group)
+    # A long session forgets its skipped stages, which moved nothing. Every stage that ran must still be known.
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    assert len(stages) >= sum(store.job(job).numCompletedStages() for job in jobs)
+    for stage in stages:
         attempt = store.lastStageAttempt(stage)
         totals.update({figure: getattr(attempt, figure)() for figure in FIGURES})

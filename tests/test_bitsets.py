@@ -20,3 +20,14 @@ def test_a_set_of_numbers_is_exact_whether_broadcast_or_shuffled(spark, monkeypa
     assert Counter(numbers.members(rows, F.col("n")).collect()) == Counter((n,) for n in NUMBERS if n in inside)
     assert Counter(numbers.others(rows, F.col("n")).collect()) == Counter((n,) for n in NUMBERS if n not in inside)
     assert Counter(numbers.mark(rows, F.col("n"), "is_in").collect()) == Counter((n, n in inside) for n in NUMBERS)
+
+
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int")])
+def test_splitting_by_keys_misses_no_match_and_loses_no_row(spark, types):
+    values = [(id, name) for id in (None, *range(-50, 50)) for name in (None, "a", "b")] * 2
+    wanted = [(-1, "a"), (7, None), (None, "b"), (49, "b"), (49, "b")]
+    rows = summary_frame(spark, values, f"id {types[0]}, name string")
+    keys = summary_frame(spark, wanted, f"id {types[1]}, name string")
+    named, rest = (Counter(part.collect()) for part in bitsets.split_by(rows, keys))
+    assert named == Counter(row for row in values if row in wanted)
+    assert named + rest == Counter(values)

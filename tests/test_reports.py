@@ -9,11 +9,12 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
-from stageflow import Store
+from stageflow import Store, open_tables
 from stageflow.quality.audit import run_approx_column_profile
 from stageflow.reports import durations, funnel, history, mentors, participants, reach
 from stageflow.schema import HISTORY, SPECS, STATUSES
-from tests.support.compare import assert_same_rows, records
+from tests.support.compare import assert_matches_sql, assert_same_rows, library_sql, records
+from tests.support.traffic import traffic
 
 
 def roughly(exact: int):
@@ -160,3 +161,21 @@ def test_filters_and_column_choices_reach_the_scan(spark, dirty, configure, caps
     plan = capsys.readouterr().out
     assert "EqualTo(status,Approved)" in plan and "EqualTo(status,Delivered)" in plan
     assert not any(unwanted in plan for unwanted in ("notes", "CartesianProduct", "NestedLoop", "Python"))
+
+
+def test_only_long_logs_are_stored_for_running_sums(spark, made):
+    lengths = {project: 5 for project in range(1_000)} | {-1: 200}
+    logs = {
+        project: [(STATUSES[n % 5], n * (project % 7 + 1) % 31) for n in range(length)]
+        for project, length in lengths.items()
+    }
+    rows = [
+        {"project_id": project, "status": status, "changed_at": datetime(2025, 1, 1) + timedelta(day)}
+        for project, log in logs.items()
+        for status, day in log
+    ]
+    data = made(**{HISTORY: [row | {"id": id} for id, row in enumerate(rows)]})
+    with traffic(spark) as moved:
+        report = durations.transition_durations(open_tables(spark, data.folder))
+        assert_matches_sql(report, data, library_sql("reports", "transition_durations"))
+    assert 0 < moved["outputRecords"] <= 2 * lengths[-1]
